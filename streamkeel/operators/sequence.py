@@ -201,3 +201,17 @@ def with_prior_max(df: DataFrame, order: str = "seq", value: str = "ts_ms",
     d = d.join(F.broadcast(carry), "_sk_range", "left")
     return d.withColumn(out, F.greatest(F.col("_sk_inner"), F.col("_sk_carry"))) \
             .drop("_sk_range", "_sk_inner", "_sk_carry")
+
+
+def with_following(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
+                   aggs: dict[str, tuple[str, Column]],
+                   slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Aggregates per key over each row and all rows after it (a reverse running scan).
+
+    The ``order`` columns must be numeric; the scan runs over their negation.
+    """
+    neg = [f"_sk_neg{i}" for i in range(len(order))]
+    d = df
+    for n, c in zip(neg, order):
+        d = d.withColumn(n, -F.col(c))
+    return with_running(d, key, neg, aggs, slice_ms).drop(*neg)
