@@ -21,7 +21,8 @@ def two_decimals(value: Column) -> Column:
 
 def csv_line(key: Column, ts: Column, value: Column) -> Column:
     """``key,ts,value`` with the value to two decimals; nulls are written ``null``."""
-    return F.format_string("%s,%d,%.2f", key, ts, value)
+    return F.concat_ws(",", F.coalesce(key, F.lit("null")), F.coalesce(ts.cast("string"), F.lit("null")),
+                       F.coalesce(two_decimals(value), F.lit("null")))
 
 
 def json_reading(key: Column, ts: Column, value: Column) -> Column:
