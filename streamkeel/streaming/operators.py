@@ -132,7 +132,7 @@ def page_views(behavior: DataFrame) -> DataFrame:
 
 def time_context(readings: DataFrame, delay: str = "5 seconds") -> DataFrame:
     s = with_event_time(readings, delay)
-    return _stateful(s, ["sensor_id"], P.TimeContextProcessor(), ["seq", "ts_ms", "event_time"],
+    return _stateful(s, ["sensor_id"], P.TimeContextProcessor(), ["seq", "ts_ms"],
                      time_mode="EventTime")
 
 

@@ -57,6 +57,8 @@ class OrderedProcessor(StatefulProcessor):
     output_schema: T.StructType
     # Wait for the watermark before processing (event-time order), or process at once.
     ordered: bool = True
+    # Whether the machine uses timers (needs an event-time query).
+    uses_timers: bool = True
 
     # ------------------------------------------------------------ machine interface
     def keep(self, key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -135,6 +137,10 @@ class OrderedProcessor(StatefulProcessor):
             self.buffer.update(tuple(list(col) for col in zip(*rest)))
         elif self.buffer.exists():
             self.buffer.clear()
+        if out:
+            yield _frame(out, self.output_schema)
+        if not self.uses_timers:
+            return
         wake = set()
         if rest:
             wake.add(min(r[0] for r in rest) + 1)
@@ -147,8 +153,6 @@ class OrderedProcessor(StatefulProcessor):
                 wake.discard(t)
         for t in wake:
             self.handle.registerTimer(t)
-        if out:
-            yield _frame(out, self.output_schema)
 
 
 def _fields(*pairs) -> T.StructType:
@@ -287,10 +291,15 @@ class OrderTimeoutProcessor(OrderedProcessor):
 
 
 class LoginFailureProcessor(OrderedProcessor):
-    """Three adjacent failed attempts of a user within ``within_ms``; overlapping matches count."""
+    """Three adjacent failed attempts of a user within ``within_ms``; overlapping matches count.
+
+    State is the last two attempts only (flag, id, time as parallel arrays), so a
+    partial match never outlives the next two attempts.
+    """
     row_schema = _fields(("ts_ms", L), ("attempt_id", L), ("status", S))
-    state_schema = T.StructType([T.StructField("last", T.ArrayType(
-        T.StructType([T.StructField("fail", B), T.StructField("id", L), T.StructField("ts", L)])))])
+    state_schema = T.StructType([T.StructField("fails", T.ArrayType(L)),
+                                 T.StructField("ids", T.ArrayType(L)),
+                                 T.StructField("times", T.ArrayType(L))])
     output_schema = _fields(("user_id", S), ("first_attempt_id", L), ("last_attempt_id", L),
                             ("first_ts_ms", L), ("last_ts_ms", L))
 
@@ -298,25 +307,27 @@ class LoginFailureProcessor(OrderedProcessor):
         self.within = within_ms
 
     def initial_state(self):
-        return {"last": []}
+        return {"fails": [], "ids": [], "times": []}
 
     def keep(self, key, pdf):
         return pdf if key[0] is not None else pdf.iloc[0:0]
 
     def on_row(self, key, st, row):
-        fail = str(row["status"]).strip().lower() == "fail"
-        last = [tuple(x) for x in (st["last"] or [])]
+        fail = 1 if str(row["status"]).strip().lower() == "fail" else 0
+        fails, ids, times = list(st["fails"] or []), list(st["ids"] or []), list(st["times"] or [])
         out = []
-        if fail and len(last) == 2 and last[0][0] and last[1][0] \
-                and row["ts_ms"] - last[0][2] < self.within:
-            out.append((key[0], last[0][1], row["attempt_id"], last[0][2], row["ts_ms"]))
-        st["last"] = (last + [(fail, row["attempt_id"], row["ts_ms"])])[-2:]
+        if fail and len(fails) == 2 and all(fails) and row["ts_ms"] - times[0] < self.within:
+            out.append((key[0], ids[0], row["attempt_id"], times[0], row["ts_ms"]))
+        st["fails"] = (fails + [fail])[-2:]
+        st["ids"] = (ids + [row["attempt_id"]])[-2:]
+        st["times"] = (times + [row["ts_ms"]])[-2:]
         return out
 
 
 class RunningStatsProcessor(OrderedProcessor):
     """Per key running count and true maximum, one output row per reading, in arrival order."""
     ordered = False
+    uses_timers = False
     row_schema = _fields(("seq", L), ("seq2", L), ("temperature", D))
     state_schema = _fields(("count", L), ("max", D))
     output_schema = _fields(("seq", L), ("sensor_id", S), ("running_count", L), ("running_max", D))
