@@ -8,7 +8,10 @@ and a shuffle join otherwise, so nothing is broadcast on trust.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import json
 import time
+import urllib.parse
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -121,3 +124,21 @@ def async_enrich(df: DataFrame, lookup: Callable[[dict], str], key_cols: list[st
                 yield out
 
     return df.mapInPandas(run, out_schema)
+
+
+def service_lookup(url_template: str | None, timeout_s: float = 5.0) -> Callable[[dict], str]:
+    """A lookup calling an HTTP JSON service, e.g. ``https://host/weather?sensor={sensor_id}``.
+
+    Placeholders are filled from the row's key columns (URL-quoted); the reply
+    body is returned as text.  Without a URL every call fails, so every row
+    gets the fallback with status 'error'.
+    """
+    def lookup(row: dict) -> str:
+        if not url_template:
+            raise LookupError("no service URL configured")
+        url = url_template.format(**{k: urllib.parse.quote(str(v)) for k, v in row.items()})
+        with urllib.request.urlopen(url, timeout=timeout_s) as reply:
+            body = reply.read().decode("utf-8")
+        json.loads(body)
+        return body
+    return lookup

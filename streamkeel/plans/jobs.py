@@ -9,6 +9,7 @@ documented uses of the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamkeel.operators import (aggregates, enrich, lateness, patterns, ranking, routing,
                                   running, timers, transforms, upserts, windows)
@@ -378,3 +379,65 @@ def sensor_stats_upsert(spark, folder):
 
 def valid_reading_append(spark, folder):
     return upserts.valid_with_ids(_readings(spark, folder))
+
+
+# ---------------------------------------------------------------- general matcher
+
+def _three_above(threshold: float = 20.0) -> patterns.Pattern:
+    def hot(r):
+        return r["temperature"] > threshold
+    return patterns.Pattern([patterns.Step("first", hot), patterns.Step("second", hot),
+                             patterns.Step("third", hot)], within_ms=10_000,
+                            fields=["temperature"])
+
+
+def _paid_in_time() -> patterns.Pattern:
+    return patterns.Pattern([patterns.Step("create", lambda r: r["event_type"] == "create"),
+                             patterns.Step("pay", lambda r: r["event_type"] == "pay", strict=False)],
+                            within_ms=900_000, fields=["event_type"])
+
+
+def _failed_logins() -> patterns.Pattern:
+    return patterns.Pattern([patterns.Step("fail", lambda r: r["_fail"], times=3)],
+                            within_ms=300_000, fields=["_fail"])
+
+
+def match_sequence(spark, folder):
+    """The general matcher on three patterns: hot triples, paid orders (with timeouts), failed logins."""
+    from streamkeel.functions.rules import keyed_values
+    readings = keyed_values(_readings(spark, folder)).select(
+        F.col("sensor_id").alias("key"), "ts_ms", F.col("seq").alias("id"), "temperature")
+    orders = patterns.order_events_clean(_orders(spark, folder)).select(
+        F.col("order_id").alias("key"), "ts_ms", F.col("event_id").alias("id"), "event_type")
+    logins = read_table(spark, folder, "logins").select(
+        F.col("user_id").alias("key"), "ts_ms", F.col("attempt_id").alias("id"),
+        (F.lower(F.trim(F.col("status"))) == "fail").alias("_fail"))
+    runs = [("three_above_20", readings, _three_above(), False),
+            ("paid_within_15_min", orders, _paid_in_time(), True),
+            ("three_failed_logins", logins, _failed_logins(), False)]
+    out = None
+    for name, events, pattern, timeouts in runs:
+        m = patterns.match_sequence(events, "key", ["ts_ms", "id"], pattern, emit_timeouts=timeouts)
+        m = m.select(F.lit(name).alias("pattern"), "key", "status", "first_id", "last_id",
+                     "first_ts_ms", "last_ts_ms", F.to_json("steps").alias("steps"))
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+# ---------------------------------------------------------------- external lookups
+
+def async_weather_enrich(spark, folder):
+    """Every reading with weather from the configured service (fallback on error or timeout)."""
+    from streamkeel.operators.enrich import async_enrich, service_lookup
+    lookup = service_lookup(spark.conf.get("spark.streamkeel.weather.url", None))
+    return async_enrich(_readings(spark, folder).select("seq", "sensor_id", "ts_ms", "temperature"),
+                        lookup, ["sensor_id", "ts_ms"], fallback=None, timeout_s=5.0, capacity=100)
+
+
+def async_enrich_ordered(spark, folder):
+    """The weather enrichment with every task's rows emitted in input order."""
+    from streamkeel.operators.enrich import async_enrich, service_lookup
+    lookup = service_lookup(spark.conf.get("spark.streamkeel.weather.url", None))
+    return async_enrich(_readings(spark, folder).select("seq", "sensor_id", "ts_ms", "temperature"),
+                        lookup, ["sensor_id", "ts_ms"], fallback=None, timeout_s=5.0, capacity=100,
+                        ordered=True)

@@ -169,3 +169,34 @@ def streaming_login_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
     updates = _run_to_files(spark, ops.page_views(replayed(spark, folder, "user_behavior")), "pv-uv")
     return updates.groupBy("item_id").agg(F.max("pv").alias("pv"), F.max("uv").alias("uv"))
+
+
+def streaming_late_routing(spark: SparkSession, folder: str, delay_ms: int = 5_000) -> DataFrame:
+    """Label every reading on time, late but accepted, or dropped against the live watermark.
+
+    Each micro-batch reads the high-water mark left by the previous batch, labels
+    its rows, writes them (dropped rows also to a late output) and records its
+    own high-water mark - all keyed by batch id, so a replayed batch rewrites
+    exactly its own output.
+    """
+    out = fresh_folder(spark, "late-routing")
+    s = replayed(spark, folder, "readings").where(F.col("ts_ms") < F.lit(END_OF_INPUT_MS))
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        wm = None
+        if batch_id > 0:
+            prev = spark.read.parquet(f"{out}/high_water/batch_id={batch_id - 1}").first()
+            wm = None if prev is None or prev[0] is None else prev[0] - delay_ms
+        batch.persist()
+        labeled = ops.lateness_labels(batch, wm).persist()
+        sinks.batch_folder_writer(f"{out}/labeled")(labeled, batch_id)
+        sinks.batch_folder_writer(f"{out}/late")(labeled.where(F.col("status") == "dropped"), batch_id)
+        top = batch.agg(F.max("ts_ms").alias("max_ts_ms"))
+        if wm is not None:
+            top = top.select(F.greatest(F.col("max_ts_ms"), F.lit(wm + delay_ms)).alias("max_ts_ms"))
+        sinks.batch_folder_writer(f"{out}/high_water")(top, batch_id)
+        labeled.unpersist()
+        batch.unpersist()
+
+    sinks.foreach_batch(s, route, f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/labeled").drop("batch_id")

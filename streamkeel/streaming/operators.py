@@ -138,3 +138,21 @@ def time_context(readings: DataFrame, delay: str = "5 seconds") -> DataFrame:
 
 def valid_only(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid())
+
+
+def lateness_labels(batch: DataFrame, watermark_ms, size_ms: int = 10_000,
+                    lateness_ms: int = 2_000) -> DataFrame:
+    """Label a micro-batch's rows against the watermark in force for that batch.
+
+    ``watermark_ms`` is the largest event time of all earlier batches minus the
+    delay (null before any); the status rule is the table form's (window end
+    ``e``: on time while ``wm < e``, accepted while ``wm < e + lateness_ms``).
+    """
+    start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
+    end = start + size_ms
+    wm = F.lit(watermark_ms).cast("long")
+    status = (F.when(wm.isNull() | (wm < end), "on_time")
+              .when(wm < end + lateness_ms, "late_accepted").otherwise("dropped"))
+    return batch.where(has_key() & F.col("temperature").isNotNull()).select(
+        "seq", "sensor_id", "ts_ms", "temperature", wm.alias("wm_ms"),
+        F.timestamp_millis(start).alias("window_start"), status.alias("status"))
