@@ -34,7 +34,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_pydatetime()
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
