@@ -85,47 +85,70 @@ ENRICH_FIELDS = T.StructType([
 def async_enrich(df: DataFrame, lookup: Callable[[dict], str], key_cols: list[str],
                  fallback: str | None = None, timeout_s: float = 5.0, capacity: int = 100,
                  ordered: bool = False) -> DataFrame:
-    """Call a slow external ``lookup`` for every row, ``capacity`` calls in flight per task.
+    """Call a slow external ``lookup`` for every row, at most ``capacity`` calls in flight per task.
 
     Every input row gives exactly one output row with ``enrich_value`` and
-    ``enrich_status`` ('ok', 'error' or 'timeout'); errors and timeouts give
-    ``fallback``.  With ``ordered`` each task emits rows in its input order;
-    otherwise rows are emitted as their calls complete.  Lookups may be repeated
-    when a task is retried, so they must be idempotent.
+    ``enrich_status``: 'ok', 'error' (the call raised) or 'timeout' (no answer
+    ``timeout_s`` after the call started); errors and timeouts give ``fallback``.
+    With ``ordered`` each task emits its rows in input order; otherwise in the
+    order the calls finish.  A task retry repeats its calls, so lookups must be
+    idempotent; total concurrency is ``capacity`` times the running tasks.
     """
     out_schema = T.StructType(list(df.schema.fields) + list(ENRICH_FIELDS.fields))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
+        pool = cf.ThreadPoolExecutor(max_workers=capacity)
+        try:
             for pdf in batches:
-                records = pdf[key_cols].to_dict("records")
-                futures = [pool.submit(lookup, r) for r in records]
-                values, statuses = [fallback] * len(records), ["timeout"] * len(records)
-                deadline = time.monotonic() + timeout_s
-                index = {f: i for i, f in enumerate(futures)}
-                done_order = []
-                try:
-                    for fut in cf.as_completed(futures, timeout=max(0.0, deadline - time.monotonic())):
-                        i = index[fut]
-                        try:
-                            values[i], statuses[i] = fut.result(), "ok"
-                        except Exception:
-                            values[i], statuses[i] = fallback, "error"
-                        done_order.append(i)
-                except cf.TimeoutError:
-                    pass
-                for f in futures:
-                    f.cancel()
-                order = list(range(len(records))) if ordered else \
-                    done_order + [i for i in range(len(records)) if i not in set(done_order)]
-                out = pdf.iloc[order].copy()
-                out["enrich_value"] = [values[i] for i in order]
-                out["enrich_status"] = [statuses[i] for i in order]
-                yield out
+                yield _enrich_batch(pdf, pool, lookup, key_cols, fallback, timeout_s, capacity, ordered)
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInPandas(run, out_schema)
 
 
+def _enrich_batch(pdf: pd.DataFrame, pool: cf.ThreadPoolExecutor, lookup, key_cols, fallback,
+                  timeout_s: float, capacity: int, ordered: bool) -> pd.DataFrame:
+    records = pdf[key_cols].to_dict("records")
+    n = len(records)
+    values, statuses = [fallback] * n, ["timeout"] * n
+    started: dict[int, float] = {}
+    finished: list[int] = []
+
+    def call(i: int):
+        started[i] = time.monotonic()
+        return lookup(records[i])
+
+    inflight: dict[cf.Future, int] = {}
+    nxt = 0
+    while nxt < n or inflight:
+        while nxt < n and len(inflight) < capacity:
+            inflight[pool.submit(call, nxt)] = nxt
+            nxt += 1
+        deadlines = [started[i] + timeout_s for i in inflight.values() if i in started]
+        wait_s = max(0.0, min(deadlines) - time.monotonic()) if deadlines else 0.05
+        done, _ = cf.wait(list(inflight), timeout=wait_s, return_when=cf.FIRST_COMPLETED)
+        for fut in done:
+            i = inflight.pop(fut)
+            try:
+                values[i], statuses[i] = fut.result(), "ok"
+            except Exception:
+                values[i], statuses[i] = fallback, "error"
+            finished.append(i)
+        now = time.monotonic()
+        for fut, i in list(inflight.items()):
+            if i in started and started[i] + timeout_s <= now and not fut.done():
+                inflight.pop(fut)
+                fut.cancel()
+                values[i], statuses[i] = fallback, "timeout"
+                finished.append(i)
+    order = list(range(n)) if ordered else finished
+    out = pdf.iloc[order].copy()
+    out["enrich_value"] = [values[i] for i in order]
+    out["enrich_status"] = [statuses[i] for i in order]
+    return out
+
+
 def service_lookup(url_template: str | None, timeout_s: float = 5.0) -> Callable[[dict], str]:
     """A lookup calling an HTTP JSON service, e.g. ``https://host/weather?sensor={sensor_id}``.
 
