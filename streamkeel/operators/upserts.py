@@ -38,7 +38,9 @@ def merge_latest(target: DataFrame, readings: DataFrame) -> DataFrame:
 def update_matched(target: DataFrame, readings: DataFrame) -> DataFrame:
     """Set the value of target rows matched on (key, event time); insert nothing."""
     usable = readings.where(has_key() & F.col("temperature").isNotNull())
-    upd = usable.groupBy("sensor_id", "ts_ms").agg(
+    keys = target.select("sensor_id", "ts_ms")
+    # Only readings that hit a target row are aggregated: a semi-join first.
+    upd = usable.join(keys, ["sensor_id", "ts_ms"], "left_semi").groupBy("sensor_id", "ts_ms").agg(
         F.max_by("temperature", "seq").alias("_u_t"))
     j = target.select("sensor_id", "ts_ms", "temperature").join(upd, ["sensor_id", "ts_ms"], "left")
     return j.select("sensor_id", "ts_ms",

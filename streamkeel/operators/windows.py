@@ -170,3 +170,37 @@ def count_sliding(readings: DataFrame, size: int = 10, every: int = 5,
     last = F.concat(F.col("prev_rows.temperature"), F.array(F.col("temperature")))
     return rows.where(F.col("row_number") % every == 0) \
         .select("sensor_id", "row_number", "seq", F.array_max(last).alias("max_temp"))
+
+
+TUMBLE_SQL = """
+SELECT sensor_id,
+       window.start AS window_start,
+       window.end AS window_end,
+       count(*) AS n_rows,
+       avg(temperature) AS avg_temp
+FROM {view}
+WHERE sensor_id IS NOT NULL AND sensor_id <> '' AND temperature IS NOT NULL
+GROUP BY sensor_id, window(timestamp_millis(ts_ms), '{size_ms} milliseconds')
+"""
+
+
+def tumbling_sql(readings: DataFrame, size_ms: int = 5_000, view: str = "readings_view") -> DataFrame:
+    """Tumbling-window counts and means written in Spark SQL over a temporary view."""
+    readings.createOrReplaceTempView(view)
+    return readings.sparkSession.sql(TUMBLE_SQL.format(view=view, size_ms=size_ms))
+
+
+def silences(readings: DataFrame, min_ms: int = 6_000, max_ms: int = 45_000,
+             slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Per key, every silence between consecutive readings lasting ``min_ms`` to ``max_ms``.
+
+    These are dropouts: longer than the reporting rhythm, shorter than a pause.
+    """
+    rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
+    rows = with_neighbors(rows, "sensor_id", ORDER, ["seq", "ts_ms"], after=1, slice_ms=slice_ms)
+    nxt = F.get(F.col("next_rows"), 0)
+    gap = nxt["ts_ms"] - F.col("ts_ms")
+    return rows.where(gap.between(min_ms, max_ms)).select(
+        "sensor_id", F.col("seq").alias("before_seq"), nxt["seq"].alias("after_seq"),
+        ms_to_timestamp(F.col("ts_ms")).alias("silent_from"),
+        ms_to_timestamp(nxt["ts_ms"]).alias("silent_to"), gap.alias("silence_ms"))

@@ -441,3 +441,20 @@ def async_enrich_ordered(spark, folder):
     return async_enrich(_readings(spark, folder).select("seq", "sensor_id", "ts_ms", "temperature"),
                         lookup, ["sensor_id", "ts_ms"], fallback=None, timeout_s=5.0, capacity=100,
                         ordered=True)
+
+
+# ---------------------------------------------------------------- added
+
+def late_readings(spark, folder):
+    """The late-data output of the allowed-lateness windows: rows past the allowed lateness."""
+    return lateness.late_rows(_readings(spark, folder)).select(
+        "seq", "sensor_id", "ts_ms", "temperature", "wm_ms",
+        F.timestamp_millis("window_start_ms").alias("window_start"))
+
+
+def tumbling_sql_5s(spark, folder):
+    return windows.tumbling_sql(_readings(spark, folder), 5_000)
+
+
+def sensor_dropouts(spark, folder):
+    return windows.silences(_readings(spark, folder))
