@@ -82,7 +82,7 @@ ENRICH_FIELDS = T.StructType([
 ])
 
 
-def async_enrich(df: DataFrame, lookup: Callable[[dict], str], key_cols: list[str],
+def async_enrich(df: DataFrame, lookup: Callable[[dict], str] | None, key_cols: list[str],
                  fallback: str | None = None, timeout_s: float = 5.0, capacity: int = 100,
                  ordered: bool = False) -> DataFrame:
     """Call a slow external ``lookup`` for every row, at most ``capacity`` calls in flight per task.
@@ -93,7 +93,12 @@ def async_enrich(df: DataFrame, lookup: Callable[[dict], str], key_cols: list[st
     With ``ordered`` each task emits its rows in input order; otherwise in the
     order the calls finish.  A task retry repeats its calls, so lookups must be
     idempotent; total concurrency is ``capacity`` times the running tasks.
+    Without a ``lookup`` (no service configured) every row gets the fallback.
     """
+    if lookup is None:
+        # No service to call: every row takes the fallback, without a Python step.
+        return df.withColumn("enrich_value", F.lit(fallback).cast("string")) \
+            .withColumn("enrich_status", F.lit("error"))
     out_schema = T.StructType(list(df.schema.fields) + list(ENRICH_FIELDS.fields))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,16 +154,17 @@ def _enrich_batch(pdf: pd.DataFrame, pool: cf.ThreadPoolExecutor, lookup, key_co
     return out
 
 
-def service_lookup(url_template: str | None, timeout_s: float = 5.0) -> Callable[[dict], str]:
+def service_lookup(url_template: str | None, timeout_s: float = 5.0) -> Callable[[dict], str] | None:
     """A lookup calling an HTTP JSON service, e.g. ``https://host/weather?sensor={sensor_id}``.
 
     Placeholders are filled from the row's key columns (URL-quoted); the reply
-    body is returned as text.  Without a URL every call fails, so every row
-    gets the fallback with status 'error'.
+    body is returned as text.  Without a URL there is no lookup (``None``), and
+    :func:`async_enrich` gives every row the fallback with status 'error'.
     """
+    if not url_template:
+        return None
+
     def lookup(row: dict) -> str:
-        if not url_template:
-            raise LookupError("no service URL configured")
         url = url_template.format(**{k: urllib.parse.quote(str(v)) for k, v in row.items()})
         with urllib.request.urlopen(url, timeout=timeout_s) as reply:
             body = reply.read().decode("utf-8")

@@ -102,9 +102,12 @@ def lag_change_rate(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> Da
 
 
 def change_alerts(readings: DataFrame, threshold: float = 1.0, forget_ms: int = 3_600_000,
-                  slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
-    """Readings that moved by more than ``threshold`` from a previous value under ``forget_ms`` old."""
-    out = with_previous(readings, slice_ms)
+                  slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None) -> DataFrame:
+    """Readings that moved by more than ``threshold`` from a previous value under ``forget_ms`` old.
+
+    ``prepared`` may carry ``prev_ts`` and ``prev_temp`` already (see ``timers.adjacent``).
+    """
+    out = prepared if prepared is not None else with_previous(readings, slice_ms)
     counted = F.col("prev_ts").isNotNull() & (F.col("ts_ms") - F.col("prev_ts") < forget_ms)
     change = F.col("temperature") - F.col("prev_temp")
     return out.where(counted & (F.abs(change) > threshold)) \

@@ -41,17 +41,25 @@ def slice_of(ts: str, slice_ms: int) -> Column:
     return F.floor(F.col(ts) / F.lit(float(slice_ms))).cast("long")
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Null-safe equi-join on ``keys``; the right side's key columns are dropped."""
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"_sk_rk{i}")
-    cond = None
+_ZERO = {"string": "", "boolean": False, "date": "1970-01-01", "timestamp": "1970-01-01"}
+
+
+def _surrogate_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Never-null stand-ins for the key columns: ``struct(is_null, value or zero)``.
+
+    Windows, aggregates and the stitching join all use the same stand-ins, so
+    the join is a plain equi-join on ``(key, slice)`` that reuses the hash
+    partitioning of the window, and null keys still form one group of their own.
+    """
+    names = []
     for i, k in enumerate(keys):
-        c = left[k].eqNullSafe(renamed[f"_sk_rk{i}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_sk_rk{i}" for i in range(len(keys))])
+        name = f"_sk_key{i}"
+        kind = df.schema[k].dataType.typeName()
+        zero = F.lit(_ZERO.get(kind, 0)).cast(df.schema[k].dataType)
+        df = df.withColumn(name, F.struct(F.col(k).isNull().alias("n"),
+                                          F.coalesce(F.col(k), zero).alias("v")))
+        names.append(name)
+    return df, names
 
 
 def _last_n(arr: Column, n: int) -> Column:
@@ -69,31 +77,48 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     rows (oldest first) and ``next_col`` up to ``after`` following rows (nearest
     first), each an array of structs with the ``fields``.  Null keys form a group.
     """
-    keys = _as_list(key)
+    df, keys = _surrogate_keys(df, _as_list(key))
     order = list(order)
     ts = order[0]
     rec = F.struct(*[F.col(f) for f in fields])
     part = keys + [_SLICE]
     w = Window.partitionBy(*part).orderBy(*order)
-    d = df.withColumn(_SLICE, slice_of(ts, slice_ms))
-    d = d.withColumn("_sk_rn", F.row_number().over(w))
-    d = d.withColumn("_sk_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+    src = df.withColumn(_SLICE, slice_of(ts, slice_ms))
+    d = src
+    # Offset functions on plain columns (lag/lead per field, plus a presence flag)
+    # read neighbouring rows of the sorted slice cheaply; the structs are built
+    # after the window, which is much faster than shifting whole structs.
+    def shifted(fn, i: int):
+        present = fn(F.lit(True), i).over(w).isNotNull()
+        return F.when(present, F.struct(*[fn(F.col(f), i).over(w).alias(f) for f in fields]))
+
     if before:
-        d = d.withColumn("_sk_prev_in", F.collect_list(rec).over(w.rowsBetween(-before, -1)))
+        d = d.withColumn("_sk_prev_in", F.array_compact(F.array(
+            *[shifted(F.lag, i) for i in range(before, 0, -1)])))
     if after:
-        d = d.withColumn("_sk_next_in", F.collect_list(rec).over(w.rowsBetween(1, after)))
-
-    # Edge rows of every slice: its first `after` rows and its last `before` rows.
-    rn, cnt = F.col("_sk_rn"), F.col("_sk_cnt")
-    edge_rows = d.where((rn <= after) | (rn > cnt - before))
-    tagged = F.struct(rn.alias("r"), rec.alias("v"))
+        d = d.withColumn("_sk_next_in", F.array_compact(F.array(
+            *[shifted(F.lead, i) for i in range(1, after + 1)])))
+
+    # Edge rows of every slice: its first `after` and last `before` rows.  Each is
+    # a top-k per slice, planned as a group limit that keeps k rows per task and
+    # slice before the shuffle, so the rows themselves are shuffled only once.
+    def ranked(n: int, descending: bool, side: str) -> DataFrame:
+        o = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
+        rn = F.row_number().over(Window.partitionBy(*part).orderBy(*o))
+        return src.select(*part, *[F.col(c) for c in order], rec.alias("_sk_v"), rn.alias("_sk_rn")) \
+            .where(F.col("_sk_rn") <= n).drop("_sk_rn").withColumn("_sk_side", F.lit(side))
+
+    sides = ([ranked(after, False, "head")] if after else []) + \
+        ([ranked(before, True, "tail")] if before else [])
+    edge_rows = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])
+    tagged = F.struct(*[F.col(c) for c in order], F.col("_sk_v").alias("v"))
     aggs = []
     if after:
-        aggs.append(F.transform(F.array_sort(F.collect_list(F.when(rn <= after, tagged))),
-                                lambda x: x["v"]).alias("_sk_head"))
+        aggs.append(F.transform(F.array_sort(F.collect_list(
+            F.when(F.col("_sk_side") == "head", tagged))), lambda x: x["v"]).alias("_sk_head"))
     if before:
-        aggs.append(F.transform(F.array_sort(F.collect_list(F.when(rn > cnt - before, tagged))),
-                                lambda x: x["v"]).alias("_sk_tail"))
+        aggs.append(F.transform(F.array_sort(F.collect_list(
+            F.when(F.col("_sk_side") == "tail", tagged))), lambda x: x["v"]).alias("_sk_tail"))
     edges = edge_rows.groupBy(*part).agg(*aggs)
     w2 = Window.partitionBy(*keys).orderBy(_SLICE)
     carry = []
@@ -107,7 +132,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
             "_sk_carry_next",
             F.slice(F.flatten(F.collect_list("_sk_head").over(w2.rowsBetween(1, after))), 1, after))
         carry.append("_sk_carry_next")
-    out = _join_on_keys(d, edges.select(*part, *carry), part, "left")
+    out = d.join(edges.select(*part, *carry), part, "left")
 
     empty = F.array_except(F.array(rec), F.array(rec))  # typed empty array
     if before:
@@ -116,8 +141,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     if after:
         out = out.withColumn(next_col, F.slice(
             F.concat(F.col("_sk_next_in"), F.coalesce(F.col("_sk_carry_next"), empty)), 1, after))
-    return out.drop(_SLICE, "_sk_rn", "_sk_cnt", "_sk_prev_in", "_sk_next_in",
-                    "_sk_carry_prev", "_sk_carry_next")
+    return out.drop(_SLICE, *keys, "_sk_prev_in", "_sk_next_in", "_sk_carry_prev", "_sk_carry_next")
 
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -125,21 +149,23 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
 def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                  aggs: dict[str, tuple[str, Column]],
-                 slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                 slice_ms: int = DEFAULT_SLICE_MS, exclusive: bool = False) -> DataFrame:
     """Running aggregates per key over all rows up to and including each row.
 
+    With ``exclusive`` the row itself is left out (rows strictly before it).
+
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of
     ``sum``, ``count``, ``max``, ``min``.  ``max``/``min`` accept struct
     expressions, which compare field by field (useful for arg-max by record).
     Work inside a slice is a windowed scan; the carry from earlier slices is a
     running aggregate over the per-slice totals.
     """
-    keys = _as_list(key)
+    df, keys = _surrogate_keys(df, _as_list(key))
     order = list(order)
     part = keys + [_SLICE]
     d = df.withColumn(_SLICE, slice_of(order[0], slice_ms))
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow)
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     totals = d.groupBy(*part).agg(*[_AGG[kind](expr).alias(f"_sk_t_{name}")
                                     for name, (kind, expr) in aggs.items()])
     before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -150,7 +176,7 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     totals = totals.select(*part, *[f"_sk_c_{name}" for name in aggs])
     for name, (kind, expr) in aggs.items():
         d = d.withColumn(f"_sk_i_{name}", _AGG[kind](expr).over(w))
-    out = _join_on_keys(d, totals, part, "left")
+    out = d.join(totals, part, "left")
     for name, (kind, _) in aggs.items():
         inner, carry = F.col(f"_sk_i_{name}"), F.col(f"_sk_c_{name}")
         if kind in ("sum", "count"):
@@ -161,7 +187,7 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
         else:
             value = F.least(inner, carry)
         out = out.withColumn(name, value)
-    drop = [_SLICE] + [f"_sk_i_{n}" for n in aggs] + [f"_sk_c_{n}" for n in aggs]
+    drop = [_SLICE, *keys] + [f"_sk_i_{n}" for n in aggs] + [f"_sk_c_{n}" for n in aggs]
     return out.drop(*drop)
 
 

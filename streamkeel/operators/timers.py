@@ -22,22 +22,44 @@ from streamkeel.functions.rules import keyed_values
 from streamkeel.operators.sequence import DEFAULT_SLICE_MS, with_neighbors, with_running
 
 ORDER = ["ts_ms", "seq"]
+# Independent segments (or runs) of one key handed to one Python call, in order.
+# Consecutive segments are numbered consecutively, so a call holds at most this
+# many segments and stays bounded while the per-call overhead is shared.
+SEGMENTS_PER_CALL = 64
 
 
 def _rows(readings: DataFrame) -> DataFrame:
     return keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
 
 
+def adjacent(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Usable readings with their key's previous value and time and next time.
+
+    One sliced neighbour pass; the timer operators accept its output, so several
+    detectors over the same readings share it (Spark reuses the identical shuffle).
+    """
+    rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"],
+                          before=1, after=1, slice_ms=slice_ms)
+    prev, nxt = F.get(F.col("prev_rows"), 0), F.get(F.col("next_rows"), 0)
+    return rows.select("seq", "sensor_id", "ts_ms", "temperature",
+                       prev["ts_ms"].alias("prev_ts"), prev["temperature"].alias("prev_temp"),
+                       nxt["ts_ms"].alias("next_ts"))
+
+
+def _adjacent(readings: DataFrame, slice_ms: int, prepared: DataFrame | None) -> DataFrame:
+    return prepared if prepared is not None else adjacent(readings, slice_ms)
+
+
 def inactivity_timeout(readings: DataFrame, timeout_ms: int = 10_000,
-                       slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                       slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None) -> DataFrame:
     """Echo every reading (kind 'data') and a 'timeout' row whenever a key falls silent.
 
     Each row resets the key's timer to ``ts_ms + timeout_ms``; it fires when the
     next row comes at least ``timeout_ms`` later, or after the key's last row.
+    ``prepared`` is the output of :func:`adjacent`, when already computed.
     """
-    rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms"], after=1,
-                          slice_ms=slice_ms)
-    next_ts = F.get(F.col("next_rows"), 0)["ts_ms"]
+    rows = _adjacent(readings, slice_ms, prepared)
+    next_ts = F.col("next_ts")
     fires = next_ts.isNull() | (next_ts >= F.col("ts_ms") + timeout_ms)
     data = rows.select("sensor_id", F.lit("data").alias("kind"), "seq", "ts_ms")
     timeouts = rows.where(fires).select("sensor_id", F.lit("timeout").alias("kind"),
@@ -50,7 +72,7 @@ SUSTAINED_RISE_SCHEMA = "sensor_id string, alert_ts_ms long, value double"
 
 
 def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
-                   slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                   slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None) -> DataFrame:
     """Alert when a rise is not followed by an equal or lower reading within ``interval_ms``.
 
     A strict rise with no pending timer sets one at ``ts_ms + interval_ms``; an
@@ -60,12 +82,11 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
     less than ``interval_ms`` holds one timer, settled by the time of the row
     after the run; longer runs chain timers and are scanned in Python.
     """
-    rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"],
-                          before=1, after=1, slice_ms=slice_ms)
-    prev_t = F.get(F.col("prev_rows"), 0)["temperature"]
-    rows = rows.withColumn("_rise", prev_t.isNotNull() & (F.col("temperature") > prev_t)) \
-        .withColumn("_next_ts", F.get(F.col("next_rows"), 0)["ts_ms"]) \
-        .drop("prev_rows", "next_rows")
+    rows = _adjacent(readings, slice_ms, prepared)
+    prev_t = F.col("prev_temp")
+    rows = rows.select("seq", "sensor_id", "ts_ms", "temperature",
+                       (prev_t.isNotNull() & (F.col("temperature") > prev_t)).alias("_rise"),
+                       F.col("next_ts").alias("_next_ts"))
     rows = with_running(rows, "sensor_id", ORDER,
                         {"_run": ("sum", F.when(F.col("_rise"), 0).otherwise(1))}, slice_ms)
     rises = rows.where(F.col("_rise"))
@@ -77,33 +98,39 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
         .where(F.col("_last._next_ts").isNull() | (F.col("_last._next_ts") >= due)) \
         .select("sensor_id", due.alias("alert_ts_ms"), F.col("_last.temperature").alias("value"))
     long_runs = runs.where(F.col("_last.ts_ms") >= due).select("sensor_id", "_run")
+    batch = F.floor(F.col("_run") / F.lit(float(SEGMENTS_PER_CALL))).cast("long")
     chained = rises.join(long_runs, ["sensor_id", "_run"], "left_semi") \
         .select("sensor_id", "_run", "ts_ms", "seq", "temperature", "_next_ts") \
-        .groupBy("sensor_id", "_run") \
+        .groupBy("sensor_id", batch.alias("_batch")) \
         .applyInPandas(_rise_chain(interval_ms), SUSTAINED_RISE_SCHEMA)
     return short.unionByName(chained)
 
 
 def _rise_chain(interval_ms: int):
-    def scan(run: pd.DataFrame) -> pd.DataFrame:
-        run = run.sort_values(["ts_ms", "seq"])
-        ts = run["ts_ms"].to_numpy()
-        temp = run["temperature"].to_numpy()
+    def scan(group: pd.DataFrame) -> pd.DataFrame:
+        runs = group["_run"].to_numpy()
+        ts = group["ts_ms"].to_numpy()
+        order = np.lexsort((group["seq"].to_numpy(), ts, runs))
+        runs, ts = runs[order], ts[order]
+        temp = group["temperature"].to_numpy()[order]
+        after = group["_next_ts"].to_numpy(dtype="float64", na_value=np.nan)[order]
         out_ts, out_v = [], []
-        timer, last_v = None, None
-        for t, v in zip(ts, temp):
-            if timer is not None and t >= timer:
+        for r in np.unique(runs):
+            idx = np.flatnonzero(runs == r)
+            timer, last_v = None, None
+            for t, v in zip(ts[idx], temp[idx]):
+                if timer is not None and t >= timer:
+                    out_ts.append(timer)
+                    out_v.append(last_v)
+                    timer = None
+                if timer is None:
+                    timer = int(t) + interval_ms
+                last_v = v
+            nxt = after[idx[-1]]
+            if timer is not None and (np.isnan(nxt) or nxt >= timer):
                 out_ts.append(timer)
                 out_v.append(last_v)
-                timer = None
-            if timer is None:
-                timer = int(t) + interval_ms
-            last_v = v
-        nxt = run["_next_ts"].iloc[-1]
-        if timer is not None and (pd.isna(nxt) or nxt >= timer):
-            out_ts.append(timer)
-            out_v.append(last_v)
-        key = run["sensor_id"].iloc[0]
+        key = group["sensor_id"].iloc[0]
         return pd.DataFrame({"sensor_id": [key] * len(out_ts),
                              "alert_ts_ms": np.array(out_ts, dtype="int64"),
                              "value": np.array(out_v, dtype="float64")})
@@ -114,7 +141,7 @@ SPIKE_SCHEMA = "sensor_id string, event string, event_ts_ms long, value double"
 
 
 def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int = 60_000,
-                   slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                   slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None) -> DataFrame:
     """Spike, recovered and persistent events per key.
 
     When idle, a rise of more than ``threshold`` over the previous value emits
@@ -128,44 +155,51 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     each key into independent segments.  Segments without a candidate emit
     nothing; the rest are scanned from their first candidate on.
     """
-    rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["temperature"], before=1,
-                          slice_ms=slice_ms)
-    prev_t = F.get(F.col("prev_rows"), 0)["temperature"]
+    rows = _adjacent(readings, slice_ms, prepared)
+    prev_t = F.col("prev_temp")
     cand = prev_t.isNotNull() & (F.col("temperature") - prev_t > threshold)
-    rows = rows.withColumn("_prev_t", prev_t).withColumn("_cand", cand).drop("prev_rows")
+    rows = rows.select("seq", "sensor_id", "ts_ms", "temperature", prev_t.alias("_prev_t"),
+                       cand.alias("_cand"))
+    # Latest candidate strictly before each row.
     rows = with_running(rows, "sensor_id", ORDER,
-                        {"_last_cand": ("max", F.when(F.col("_cand"), F.col("ts_ms")))}, slice_ms)
-    # Candidate time strictly before this row: the running max includes the row itself.
-    prior = with_neighbors(rows, "sensor_id", ORDER, ["_last_cand"], before=1, slice_ms=slice_ms)
-    before_ts = F.get(F.col("prev_rows"), 0)["_last_cand"]
+                        {"_before": ("max", F.when(F.col("_cand"), F.col("ts_ms")))}, slice_ms,
+                        exclusive=True)
+    before_ts = F.col("_before")
     idle = before_ts.isNull() | (F.col("ts_ms") >= before_ts + persist_ms)
-    prior = prior.withColumn("_cut", F.when(idle, 1).otherwise(0)).drop("prev_rows")
-    seg = with_running(prior, "sensor_id", ORDER, {"_segment": ("sum", F.col("_cut"))}, slice_ms)
+    rows = rows.withColumn("_cut", F.when(idle, 1).otherwise(0))
+    seg = with_running(rows, "sensor_id", ORDER, {"_segment": ("sum", F.col("_cut"))}, slice_ms)
     firsts = seg.where(F.col("_cand")).groupBy("sensor_id", "_segment") \
         .agg(F.min(F.struct("ts_ms", "seq")).alias("_first"))
     active = seg.join(firsts, ["sensor_id", "_segment"], "inner") \
         .where(F.struct("ts_ms", "seq") >= F.col("_first")) \
         .select("sensor_id", "_segment", "ts_ms", "seq", "temperature", "_prev_t")
-    return active.groupBy("sensor_id", "_segment") \
+    batch = F.floor(F.col("_segment") / F.lit(float(SEGMENTS_PER_CALL))).cast("long")
+    return active.groupBy("sensor_id", batch.alias("_batch")) \
         .applyInPandas(_spike_scan(threshold, persist_ms), SPIKE_SCHEMA)
 
 
 def _spike_scan(threshold: float, persist_ms: int):
     near = threshold / 2.0
 
-    def scan(seg: pd.DataFrame) -> pd.DataFrame:
-        seg = seg.sort_values(["ts_ms", "seq"])
-        ts = seg["ts_ms"].to_numpy()
-        temp = seg["temperature"].to_numpy()
-        prev = seg["_prev_t"].iloc[0]
+    def scan(group: pd.DataFrame) -> pd.DataFrame:
+        seg_ids = group["_segment"].to_numpy()
+        ts = group["ts_ms"].to_numpy()
+        order = np.lexsort((group["seq"].to_numpy(), ts, seg_ids))
+        seg_ids, ts = seg_ids[order], ts[order]
+        temp = group["temperature"].to_numpy()[order]
+        first_prev = group["_prev_t"].to_numpy()[order]
         events, times, values = [], [], []
-        spike_v, timer = None, None
-        for t, v in zip(ts, temp):
+        current, prev, spike_v, timer = None, None, None, None
+        for s_id, t, v, p0 in zip(seg_ids, ts, temp, first_prev):
+            if s_id != current:
+                if timer is not None:
+                    events.append("persistent"); times.append(timer); values.append(spike_v)
+                current, prev, spike_v, timer = s_id, p0, None, None
             if timer is not None and t >= timer:
                 events.append("persistent"); times.append(timer); values.append(spike_v)
                 spike_v, timer = None, None
             if timer is None:
-                if prev is not None and not pd.isna(prev) and v - prev > threshold:
+                if prev is not None and not np.isnan(prev) and v - prev > threshold:
                     events.append("spike"); times.append(int(t)); values.append(v)
                     spike_v, timer = v, int(t) + persist_ms
             elif abs(v - spike_v) < near:
@@ -174,7 +208,7 @@ def _spike_scan(threshold: float, persist_ms: int):
             prev = v
         if timer is not None:
             events.append("persistent"); times.append(timer); values.append(spike_v)
-        key = seg["sensor_id"].iloc[0]
+        key = group["sensor_id"].iloc[0]
         return pd.DataFrame({"sensor_id": [key] * len(events), "event": events,
                              "event_ts_ms": np.array(times, dtype="int64"),
                              "value": np.array(values, dtype="float64")})

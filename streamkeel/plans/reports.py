@@ -71,17 +71,21 @@ def area_window_dashboard(readings: DataFrame, meta: DataFrame, size_ms: int = 3
 
 
 def alert_digest(readings: DataFrame) -> DataFrame:
-    """Per key and alert type: number of alerts raised by each detector and the first time."""
+    """Per key and alert type: number of alerts raised by each detector and the first time.
+
+    The detectors share one previous/next-row pass over the readings.
+    """
     t = F.col("temperature")
     threshold = readings.where(has_key() & ((t > 30.0) | (t < 18.0))) \
         .select("sensor_id", F.lit("threshold").alias("alert_type"), F.col("ts_ms").alias("at"))
-    change = running.change_alerts(readings) \
+    shared = timers.adjacent(readings)
+    change = running.change_alerts(readings, prepared=shared) \
         .select("sensor_id", F.lit("change").alias("alert_type"), F.col("ts_ms").alias("at"))
-    rise = timers.sustained_rise(readings) \
+    rise = timers.sustained_rise(readings, prepared=shared) \
         .select("sensor_id", F.lit("sustained_rise").alias("alert_type"), F.col("alert_ts_ms").alias("at"))
-    idle = timers.inactivity_timeout(readings).where(F.col("kind") == "timeout") \
+    idle = timers.inactivity_timeout(readings, prepared=shared).where(F.col("kind") == "timeout") \
         .select("sensor_id", F.lit("inactivity").alias("alert_type"), F.col("ts_ms").alias("at"))
-    spikes = timers.spike_recovery(readings) \
+    spikes = timers.spike_recovery(readings, prepared=shared) \
         .select("sensor_id", F.col("event").alias("alert_type"), F.col("event_ts_ms").alias("at"))
     alerts = threshold.unionByName(change).unionByName(rise).unionByName(idle).unionByName(spikes)
     return alerts.groupBy("sensor_id", "alert_type").agg(
