@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
+from streamkeel.sources.topics import one_per_key
 from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, with_following, with_neighbors,
                                            with_running)
 
@@ -130,7 +131,7 @@ def login_failure_alerts(logins: DataFrame, within_ms: int = 300_000,
 
 def order_events_clean(order_events: DataFrame) -> DataFrame:
     """One row per event id (copies merged) with a trimmed, lower-cased event type."""
-    return order_events.dropDuplicates(["event_id"]) \
+    return one_per_key(order_events, ["event_id"]) \
         .withColumn("event_type", F.lower(F.trim(F.col("event_type"))))
 
 

@@ -84,10 +84,10 @@ def recent_values(readings: DataFrame, n: int = 3, slice_ms: int = DEFAULT_SLICE
     return out.select("seq", "sensor_id", recent.alias("recent"))
 
 
-def with_previous(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+def with_previous(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, keep: bool = False) -> DataFrame:
     """Usable rows with ``prev_ts`` and ``prev_temp`` of the key's previous row."""
     out = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"], before=1,
-                         slice_ms=slice_ms)
+                         slice_ms=slice_ms, keep=keep)
     return out.withColumn("prev_ts", F.get(F.col("prev_rows"), 0)["ts_ms"]) \
         .withColumn("prev_temp", F.get(F.col("prev_rows"), 0)["temperature"]).drop("prev_rows")
 
@@ -117,7 +117,7 @@ def change_alerts(readings: DataFrame, threshold: float = 1.0, forget_ms: int =
 def running_stats_ttl(readings: DataFrame, ttl_ms: int = 600_000,
                       slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """First-seen flag, seconds since first seen, running mean and count, reset after ``ttl_ms`` idle."""
-    rows = with_previous(readings, slice_ms)
+    rows = with_previous(readings, slice_ms, keep=True)
     start = F.col("prev_ts").isNull() | (F.col("ts_ms") - F.col("prev_ts") >= ttl_ms)
     rows = rows.withColumn("is_first", start) \
         .withColumn("_start", F.when(start, 1).otherwise(0))

@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 # Default width of a time slice: one hour of event time.
 DEFAULT_SLICE_MS = 3_600_000
 
-_SLICE = "_sk_slice"
-
-
 def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -53,15 +50,29 @@ def _surrogate_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str
     """
     names = []
     for i, k in enumerate(keys):
-        name = f"_sk_key{i}"
+        name = f"_sk_key{i}_{k}"
+        names.append(name)
+        if name in df.columns:
+            continue  # kept by an earlier scan: reusing it keeps that scan's partitioning
         kind = df.schema[k].dataType.typeName()
         zero = F.lit(_ZERO.get(kind, 0)).cast(df.schema[k].dataType)
         df = df.withColumn(name, F.struct(F.col(k).isNull().alias("n"),
                                           F.coalesce(F.col(k), zero).alias("v")))
-        names.append(name)
     return df, names
 
 
+def _with_slice(df: DataFrame, ts: str, slice_ms: int) -> tuple[DataFrame, str]:
+    name = f"_sk_slice_{slice_ms}_{ts}"
+    if name not in df.columns:
+        df = df.withColumn(name, slice_of(ts, slice_ms))
+    return df, name
+
+
+def partition_columns(df: DataFrame) -> list[str]:
+    """Helper columns kept by scans called with ``keep=True``; drop them when done."""
+    return [c for c in df.columns if c.startswith("_sk_key") or c.startswith("_sk_slice_")]
+
+
 def _last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), n)
 
@@ -69,7 +80,8 @@ def _last_n(arr: Column, n: int) -> Column:
 def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                    fields: Sequence[str], before: int = 0, after: int = 0,
                    slice_ms: int = DEFAULT_SLICE_MS,
-                   prev_col: str = "prev_rows", next_col: str = "next_rows") -> DataFrame:
+                   prev_col: str = "prev_rows", next_col: str = "next_rows",
+                   keep: bool = False) -> DataFrame:
     """Attach the ``fields`` of neighbouring rows of the same key.
 
     Rows of a key are ordered by ``order``; its first column is the event time in
@@ -81,9 +93,9 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     order = list(order)
     ts = order[0]
     rec = F.struct(*[F.col(f) for f in fields])
-    part = keys + [_SLICE]
+    src, slice_col = _with_slice(df, ts, slice_ms)
+    part = keys + [slice_col]
     w = Window.partitionBy(*part).orderBy(*order)
-    src = df.withColumn(_SLICE, slice_of(ts, slice_ms))
     d = src
     # Offset functions on plain columns (lag/lead per field, plus a presence flag)
     # read neighbouring rows of the sorted slice cheaply; the structs are built
@@ -120,7 +132,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
         aggs.append(F.transform(F.array_sort(F.collect_list(
             F.when(F.col("_sk_side") == "tail", tagged))), lambda x: x["v"]).alias("_sk_tail"))
     edges = edge_rows.groupBy(*part).agg(*aggs)
-    w2 = Window.partitionBy(*keys).orderBy(_SLICE)
+    w2 = Window.partitionBy(*keys).orderBy(slice_col)
     carry = []
     if before:
         edges = edges.withColumn(
@@ -141,7 +153,8 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     if after:
         out = out.withColumn(next_col, F.slice(
             F.concat(F.col("_sk_next_in"), F.coalesce(F.col("_sk_carry_next"), empty)), 1, after))
-    return out.drop(_SLICE, *keys, "_sk_prev_in", "_sk_next_in", "_sk_carry_prev", "_sk_carry_next")
+    out = out.drop("_sk_prev_in", "_sk_next_in", "_sk_carry_prev", "_sk_carry_next")
+    return out if keep else out.drop(slice_col, *keys)
 
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -149,10 +162,12 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
 def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                  aggs: dict[str, tuple[str, Column]],
-                 slice_ms: int = DEFAULT_SLICE_MS, exclusive: bool = False) -> DataFrame:
+                 slice_ms: int = DEFAULT_SLICE_MS, exclusive: bool = False,
+                 keep: bool = False) -> DataFrame:
     """Running aggregates per key over all rows up to and including each row.
 
     With ``exclusive`` the row itself is left out (rows strictly before it).
+    ``keep`` leaves the partition helper columns, as in :func:`with_neighbors`.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of
     ``sum``, ``count``, ``max``, ``min``.  ``max``/``min`` accept struct
@@ -162,13 +177,13 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     """
     df, keys = _surrogate_keys(df, _as_list(key))
     order = list(order)
-    part = keys + [_SLICE]
-    d = df.withColumn(_SLICE, slice_of(order[0], slice_ms))
+    d, slice_col = _with_slice(df, order[0], slice_ms)
+    part = keys + [slice_col]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     totals = d.groupBy(*part).agg(*[_AGG[kind](expr).alias(f"_sk_t_{name}")
                                     for name, (kind, expr) in aggs.items()])
-    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     for name, (kind, _) in aggs.items():
         total = F.col(f"_sk_t_{name}")
         carry_fn = F.sum if kind in ("sum", "count") else _AGG[kind]
@@ -187,8 +202,8 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
         else:
             value = F.least(inner, carry)
         out = out.withColumn(name, value)
-    drop = [_SLICE, *keys] + [f"_sk_i_{n}" for n in aggs] + [f"_sk_c_{n}" for n in aggs]
-    return out.drop(*drop)
+    out = out.drop(*[f"_sk_i_{n}" for n in aggs], *[f"_sk_c_{n}" for n in aggs])
+    return out if keep else out.drop(slice_col, *keys)
 
 
 # Rows per arrival range in the global prefix scan.  A range is sorted by one task.

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
-from streamkeel.operators.sequence import DEFAULT_SLICE_MS, with_neighbors, with_running
+from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, partition_columns, with_neighbors,
+                                           with_running)
 
 ORDER = ["ts_ms", "seq"]
 # Independent segments (or runs) of one key handed to one Python call, in order.
@@ -39,11 +40,11 @@ def adjacent(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame
     detectors over the same readings share it (Spark reuses the identical shuffle).
     """
     rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"],
-                          before=1, after=1, slice_ms=slice_ms)
+                          before=1, after=1, slice_ms=slice_ms, keep=True)
     prev, nxt = F.get(F.col("prev_rows"), 0), F.get(F.col("next_rows"), 0)
     return rows.select("seq", "sensor_id", "ts_ms", "temperature",
                        prev["ts_ms"].alias("prev_ts"), prev["temperature"].alias("prev_temp"),
-                       nxt["ts_ms"].alias("next_ts"))
+                       nxt["ts_ms"].alias("next_ts"), *partition_columns(rows))
 
 
 def _adjacent(readings: DataFrame, slice_ms: int, prepared: DataFrame | None) -> DataFrame:
@@ -86,7 +87,7 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
     prev_t = F.col("prev_temp")
     rows = rows.select("seq", "sensor_id", "ts_ms", "temperature",
                        (prev_t.isNotNull() & (F.col("temperature") > prev_t)).alias("_rise"),
-                       F.col("next_ts").alias("_next_ts"))
+                       F.col("next_ts").alias("_next_ts"), *partition_columns(rows))
     rows = with_running(rows, "sensor_id", ORDER,
                         {"_run": ("sum", F.when(F.col("_rise"), 0).otherwise(1))}, slice_ms)
     rises = rows.where(F.col("_rise"))
@@ -159,11 +160,11 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     prev_t = F.col("prev_temp")
     cand = prev_t.isNotNull() & (F.col("temperature") - prev_t > threshold)
     rows = rows.select("seq", "sensor_id", "ts_ms", "temperature", prev_t.alias("_prev_t"),
-                       cand.alias("_cand"))
+                       cand.alias("_cand"), *partition_columns(rows))
     # Latest candidate strictly before each row.
     rows = with_running(rows, "sensor_id", ORDER,
                         {"_before": ("max", F.when(F.col("_cand"), F.col("ts_ms")))}, slice_ms,
-                        exclusive=True)
+                        exclusive=True, keep=True)
     before_ts = F.col("_before")
     idle = before_ts.isNull() | (F.col("ts_ms") >= before_ts + persist_ms)
     rows = rows.withColumn("_cut", F.when(idle, 1).otherwise(0))

@@ -145,6 +145,14 @@ def unified_event_feed(readings: DataFrame, order_events: DataFrame, logins: Dat
     return r.unionByName(o).unionByName(lg)
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name: every row of every input, repeats kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def limit_rows(readings: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` readings, no order asked for."""
     return readings.select("seq", "sensor_id", "ts_ms", "temperature").limit(n)

@@ -124,7 +124,8 @@ def session_windows(readings: DataFrame, gap_ms: int = 5_000,
     count of session starts; the sessions are then a plain grouped aggregate.
     """
     rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
-    rows = with_neighbors(rows, "sensor_id", ORDER, ["ts_ms"], before=1, slice_ms=slice_ms)
+    rows = with_neighbors(rows, "sensor_id", ORDER, ["ts_ms"], before=1, slice_ms=slice_ms,
+                          keep=True)
     prev_ts = F.get(F.col("prev_rows"), 0)["ts_ms"]
     starts = F.when(prev_ts.isNull() | (F.col("ts_ms") - prev_ts > gap_ms), 1).otherwise(0)
     rows = rows.withColumn("_start", starts)
@@ -139,10 +140,10 @@ def session_windows(readings: DataFrame, gap_ms: int = 5_000,
              "n_rows", "first_temperature")
 
 
-def with_row_numbers(rows: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+def with_row_numbers(rows: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, keep: bool = False) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``(ts_ms, seq)`` order (column ``row_number``)."""
     return with_running(rows, "sensor_id", ORDER, {"row_number": ("count", F.lit(1))},
-                        slice_ms=slice_ms)
+                        slice_ms=slice_ms, keep=keep)
 
 
 def count_tumbling(readings: DataFrame, size: int = 5, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
@@ -164,7 +165,7 @@ def count_sliding(readings: DataFrame, size: int = 10, every: int = 5,
                   slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Per key, at every ``every``-th row the maximum of the last ``size`` rows."""
     rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
-    rows = with_row_numbers(rows, slice_ms)
+    rows = with_row_numbers(rows, slice_ms, keep=True)
     rows = with_neighbors(rows, "sensor_id", ORDER, ["temperature"], before=size - 1,
                           slice_ms=slice_ms)
     last = F.concat(F.col("prev_rows.temperature"), F.array(F.col("temperature")))

@@ -27,9 +27,19 @@ SENSOR_JSON_FIELDS = T.StructType([
 ])
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` value when rows with equal keys are copies of each other.
+
+    A grouped aggregate (partial aggregation before the shuffle, so a large group
+    of copies is combined in every task) that keeps any of the identical rows.
+    """
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+
+
 def distinct_records(payloads: DataFrame) -> DataFrame:
     """One row per record id; redelivered copies are identical and merged."""
-    return payloads.dropDuplicates(RECORD_ID)
+    return one_per_key(payloads, RECORD_ID)
 
 
 def of_topic(payloads: DataFrame, topic: str) -> DataFrame:

@@ -61,3 +61,26 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str], version: str)
     cols = [c for c in log.columns if c not in key]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def to_console(stream: DataFrame, rows: int = 20, mode: str = "append"):
+    """Print each micro-batch (for inspection; not a production sink)."""
+    return stream.writeStream.format("console").outputMode(mode).option("numRows", str(rows)) \
+        .option("truncate", "false").start()
+
+
+def to_kafka(stream: DataFrame, servers: str, checkpoint: str, topic: str | None = None,
+             options: dict | None = None, mode: str = "append"):
+    """Write a stream of ``key``/``value`` (and optionally ``topic``) rows to Kafka.
+
+    Spark's Kafka sink is at-least-once: a replayed batch may be written again,
+    so records should carry a stable id (see ``sources.topics``) for consumers
+    to deduplicate.  ``topic`` is the default when rows have no topic column.
+    """
+    writer = stream.writeStream.format("kafka").outputMode(mode) \
+        .option("kafka.bootstrap.servers", servers).option("checkpointLocation", checkpoint)
+    if topic:
+        writer = writer.option("topic", topic)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return writer.start()
