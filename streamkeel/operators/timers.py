@@ -7,13 +7,13 @@ Rules shared by all three operators: a key's rows are processed in
 The state machines are sequential, but their state resets at points that can be
 found with window arithmetic.  Each operator cuts a key's rows at those points
 into independent segments, settles the common segments with column expressions,
-and runs a short Python scan (``applyInPandas``) only over the segments that
-really need one.  No key is ever gathered whole.
+and streams only the segments that really need a sequential scan through one
+Python pass per partition (``mapInPandas`` over rows sorted by segment and time).
+No key is ever gathered whole.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,19 @@ from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, partition_columns,
                                            with_running)
 
 ORDER = ["ts_ms", "seq"]
-# Independent segments (or runs) of one key handed to one Python call, in order.
-# Consecutive segments are numbered consecutively, so a call holds at most this
-# many segments and stays bounded while the per-call overhead is shared.
-SEGMENTS_PER_CALL = 64
+
+
+def _sorted_scan(rows: DataFrame, segment: list[str], machine, schema: str) -> DataFrame:
+    """Run a per-segment state machine over rows streamed in segment and time order.
+
+    Rows are hash-partitioned by segment and sorted inside each partition, then
+    one Python pass per partition walks them in Arrow batches, resetting state
+    at every segment change and carrying it across batch boundaries.  Memory is
+    one batch plus one segment's state, whatever the partition size, and there
+    is no per-group call overhead.
+    """
+    ordered = rows.repartition(*segment).sortWithinPartitions(*segment, "ts_ms", "seq")
+    return ordered.mapInPandas(machine, schema)
 
 
 def _rows(readings: DataFrame) -> DataFrame:
@@ -99,42 +108,46 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
         .where(F.col("_last._next_ts").isNull() | (F.col("_last._next_ts") >= due)) \
         .select("sensor_id", due.alias("alert_ts_ms"), F.col("_last.temperature").alias("value"))
     long_runs = runs.where(F.col("_last.ts_ms") >= due).select("sensor_id", "_run")
-    batch = F.floor(F.col("_run") / F.lit(float(SEGMENTS_PER_CALL))).cast("long")
-    chained = rises.join(long_runs, ["sensor_id", "_run"], "left_semi") \
-        .select("sensor_id", "_run", "ts_ms", "seq", "temperature", "_next_ts") \
-        .groupBy("sensor_id", batch.alias("_batch")) \
-        .applyInPandas(_rise_chain(interval_ms), SUSTAINED_RISE_SCHEMA)
+    chained = _sorted_scan(
+        rises.join(long_runs, ["sensor_id", "_run"], "left_semi")
+        .select("sensor_id", "_run", "ts_ms", "seq", "temperature", "_next_ts"),
+        ["sensor_id", "_run"], _rise_chain(interval_ms), SUSTAINED_RISE_SCHEMA)
     return short.unionByName(chained)
 
 
 def _rise_chain(interval_ms: int):
-    def scan(group: pd.DataFrame) -> pd.DataFrame:
-        runs = group["_run"].to_numpy()
-        ts = group["ts_ms"].to_numpy()
-        order = np.lexsort((group["seq"].to_numpy(), ts, runs))
-        runs, ts = runs[order], ts[order]
-        temp = group["temperature"].to_numpy()[order]
-        after = group["_next_ts"].to_numpy(dtype="float64", na_value=np.nan)[order]
-        out_ts, out_v = [], []
-        for r in np.unique(runs):
-            idx = np.flatnonzero(runs == r)
-            timer, last_v = None, None
-            for t, v in zip(ts[idx], temp[idx]):
+    """Chained sustained-rise timers over runs, rows sorted by (key, run, ts, seq)."""
+    def scan(batches):
+        seg, timer, last_v, after = None, None, None, None
+
+        def close():
+            if timer is not None and (after is None or after >= timer):
+                return [(seg[0], timer, last_v)]
+            return []
+
+        for pdf in batches:
+            out = []
+            keys = pdf["sensor_id"].tolist()
+            runs = pdf["_run"].tolist()
+            nexts = pdf["_next_ts"].tolist()
+            for k, r, t, v, nx in zip(keys, runs, pdf["ts_ms"].tolist(), pdf["temperature"].tolist(), nexts):
+                if (k, r) != seg:
+                    if seg is not None:
+                        out.extend(close())
+                    seg, timer, last_v = (k, r), None, None
                 if timer is not None and t >= timer:
-                    out_ts.append(timer)
-                    out_v.append(last_v)
+                    out.append((k, timer, last_v))
                     timer = None
                 if timer is None:
                     timer = int(t) + interval_ms
                 last_v = v
-            nxt = after[idx[-1]]
-            if timer is not None and (np.isnan(nxt) or nxt >= timer):
-                out_ts.append(timer)
-                out_v.append(last_v)
-        key = group["sensor_id"].iloc[0]
-        return pd.DataFrame({"sensor_id": [key] * len(out_ts),
-                             "alert_ts_ms": np.array(out_ts, dtype="int64"),
-                             "value": np.array(out_v, dtype="float64")})
+                after = None if nx is None or nx != nx else nx
+            if out:
+                yield pd.DataFrame(out, columns=["sensor_id", "alert_ts_ms", "value"])
+        if seg is not None:
+            tail = close()
+            if tail:
+                yield pd.DataFrame(tail, columns=["sensor_id", "alert_ts_ms", "value"])
     return scan
 
 
@@ -174,43 +187,40 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     active = seg.join(firsts, ["sensor_id", "_segment"], "inner") \
         .where(F.struct("ts_ms", "seq") >= F.col("_first")) \
         .select("sensor_id", "_segment", "ts_ms", "seq", "temperature", "_prev_t")
-    batch = F.floor(F.col("_segment") / F.lit(float(SEGMENTS_PER_CALL))).cast("long")
-    return active.groupBy("sensor_id", batch.alias("_batch")) \
-        .applyInPandas(_spike_scan(threshold, persist_ms), SPIKE_SCHEMA)
+    return _sorted_scan(active, ["sensor_id", "_segment"], _spike_scan(threshold, persist_ms),
+                        SPIKE_SCHEMA)
 
 
 def _spike_scan(threshold: float, persist_ms: int):
+    """Spike / recovered / persistent over segments, rows sorted by (key, segment, ts, seq)."""
     near = threshold / 2.0
-
-    def scan(group: pd.DataFrame) -> pd.DataFrame:
-        seg_ids = group["_segment"].to_numpy()
-        ts = group["ts_ms"].to_numpy()
-        order = np.lexsort((group["seq"].to_numpy(), ts, seg_ids))
-        seg_ids, ts = seg_ids[order], ts[order]
-        temp = group["temperature"].to_numpy()[order]
-        first_prev = group["_prev_t"].to_numpy()[order]
-        events, times, values = [], [], []
-        current, prev, spike_v, timer = None, None, None, None
-        for s_id, t, v, p0 in zip(seg_ids, ts, temp, first_prev):
-            if s_id != current:
-                if timer is not None:
-                    events.append("persistent"); times.append(timer); values.append(spike_v)
-                current, prev, spike_v, timer = s_id, p0, None, None
-            if timer is not None and t >= timer:
-                events.append("persistent"); times.append(timer); values.append(spike_v)
-                spike_v, timer = None, None
-            if timer is None:
-                if prev is not None and not np.isnan(prev) and v - prev > threshold:
-                    events.append("spike"); times.append(int(t)); values.append(v)
-                    spike_v, timer = v, int(t) + persist_ms
-            elif abs(v - spike_v) < near:
-                events.append("recovered"); times.append(int(t)); values.append(v)
-                spike_v, timer = None, None
-            prev = v
+    cols = ["sensor_id", "event", "event_ts_ms", "value"]
+
+    def scan(batches):
+        seg, prev, spike_v, timer = None, None, None, None
+        for pdf in batches:
+            out = []
+            for k, sg, t, v, p0 in zip(pdf["sensor_id"].tolist(), pdf["_segment"].tolist(),
+                                        pdf["ts_ms"].tolist(), pdf["temperature"].tolist(),
+                                        pdf["_prev_t"].tolist()):
+                if (k, sg) != seg:
+                    if timer is not None:
+                        out.append((seg[0], "persistent", timer, spike_v))
+                    seg, spike_v, timer = (k, sg), None, None
+                    prev = None if p0 is None or p0 != p0 else p0
+                if timer is not None and t >= timer:
+                    out.append((k, "persistent", timer, spike_v))
+                    spike_v, timer = None, None
+                if timer is None:
+                    if prev is not None and v - prev > threshold:
+                        out.append((k, "spike", int(t), v))
+                        spike_v, timer = v, int(t) + persist_ms
+                elif abs(v - spike_v) < near:
+                    out.append((k, "recovered", int(t), v))
+                    spike_v, timer = None, None
+                prev = v
+            if out:
+                yield pd.DataFrame(out, columns=cols)
         if timer is not None:
-            events.append("persistent"); times.append(timer); values.append(spike_v)
-        key = group["sensor_id"].iloc[0]
-        return pd.DataFrame({"sensor_id": [key] * len(events), "event": events,
-                             "event_ts_ms": np.array(times, dtype="int64"),
-                             "value": np.array(values, dtype="float64")})
+            yield pd.DataFrame([(seg[0], "persistent", timer, spike_v)], columns=cols)
     return scan
