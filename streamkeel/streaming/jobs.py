@@ -29,7 +29,7 @@ ARRIVAL = {
 }
 
 
-def replayed(spark: SparkSession, folder: str, table: str, batches: int = 8) -> DataFrame:
+def replayed(spark: SparkSession, folder: str, table: str, batches: int = 4) -> DataFrame:
     """The table as a stream in arrival order, ending with an end-of-input marker."""
     order, ts = ARRIVAL[table]
     work = fresh_folder(spark, f"replay-{table}")
@@ -37,7 +37,7 @@ def replayed(spark: SparkSession, folder: str, table: str, batches: int = 8) ->
     return replay_stream(spark, path, SCHEMAS[table])
 
 
-def replayed_payloads(spark: SparkSession, folder: str, batches: int = 8) -> DataFrame:
+def replayed_payloads(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Topic records as a stream in broker-time order (no marker: no event-time state)."""
     work = fresh_folder(spark, "replay-payloads")
     df = read_table(spark, folder, "payloads").withColumn("_arrival", F.unix_micros("broker_ts"))
