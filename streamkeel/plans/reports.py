@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamkeel.functions.rules import has_key, in_range, is_valid
+from streamkeel.functions.rules import has_key, in_range
 from streamkeel.functions.time import floor_to, ms_to_timestamp
 from streamkeel.operators import patterns, running, timers
 from streamkeel.operators.routing import first_valid_arrivals
@@ -90,7 +90,3 @@ def alert_digest(readings: DataFrame) -> DataFrame:
     alerts = threshold.unionByName(change).unionByName(rise).unionByName(idle).unionByName(spikes)
     return alerts.groupBy("sensor_id", "alert_type").agg(
         F.count(F.lit(1)).alias("n_alerts"), F.min("at").alias("first_ts_ms"))
-
-
-__all__ = ["hourly_sensor_report", "order_funnel_report", "area_window_dashboard",
-           "alert_digest", "with_quality_route", "is_valid"]

@@ -15,9 +15,6 @@ from streamkeel.functions.rules import has_key, is_valid
 from streamkeel.streaming import processors as P
 from streamkeel.streaming.replay import END_OF_INPUT_MS
 
-HOUR_MS = 3_600_000
-
-
 def with_event_time(stream: DataFrame, delay: str, ts: str = "ts_ms") -> DataFrame:
     """Add ``event_time`` from epoch ms and a watermark ``delay`` behind the largest seen."""
     return stream.withColumn("event_time", F.timestamp_millis(F.col(ts))) \
