@@ -39,3 +39,18 @@ def test_kafka_rows_carry_key_and_value(spark):
     rows = topics.to_kafka_rows(etl, F.col("record_id"), F.col("out_value"))
     assert rows.columns == ["key", "value"]
     assert rows.where(F.col("key").isNull()).count() == 0
+
+
+def test_json_decode_edge_cases(spark):
+    # made-up topic messages for the test
+    values = ['{"sensorId":"s1","temperature":"21.5","ts":"1714953600123"}',
+              '{"sensorId":"s2","ts":1714953600123}',
+              '{"sensorId":"s3","temperature":1.5,"ts":1714953600999,"note":"ü"}',
+              '{"sensorId":"s4","temperature":1.5',
+              '[1, 2]', 'not json', None]
+    p = spark.createDataFrame([("sensor-json", 0, i, None, None, v) for i, v in enumerate(values)],
+                              "topic string, partition int, offset long, broker_ts timestamp, msg_key string, value string")
+    got = [(r.parsed, r.sensor_id, r.temperature, r.ts_ms) for r in
+           topics.payload_json_decode(p).orderBy("offset").collect()]
+    assert got == [(True, "s1", 21.5, 1714953600123), (True, "s2", None, 1714953600123),
+                   (True, "s3", 1.5, 1714953600999)] + [(False, None, None, None)] * 4
