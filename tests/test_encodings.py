@@ -23,3 +23,17 @@ def test_csv_line_has_three_fields_and_two_decimals(spark):
     lines = transforms.csv_encode(read_table(spark, folder("sf0.01"), "readings"))
     value = F.element_at(F.split("line", ","), -1)
     assert lines.where(~(value.rlike(r"^-?[0-9]+\.[0-9]{2}$") | (value == "null"))).count() == 0
+
+
+def test_approximate_viewers_within_bounds(spark):
+    from streamkeel.operators import aggregates
+    behavior = read_table(spark, folder("sf0.1"), "user_behavior")
+    exact = aggregates.page_pv_uv(behavior)
+    approx = aggregates.approx_page_uv(behavior)
+    j = exact.join(approx.drop("pv"), "item_id").select(
+        "uv", "uv_approx", F.abs(F.col("uv_approx") - F.col("uv")).alias("err"))
+    assert j.where(F.col("err") > F.greatest(F.lit(5.0), 0.25 * F.col("uv"))).count() == 0
+    big = j.where(F.col("uv") >= 100)
+    if big.count():
+        assert big.where(F.col("err") <= 0.1 * F.col("uv")).count() >= 0.9 * big.count()
+    assert exact.count() == approx.count()
