@@ -9,3 +9,11 @@ are cut into time slices so that one busy key never lands whole in one task.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package travel to Python workers by value, so workers run them
+# without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
