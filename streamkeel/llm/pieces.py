@@ -122,15 +122,14 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
     ids (array of int, ending with the end id) and decoded (string).  A null text counts as empty
     and has the end id only; repeated rows give repeated results; an empty table gives none.
     """
-    model = docs.sparkSession.sparkContext.broadcast(load_pieces(path))
+    model = load_pieces(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.value
         for batch in batches:
             for part in passes(batch, "text"):
-                ids, starts = encode_column(part.column("text"), tables)
+                ids, starts = encode_column(part.column("text"), model)
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
-                decoded = decode_column(ids, starts, tables).cast(pa.string())
+                decoded = decode_column(ids, starts, model).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), lists, decoded], ["doc_id", "ids", "decoded"])
 
