@@ -52,18 +52,6 @@ def warning_lines():
     return udtf(WarningLines, returnType="line_no: int, message: string")
 
 
-def _fold_series(values: pd.Series) -> float:
-    acc = None
-    for v in values:
-        acc = v if acc is None else (acc + v) / 2.0
-    return acc
-
-
-def halving_fold_of():
-    """Grouped-aggregate function: the halving fold of a group's values in arrival order."""
-    return pandas_udf(_fold_series, "double")
-
-
 def fold_ordered(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
     """Grouped-aggregate form of the halving fold: rows sorted inside each group first."""
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:

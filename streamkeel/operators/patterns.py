@@ -215,6 +215,8 @@ def match_sequence(events: DataFrame, key: str, order: list[str], pattern: Patte
         raise ValueError("only the last step may be relaxed")
     if not strict:
         raise ValueError("the first step must be strict")
+    if relaxed and relaxed[0].times != 1:
+        raise ValueError("a relaxed step matches one row; times must be 1")
     width = sum(s.times for s in strict)
     rec = F.struct(*[F.col(c) for c in cols])
     rows = events.select(key, *cols).withColumn("_self", rec)

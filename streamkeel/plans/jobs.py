@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 from streamkeel.operators import (aggregates, enrich, lateness, patterns, ranking, routing,
                                   running, timers, transforms, upserts, windows)
 from streamkeel.plans import reports
+from streamkeel.session import fresh_folder
 from streamkeel.sources import topics
 from streamkeel.sources.tables import read_table
 
 
+def _delivered(rows: DataFrame, purpose: str, *outputs: str) -> DataFrame:
+    """Write rows to a new folder, one output per value of ``outputs``, and return what was written."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy(*outputs).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
@@ -92,19 +100,19 @@ def limit_rows(spark, folder):
 # ---------------------------------------------------------------- routing
 
 def split_by_range(spark, folder):
-    return routing.split_by_range(_readings(spark, folder))
+    return _delivered(routing.split_by_range(_readings(spark, folder)), "range-routes", "route")
 
 
 def alert_levels(spark, folder):
-    return routing.alert_levels(_readings(spark, folder))
+    return _delivered(routing.alert_levels(_readings(spark, folder)), "alert-levels", "level")
 
 
 def route_by_key(spark, folder):
-    return routing.route_by_key(_readings(spark, folder))
+    return _delivered(routing.route_by_key(_readings(spark, folder)), "key-routes", "route")
 
 
 def quality_gate_routing(spark, folder):
-    return routing.quality_gate(_readings(spark, folder))
+    return _delivered(routing.quality_gate(_readings(spark, folder)), "quality-routes", "route")
 
 
 def strict_validation_gate(spark, folder):
@@ -276,6 +284,8 @@ def window_firing_audit(spark, folder):
 
 
 def late_window_max(spark, folder):
+    """Window maxima; rows past the allowed lateness are written to a late-data output."""
+    _delivered(late_readings(spark, folder), "late-readings")
     return lateness.late_window_max(_readings(spark, folder))
 
 
@@ -324,7 +334,8 @@ def order_payment_matching(spark, folder):
 
 
 def order_timeout_alerts(spark, folder):
-    return patterns.order_timeout_alerts(_orders(spark, folder))
+    """Orders not paid in time, delivered to an output of their own."""
+    return _delivered(patterns.order_timeout_alerts(_orders(spark, folder)), "order-timeouts")
 
 
 # ---------------------------------------------------------------- reports
@@ -352,11 +363,13 @@ def payload_json_decode(spark, folder):
 
 
 def payload_csv_decode(spark, folder):
+    """Decoded lines; rejected ones are also written, with their text, to a quarantine output."""
+    _delivered(topics.csv_quarantine(_payloads(spark, folder)), "csv-quarantine")
     return topics.payload_csv_decode(_payloads(spark, folder))
 
 
 def payload_topic_routing(spark, folder):
-    return topics.payload_topic_routing(_payloads(spark, folder))
+    return _delivered(topics.payload_topic_routing(_payloads(spark, folder)), "topic-routes", "dest_topic", "bucket")
 
 
 def topic_replay_from_time(spark, folder):

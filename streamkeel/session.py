@@ -6,6 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Keyed state machines with timers and several state values need this state store.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings that suit the operators: adaptive execution re-plans joins and shuffle
 # sizes at run time, timestamps are read and written in UTC, and Arrow carries
 # batches to and from Python workers.
@@ -15,9 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -35,6 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "streamkeel",
     return builder.getOrCreate()
 
 
+def use_state_store(spark: SparkSession) -> None:
+    """Select the state store of :data:`STATE_STORE` for the session's next stream queries."""
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -47,8 +47,14 @@ def of_topic(payloads: DataFrame, topic: str) -> DataFrame:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is one complete JSON object (false for null and other text)."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON object (false for null and other text).
+
+    The parser stops at the end of the first object.  Put into an array, alone and with a number
+    behind it, the text must give one element and two: anything after the object breaks one of them.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone & followed, F.lit(False))
 
 
 def decode_sensor_json(value: Column) -> Column:
@@ -136,25 +142,6 @@ def sensor_topic_etl(payloads: DataFrame, topic: str = "sensor-json") -> DataFra
         F.concat(F.lit("Processed: "), F.col("value")).alias("out_value"))
 
 
-def keyed_stats(payloads: DataFrame, topic: str = "sensor-json") -> DataFrame:
-    """Per sensor id from the JSON topic: mean and max temperature and record count."""
-    d = distinct_records(of_topic(payloads, topic)) \
-        .select(decode_sensor_json(F.col("value")).alias("r")) \
-        .where(F.col("r.parsed") & F.col("r.sensor_id").isNotNull())
-    return d.groupBy(F.col("r.sensor_id").alias("sensorId")).agg(
-        F.avg("r.temperature").alias("avgTemp"), F.max("r.temperature").alias("maxTemp"),
-        F.count(F.lit(1)).alias("cnt"))
-
-
-def good_json_readings(payloads: DataFrame, topic: str = "sensor-json") -> DataFrame:
-    """Decodable JSON records with key, value and time, with their UTC event date."""
-    d = payload_json_decode(payloads, topic)
-    good = F.col("parsed") & F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull() \
-        & F.col("ts_ms").isNotNull()
-    return d.where(good).select("partition", "offset", "sensor_id", "temperature", "ts_ms",
-                                F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(86_400_000.0)).cast("int")).alias("event_date"))
-
-
 # ---------------------------------------------------------------- Kafka wiring
 
 

@@ -65,7 +65,7 @@ def sensor_topic_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_stats_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Running per-sensor stats of the JSON topic, published as keyed upserts."""
+    """Running per-sensor stats of the JSON topic, published as keyed JSON upserts."""
     s = replayed_payloads(spark, folder)
     s = s.where(F.col("topic") == "sensor-json").dropDuplicates(topics.RECORD_ID) \
         .select(topics.decode_sensor_json(F.col("value")).alias("r")) \
@@ -78,11 +78,14 @@ def keyed_stats_publish(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "keyed-stats")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.batch_folder_writer(f"{out}/log")(batch.withColumn("version", F.lit(batch_id)), batch_id)
+        upserts = batch.select(F.col("sensorId").alias("key"), F.to_json(F.struct("*")).alias("value"),
+                               F.lit(batch_id).alias("version"))
+        sinks.batch_folder_writer(f"{out}/log")(upserts, batch_id)
 
     sinks.foreach_batch(stats, publish, f"{out}/checkpoint", mode="update")
-    final = sinks.latest_per_key(spark, f"{out}/log", ["sensorId"], "version")
-    return final.select("sensorId", "avgTemp", "maxTemp", "cnt")
+    final = sinks.latest_per_key(spark, f"{out}/log", ["key"], "version")
+    fields = "sensorId string, avgTemp double, maxTemp double, cnt long"
+    return final.select(F.from_json("value", fields).alias("r")).select("r.*")
 
 
 def json_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkeel.functions.rules import has_key, is_valid
+from streamkeel.functions.rules import has_key
+from streamkeel.session import use_state_store
 from streamkeel.streaming import processors as P
 from streamkeel.streaming.replay import END_OF_INPUT_MS
 
+# Orders and logins must not lose events that arrive late.  Their watermark stays this far
+# behind the latest event, so only longer disorder than this can drop one.
+LONGEST_DISORDER = "30 days"
+
+
 def with_event_time(stream: DataFrame, delay: str, ts: str = "ts_ms") -> DataFrame:
     """Add ``event_time`` from epoch ms and a watermark ``delay`` behind the largest seen."""
     return stream.withColumn("event_time", F.timestamp_millis(F.col(ts))) \
@@ -55,13 +61,12 @@ def window_stats(readings: DataFrame, size: str = "1 minute", delay: str = "5 se
 def sessions(readings: DataFrame, gap_ms: int = 5_000, delay: str = "4 hours") -> DataFrame:
     """Per key activity sessions split by gaps longer than ``gap_ms``, emitted once closed.
 
-    Spark's session windows split when the next row starts at or after the
-    previous session end, so a gap of ``gap_ms + 1`` ms splits exactly the gaps
-    longer than ``gap_ms`` on millisecond times; the reported end is the last
-    row plus ``gap_ms``.
+    Spark joins a row that starts exactly at the end of a session to it, so a gap
+    of exactly ``gap_ms`` does not split; the reported end is the last row plus
+    ``gap_ms``.
     """
     s = usable(with_event_time(readings, delay))
-    agg = s.groupBy("sensor_id", F.session_window("event_time", f"{gap_ms + 1} milliseconds").alias("w")) \
+    agg = s.groupBy("sensor_id", F.session_window("event_time", f"{gap_ms} milliseconds").alias("w")) \
         .agg(F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"),
              F.count(F.lit(1)).alias("n_rows"),
              F.min_by("temperature", F.struct("ts_ms", "seq")).alias("first_temperature"))
@@ -73,6 +78,7 @@ def sessions(readings: DataFrame, gap_ms: int = 5_000, delay: str = "4 hours") -
 
 def _stateful(stream: DataFrame, keys: list[str], proc, columns: list[str], mode: str = "append",
               time_mode: str = "EventTime") -> DataFrame:
+    use_state_store(stream.sparkSession)
     return stream.select(*keys, *columns).groupBy(*keys).transformWithStateInPandas(
         proc, proc.output_schema, mode, time_mode)
 
@@ -102,14 +108,15 @@ def first_arrivals(readings: DataFrame, horizon: str = "4 hours") -> DataFrame:
 
 
 def order_outcomes(order_events: DataFrame, pay_within_ms: int = 900_000,
-                   delay: str = "1 hour") -> DataFrame:
+                   delay: str = LONGEST_DISORDER) -> DataFrame:
     """Per create event: 'paid' (first later pay in time) or 'timeout' once its deadline passes."""
     s = with_event_time(order_events, delay)
     return _stateful(s, ["order_id"], P.OrderTimeoutProcessor(pay_within_ms),
                      ["ts_ms", "event_id", "event_type", "user_id", "amount", "event_time"])
 
 
-def login_failures(logins: DataFrame, within_ms: int = 300_000, delay: str = "1 hour") -> DataFrame:
+def login_failures(logins: DataFrame, within_ms: int = 300_000,
+                   delay: str = LONGEST_DISORDER) -> DataFrame:
     s = with_event_time(logins, delay)
     return _stateful(s, ["user_id"], P.LoginFailureProcessor(within_ms),
                      ["ts_ms", "attempt_id", "status", "event_time"])
@@ -133,10 +140,6 @@ def time_context(readings: DataFrame, delay: str = "5 seconds") -> DataFrame:
                      time_mode="EventTime")
 
 
-def valid_only(readings: DataFrame) -> DataFrame:
-    return readings.where(is_valid())
-
-
 def lateness_labels(batch: DataFrame, watermark_ms, size_ms: int = 10_000,
                     lateness_ms: int = 2_000) -> DataFrame:
     """Label a micro-batch's rows against the watermark in force for that batch.

@@ -12,8 +12,6 @@ null key and null values; operators skip it like any row without a key.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,8 +71,3 @@ def replay_stream(spark: SparkSession, path: str, schema: T.StructType,
     """Stream the staged parts in order, one part per micro-batch by default."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)) \
         .parquet(path)
-
-
-def parts_for(rows: int, rows_per_batch: int = 250_000, max_batches: int = 64) -> int:
-    """A number of micro-batches that keeps each near ``rows_per_batch`` rows."""
-    return max(2, min(max_batches, math.ceil(rows / rows_per_batch)))

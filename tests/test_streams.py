@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamkeel.operators import patterns, timers
 from streamkeel.plans import jobs
-from streamkeel.sources.tables import READINGS_SCHEMA, read_table
+from streamkeel.sources.tables import READINGS_SCHEMA, SCHEMAS, read_table
 from streamkeel.streaming import jobs as stream_jobs
 from streamkeel.streaming import operators as ops
 from streamkeel.streaming import sinks
@@ -69,3 +69,24 @@ def test_running_stats_survive_restart(spark):
     resumed = spark.read.parquet(f"{work}/out")
     whole = stream_jobs.resumable_sensor_stats(spark, folder(SMALL))
     assert resumed.count() == whole.count() and same(resumed, whole)
+
+
+def test_sessions_split_only_beyond_the_gap(spark, tmp_path):
+    times = [0, 5_000, 10_001, 15_001]
+    rows = spark.createDataFrame([(i, "sensor_9", t, 20.0, None) for i, t in enumerate(times)], READINGS_SCHEMA)
+    path = stage_replay(rows, "seq", f"{tmp_path}/in", batches=1)
+    sinks.to_files(ops.sessions(replay_stream(spark, path, READINGS_SCHEMA)), f"{tmp_path}/out", f"{tmp_path}/state")
+    assert sorted(r["n_rows"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [2, 2]
+
+
+def test_late_order_events_count(spark, tmp_path):
+    """A payment that arrives two hours of event time late still pays its order."""
+    schema = SCHEMAS["order_events"]
+    start = 1_714_953_600_000
+    rows = spark.createDataFrame([
+        (1, "a", 7, "create", 5.0, start), (2, "b", 7, "create", 5.0, start + 7_200_000),
+        (3, "a", 7, "pay", 5.0, start + 60_000)], schema)
+    path = stage_replay(rows, "event_id", f"{tmp_path}/in", batches=3)
+    sinks.to_files(ops.order_outcomes(replay_stream(spark, path, schema)), f"{tmp_path}/out", f"{tmp_path}/state")
+    got = {r["order_id"]: r["status"] for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {"a": "paid", "b": "timeout"}

@@ -54,3 +54,12 @@ def test_json_decode_edge_cases(spark):
            topics.payload_json_decode(p).orderBy("offset").collect()]
     assert got == [(True, "s1", 21.5, 1714953600123), (True, "s2", None, 1714953600123),
                    (True, "s3", 1.5, 1714953600999)] + [(False, None, None, None)] * 4
+
+
+def test_json_value_must_be_one_whole_object(spark):
+    # made-up message bodies
+    bodies = {'{"a": 1}': True, ' {"a": "]"} ': True, "{}": True, '{"a": 1} tail': False, '{"a": 1}{"b": 2}': False,
+              '{"a": 1},{"b": 2}': False, '{"a": 1}]': False, "[1]": False, '{"a": 1': False, "": False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "value string")
+    got = {r["value"]: r["ok"] for r in rows.select("value", topics.is_json_object(rows.value).alias("ok")).collect()}
+    assert got == bodies
