@@ -34,7 +34,7 @@ SLOTS = 1 << 19
 SLOT_BLOCK = 1 << 14
 #: Prefix shingles that two documents must share: choices from which each document takes one.
 SHARES = (3, 6, 10)
-CROWDED = 16
+CROWDED = 32
 #: Prefix entries in one bucket, and shingles in one block of a family.
 BUCKET_ENTRIES = 2_000_000
 BLOCK_SHINGLES = 1_000_000
