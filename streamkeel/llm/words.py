@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one array pass works on; a longer text is a pass of its own.
-PASS_BYTES = 4 << 20
+PASS_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
