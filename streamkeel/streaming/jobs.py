@@ -1,10 +1,13 @@
 """Stream jobs over a folder of event tables.
 
-Each job replays its table as a stream in arrival order (see
-:mod:`streamkeel.streaming.replay`), runs the stream to the end of the input
-with checkpoints under the session's checkpoint folder, and returns the final
-result read back from its sink.  Pointed at a live source (files or Kafka), the
-same stream operators run continuously.
+Jobs that take ``progress`` read the table's files directly.  That folder holds
+their checkpoint and output: a job stopped at any point and called again with the
+same folder goes on where it was, and files added since then are read as well.
+Without it each call starts afresh.
+
+The other jobs wait for event time to pass, so they replay their table in arrival
+order up to an end-of-input marker (see :mod:`streamkeel.streaming.replay`).  All
+jobs return the final result read back from their sink.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeel.functions.rules import is_valid
+from streamkeel.functions.rules import is_valid, keyed_values
+from streamkeel.operators.sequence import with_running
 from streamkeel.session import fresh_folder
 from streamkeel.sources import topics
-from streamkeel.sources.tables import SCHEMAS, read_table
+from streamkeel.sources.tables import SCHEMAS, read_stream, read_table, table_path
 from streamkeel.streaming import operators as ops
 from streamkeel.streaming import sinks
 from streamkeel.streaming.replay import END_OF_INPUT_MS, replay_stream, stage_replay
@@ -27,6 +31,10 @@ ARRIVAL = {
     "logins": ("attempt_id", "ts_ms"),
     "user_behavior": ("ts_ms", "ts_ms"),
 }
+# Files that one micro-batch reads, at most.
+FILES_PER_BATCH = 1000
+# Width in arrival numbers of the slices in which a sensor's readings are scanned.
+ARRIVALS_PER_SLICE = 1_000_000
 
 
 def replayed(spark: SparkSession, folder: str, table: str, batches: int = 4) -> DataFrame:
@@ -37,36 +45,34 @@ def replayed(spark: SparkSession, folder: str, table: str, batches: int = 4) ->
     return replay_stream(spark, path, SCHEMAS[table])
 
 
-def replayed_payloads(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Topic records as a stream in broker-time order (no marker: no event-time state)."""
-    work = fresh_folder(spark, "replay-payloads")
-    df = read_table(spark, folder, "payloads").withColumn("_arrival", F.unix_micros("broker_ts"))
-    path = stage_replay(df, "_arrival", work, batches, time_col=None, end_marker=False)
-    return replay_stream(spark, path, df.schema).drop("_arrival")
+def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table's files as a stream, oldest first."""
+    # The file source takes a table that is one file only through a pattern, hence the braces.
+    return read_stream(spark, table_path(folder, f"{{{table}}}"), table, FILES_PER_BATCH)
 
 
 def _run_to_files(spark: SparkSession, stream: DataFrame, purpose: str, mode: str = "append",
-                  partition_by: list[str] | None = None) -> DataFrame:
-    out = fresh_folder(spark, purpose)
+                  partition_by: list[str] | None = None, progress: str | None = None) -> DataFrame:
+    out = progress or fresh_folder(spark, purpose)
     sinks.to_files(stream, f"{out}/data", f"{out}/checkpoint", partition_by, mode)
     return spark.read.parquet(f"{out}/data")
 
 
 # ---------------------------------------------------------------- topics
 
-def sensor_topic_etl(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_topic_etl(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """JSON topic from its earliest record, tagged and delivered once per record id."""
-    s = replayed_payloads(spark, folder)
+    s = arriving(spark, folder, "payloads")
     s = s.where(F.col("topic") == "sensor-json").dropDuplicates(topics.RECORD_ID)
     record_id = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     out = s.select("partition", "offset", record_id.alias("record_id"),
                    F.concat(F.lit("Processed: "), F.col("value")).alias("out_value"))
-    return _run_to_files(spark, out, "sensor-topic-etl")
+    return _run_to_files(spark, out, "sensor-topic-etl", progress=progress)
 
 
-def keyed_stats_publish(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_stats_publish(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Running per-sensor stats of the JSON topic, published as keyed JSON upserts."""
-    s = replayed_payloads(spark, folder)
+    s = arriving(spark, folder, "payloads")
     s = s.where(F.col("topic") == "sensor-json").dropDuplicates(topics.RECORD_ID) \
         .select(topics.decode_sensor_json(F.col("value")).alias("r")) \
         .where(F.col("r.parsed") & F.col("r.sensor_id").isNotNull()) \
@@ -75,7 +81,7 @@ def keyed_stats_publish(spark: SparkSession, folder: str) -> DataFrame:
         .withWatermark("event_time", "5 seconds")
     stats = s.groupBy("sensorId").agg(F.avg("t").alias("avgTemp"), F.max("t").alias("maxTemp"),
                                       F.count(F.lit(1)).alias("cnt"))
-    out = fresh_folder(spark, "keyed-stats")
+    out = progress or fresh_folder(spark, "keyed-stats")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         upserts = batch.select(F.col("sensorId").alias("key"), F.to_json(F.struct("*")).alias("value"),
@@ -88,10 +94,10 @@ def keyed_stats_publish(spark: SparkSession, folder: str) -> DataFrame:
     return final.select(F.from_json("value", fields).alias("r")).select("r.*")
 
 
-def json_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def json_topic_ingest(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """JSON topic into a date-partitioned readings folder; bad records to a quarantine folder."""
-    out = fresh_folder(spark, "json-ingest")
-    s = replayed_payloads(spark, folder)
+    out = progress or fresh_folder(spark, "json-ingest")
+    s = arriving(spark, folder, "payloads")
     records = s.where(F.col("topic") == "sensor-json").dropDuplicates(topics.RECORD_ID) \
         .withColumn("r", topics.decode_sensor_json(F.col("value")))
     good = F.col("r.parsed") & F.col("r.sensor_id").isNotNull() & F.col("r.temperature").isNotNull() \
@@ -117,17 +123,40 @@ def json_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- readings
 
-def idempotent_reading_load(spark: SparkSession, folder: str) -> DataFrame:
+def idempotent_reading_load(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Valid readings loaded batch by batch; a replayed batch replaces its own output."""
-    out = fresh_folder(spark, "reading-load")
-    s = replayed(spark, folder, "readings").where(is_valid()) \
+    out = progress or fresh_folder(spark, "reading-load")
+    s = arriving(spark, folder, "readings").where(is_valid()) \
         .select("seq", "sensor_id", "ts_ms", "temperature")
     sinks.foreach_batch(s, sinks.batch_folder_writer(f"{out}/table"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table").select("seq", "sensor_id", "ts_ms", "temperature")
 
 
-def resumable_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_to_files(spark, ops.running_stats(replayed(spark, folder, "readings")), "running-stats")
+def resumable_sensor_stats(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Each reading with its sensor's count and maximum so far, by ``seq``.
+
+    A batch scans its own readings in slices, so a sensor with most of them is shared by many
+    tasks, and adds the totals that the batch before it left.  Rows and totals are written by
+    batch id: a batch that runs again replaces its own.  Later files hold later readings.
+    """
+    out = progress or fresh_folder(spark, "running-stats")
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        batch = keyed_values(batch).select("seq", "sensor_id", "temperature")
+        rows = with_running(batch, "sensor_id", ["seq"], {
+            "running_count": ("count", F.lit(1)), "running_max": ("max", F.col("temperature"))}, ARRIVALS_PER_SLICE)
+        totals = batch.groupBy("sensor_id").agg(F.count("*").alias("n"), F.max("temperature").alias("top"))
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema(totals.schema).parquet(f"{out}/totals/batch_id={batch_id - 1}")
+            rows = rows.join(before, "sensor_id", "left").withColumn(
+                "running_count", F.col("running_count") + F.coalesce("n", F.lit(0))).withColumn(
+                "running_max", F.greatest("running_max", "top"))
+            totals = totals.unionByName(before).groupBy("sensor_id").agg(F.sum("n").alias("n"), F.max("top").alias("top"))
+        sinks.batch_folder_writer(f"{out}/rows")(rows.select("seq", "sensor_id", "running_count", "running_max"), batch_id)
+        sinks.batch_folder_writer(f"{out}/totals")(totals, batch_id)
+
+    sinks.foreach_batch(arriving(spark, folder, "readings"), extend, f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows").drop("batch_id")
 
 
 def streaming_window_stats(spark: SparkSession, folder: str) -> DataFrame:
