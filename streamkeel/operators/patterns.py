@@ -8,7 +8,9 @@ Matches overlap: every starting row is tried.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,14 +178,13 @@ class Step:
     """One step of a sequence pattern.
 
     ``where`` is a function from a struct column of the candidate row to a
-    boolean column; it may also take the struct of the previous step's row.
-    ``times`` repeats the step on that many adjacent rows.  ``strict`` means the
-    step's rows follow the previous step directly ("next"); otherwise the first
-    later row meeting ``where`` is taken ("followed by") - a relaxed step must be
-    the last one and its ``where`` sees only its own row.
+    boolean column.  A ``strict`` step takes the row right after the one before
+    it ("next"), and its ``where`` may also take the struct of that row (None
+    where there is none).  Otherwise the step takes the first later row that
+    fits ("followed by").  ``times`` repeats the step, each time in the same way.
     """
     name: str
-    where: object
+    where: Callable[..., Column]
     times: int = 1
     strict: bool = True
 
@@ -195,84 +196,86 @@ class Pattern:
     fields: list[str] = field(default_factory=list)
 
 
+def _stretches(pattern: Pattern) -> list[list[Step]]:
+    """The steps of a match row by row, cut before every row that need not follow at once."""
+    stretches: list[list[Step]] = [[]]
+    for step in pattern.steps:
+        if step.times < 1:
+            raise ValueError(f"step {step.name} must match at least one row")
+        for _ in range(step.times):
+            if not step.strict:
+                stretches.append([])
+            stretches[-1].append(step)
+    if not stretches[0]:
+        raise ValueError("the first step must be strict")
+    return stretches
+
+
+def _fits(step: Step, row: Column, before: Column | None) -> Column:
+    takes_both = len(signature(step.where).parameters) > 1
+    return F.coalesce(step.where(row, before) if takes_both else step.where(row), F.lit(False))
+
+
 def match_sequence(events: DataFrame, key: str, order: list[str], pattern: Pattern,
                    emit_timeouts: bool = False, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Match ``pattern`` starting at every row of every key.
 
     Output: key, status ('match' or 'timeout'), first and last order values and
     event times of the match (a timeout reports its deadline as last time), and
-    ``steps``, a map from step name to the list of its rows' structs.  Strict
-    steps read the next rows of the key; a final relaxed step takes the first
-    row after the strict rows meeting its condition.  A start whose strict steps
-    hold but that has no complete match inside ``within_ms`` is a timeout when
-    ``emit_timeouts`` is set.
+    ``steps``, a map from step name to the list of its rows' structs.  With
+    ``emit_timeouts``, a start whose steps up to the first relaxed one hold, but
+    that has no complete match inside ``within_ms``, is a timeout; its map holds
+    the rows matched up to there.
+
+    Stretches of adjacent rows are matched from the last to the first.  Each row
+    learns which rows complete the pattern from there on, so a relaxed step only
+    looks up what the first fitting row has found.
     """
     ts, tie = order[0], order[1]
     cols = list(dict.fromkeys([ts, tie] + pattern.fields))
-    strict = [s for s in pattern.steps if s.strict]
-    relaxed = [s for s in pattern.steps if not s.strict]
-    if relaxed and (len(relaxed) > 1 or pattern.steps[-1].strict):
-        raise ValueError("only the last step may be relaxed")
-    if not strict:
-        raise ValueError("the first step must be strict")
-    if relaxed and relaxed[0].times != 1:
-        raise ValueError("a relaxed step matches one row; times must be 1")
-    width = sum(s.times for s in strict)
-    rec = F.struct(*[F.col(c) for c in cols])
-    rows = events.select(key, *cols).withColumn("_self", rec)
-    fields = list(cols)
-    if relaxed:
-        hit = F.when(F.coalesce(_apply(relaxed[0].where, F.col("_self"), None), F.lit(False)),
-                     F.col("_self"))
-        rows = with_following(rows, key, order, {"_after": ("min", hit)}, slice_ms)
-        fields.append("_after")
-    reach = width if relaxed else width - 1
-    if reach:
-        rows = with_neighbors(rows, key, order, fields, after=reach, slice_ms=slice_ms)
-        nxt = F.col("next_rows")
-    else:
-        nxt = F.array().cast("array<struct<x:int>>")
-    strict_rows = [F.col("_self")] + [F.struct(*[F.get(nxt, i)[c].alias(c) for c in cols])
-                                      for i in range(width - 1)]
-    cond = F.lit(True) if width == 1 else F.size(nxt) >= width - 1
-    pos, prev_row, by_step = 0, None, []
-    for s in strict:
-        step_rows = []
-        for _ in range(s.times):
-            r = strict_rows[pos]
-            cond = cond & F.coalesce(_apply(s.where, r, prev_row), F.lit(False))
-            step_rows.append(r)
-            prev_row = r
-            pos += 1
-        by_step.append((s.name, F.array(*step_rows)))
-    if relaxed:
-        last = F.get(nxt, width - 1)["_after"]
-        by_step.append((relaxed[0].name, F.array(last)))
-    else:
-        last = strict_rows[-1]
-    complete = cond & last.isNotNull()
+    stretches = _stretches(pattern)
+    rows = events.select(key, *cols)
+    for number in reversed(range(len(stretches))):
+        steps, more = stretches[number], number + 1 < len(stretches)
+        reach = len(steps) if more else len(steps) - 1
+        if reach:
+            rows = with_neighbors(rows, key, order, cols + ["_later"] * more, after=reach, slice_ms=slice_ms)
+        ahead = F.col("next_rows")
+        taken = [F.struct(*cols)] + [F.struct(*[F.get(ahead, i)[c].alias(c) for c in cols])
+                                     for i in range(len(steps) - 1)]
+        holds = F.size(ahead) >= len(steps) - 1 if len(steps) > 1 else F.lit(True)
+        for i, step in enumerate(steps):
+            holds = holds & _fits(step, taken[i], taken[i - 1] if i else None)
+        begun = F.when(holds, F.array(*taken))
+        # Null where the rest of the pattern finds no rows.
+        found = F.concat(begun, F.get(ahead, len(steps) - 1)["_later"]["found"]) if more else begun
+        if number:
+            first = F.when(_fits(steps[0], taken[0], None), F.struct(ts, tie, found.alias("found")))
+            rows = rows.select(key, *cols, first.alias("_first"))
+            rows = with_following(rows, key, order, {"_later": ("min", F.col("_first"))}, slice_ms)
+        else:
+            rows = rows.select(key, ts, tie, begun.alias("_begun"), found.alias("_found"))
+
+    last = F.element_at("_found", -1)
+    complete = F.col("_found").isNotNull()
     if pattern.within_ms is not None:
         complete = complete & (last[ts] - F.col(ts) < pattern.within_ms)
-    steps_map = F.map_from_arrays(F.array(*[F.lit(n) for n, _ in by_step]),
-                                  F.array(*[a for _, a in by_step]))
-    out = rows.withColumn("_complete", F.coalesce(complete, F.lit(False))) \
-        .withColumn("_started", F.coalesce(cond, F.lit(False)))
-    matches = out.where("_complete").select(
-        key, F.lit("match").alias("status"), F.col(tie).alias("first_id"),
-        last[tie].alias("last_id"), F.col(ts).alias("first_ts_ms"), last[ts].alias("last_ts_ms"),
-        steps_map.alias("steps"))
+
+    def by_step(matched: str) -> Column:
+        names, lists, start = [], [], 1
+        for step in pattern.steps:
+            names.append(F.lit(step.name))
+            lists.append(F.slice(matched, start, step.times))
+            start += step.times
+        return F.map_from_arrays(F.array(*names), F.array(*lists)).alias("steps")
+
+    matches = rows.where(complete).select(
+        key, F.lit("match").alias("status"), F.col(tie).alias("first_id"), last[tie].alias("last_id"),
+        F.col(ts).alias("first_ts_ms"), last[ts].alias("last_ts_ms"), by_step("_found"))
     if not emit_timeouts:
         return matches
-    timeouts = out.where(F.col("_started") & ~F.col("_complete")).select(
+    timeouts = rows.where(F.col("_begun").isNotNull() & ~complete).select(
         key, F.lit("timeout").alias("status"), F.col(tie).alias("first_id"),
-        F.lit(None).cast(events.schema[tie].dataType).alias("last_id"),
-        F.col(ts).alias("first_ts_ms"),
-        (F.col(ts) + F.lit(pattern.within_ms or 0)).alias("last_ts_ms"), steps_map.alias("steps"))
+        F.lit(None).cast(events.schema[tie].dataType).alias("last_id"), F.col(ts).alias("first_ts_ms"),
+        (F.col(ts) + F.lit(pattern.within_ms or 0)).alias("last_ts_ms"), by_step("_begun"))
     return matches.unionByName(timeouts)
-
-
-def _apply(where, row: Column, prev: Column | None) -> Column:
-    try:
-        return where(row, prev)
-    except TypeError:
-        return where(row)

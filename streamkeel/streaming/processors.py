@@ -129,7 +129,7 @@ class OrderedProcessor(StatefulProcessor):
         while due is not None and due <= wm:
             out.extend(self.on_timer(key, st, due))
             due = self.timer(st)
-        if all(v is None for v in st.values()):
+        if all(v is None or v == [] for v in st.values()):
             self.state.clear()
         else:
             self.state.update(tuple(st[n] for n in self.state_schema.names))
@@ -237,11 +237,13 @@ class OrderTimeoutProcessor(OrderedProcessor):
 
     Copies of an event (same event id) count once.  Output rows carry a status,
     'paid' or 'timeout', so paid matches and timeouts go to separate outputs.
+    An order's state goes once nothing is open and its latest event is as old as the limit.
     """
     row_schema = _fields(("ts_ms", L), ("event_id", L), ("event_type", S), ("user_id", L),
                          ("amount", D))
     state_schema = T.StructType([T.StructField("seen", T.ArrayType(L)),
-                                 T.StructField("open", T.ArrayType(_CREATE))])
+                                 T.StructField("open", T.ArrayType(_CREATE)),
+                                 T.StructField("latest", L)])
     output_schema = _fields(("order_id", S), ("create_event_id", L), ("user_id", L), ("amount", D),
                             ("create_ts_ms", L), ("deadline_ms", L), ("status", S),
                             ("pay_event_id", L), ("pay_ts_ms", L))
@@ -250,7 +252,7 @@ class OrderTimeoutProcessor(OrderedProcessor):
         self.within = pay_within_ms
 
     def initial_state(self):
-        return {"seen": [], "open": []}
+        return {"seen": [], "open": [], "latest": None}
 
     def keep(self, key, pdf):
         if key[0] is None:
@@ -263,6 +265,7 @@ class OrderTimeoutProcessor(OrderedProcessor):
         if row["event_id"] in seen:
             return []
         st["seen"] = seen + [row["event_id"]]
+        st["latest"] = row["ts_ms"]
         opened = [tuple(c) for c in (st["open"] or [])]
         out = []
         if row["event_type"] == "create":
@@ -277,7 +280,8 @@ class OrderTimeoutProcessor(OrderedProcessor):
 
     def timer(self, st):
         opened = st["open"] or []
-        return min(c[3] for c in opened) + self.within if opened else None
+        since = min(c[3] for c in opened) if opened else st["latest"]
+        return None if since is None else since + self.within
 
     def on_timer(self, key, st, at):
         out, keep = [], []
@@ -287,14 +291,16 @@ class OrderTimeoutProcessor(OrderedProcessor):
             else:
                 keep.append((eid, uid, amt, ts))
         st["open"] = keep
+        if not keep and st["latest"] + self.within <= at:
+            st["seen"], st["latest"] = [], None
         return out
 
 
 class LoginFailureProcessor(OrderedProcessor):
     """Three adjacent failed attempts of a user within ``within_ms``; overlapping matches count.
 
-    State is the last two attempts only (flag, id, time as parallel arrays), so a
-    partial match never outlives the next two attempts.
+    State is the last two attempts only (flag, id, time as parallel arrays).  It goes
+    ``within_ms`` after the latest of them, as no later attempt can match with them.
     """
     row_schema = _fields(("ts_ms", L), ("attempt_id", L), ("status", S))
     state_schema = T.StructType([T.StructField("fails", T.ArrayType(L)),
@@ -323,6 +329,13 @@ class LoginFailureProcessor(OrderedProcessor):
         st["times"] = (times + [row["ts_ms"]])[-2:]
         return out
 
+    def timer(self, st):
+        return st["times"][-1] + self.within if st["times"] else None
+
+    def on_timer(self, key, st, at):
+        st.update(self.initial_state())
+        return []
+
 
 class RunningStatsProcessor(OrderedProcessor):
     """Per key running count and true maximum, one output row per reading, in arrival order."""

@@ -90,3 +90,14 @@ def test_late_order_events_count(spark, tmp_path):
     sinks.to_files(ops.order_outcomes(replay_stream(spark, path, schema)), f"{tmp_path}/out", f"{tmp_path}/state")
     got = {r["order_id"]: r["status"] for r in spark.read.parquet(f"{tmp_path}/out").collect()}
     assert got == {"a": "paid", "b": "timeout"}
+
+
+def test_finished_orders_and_old_logins_leave_no_state(spark, tmp_path):
+    for table, operator in (("order_events", ops.order_outcomes), ("logins", ops.login_failures)):
+        order = stream_jobs.ARRIVAL[table][0]
+        path = stage_replay(read_table(spark, folder(SMALL), table), order, f"{tmp_path}/{table}", batches=2)
+        state = f"{tmp_path}/{table}-state"
+        sinks.to_files(operator(replay_stream(spark, path, SCHEMAS[table])), f"{tmp_path}/{table}-out", state)
+        for name in ("machine", "buffer"):
+            left = spark.read.format("statestore").option("stateVarName", name).load(state)
+            assert left.where("key is not null").count() == 0
