@@ -88,31 +88,26 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
     A strict rise with no pending timer sets one at ``ts_ms + interval_ms``; an
     equal or lower value clears it; firing reports the last value.  Every
     non-rise row clears all state except the previous value, so a key's rows
-    split into runs: one non-rise row followed by rises.  A run whose rises span
-    less than ``interval_ms`` holds one timer, settled by the time of the row
-    after the run; longer runs chain timers and are scanned in Python.
+    split into runs: one non-rise row followed by rises.  The row after the
+    non-rise row sets a run's first timer, which column expressions settle.  Only
+    rises after that timer chain further ones and are scanned in Python.
     """
     rows = _adjacent(readings, slice_ms, prepared)
     prev_t = F.col("prev_temp")
     rows = rows.select("seq", "sensor_id", "ts_ms", "temperature",
                        (prev_t.isNotNull() & (F.col("temperature") > prev_t)).alias("_rise"),
                        F.col("next_ts").alias("_next_ts"), *partition_columns(rows))
-    rows = with_running(rows, "sensor_id", ORDER,
-                        {"_run": ("sum", F.when(F.col("_rise"), 0).otherwise(1))}, slice_ms)
+    head = F.when(~F.col("_rise"), F.struct("ts_ms", "seq", "_next_ts"))
+    rows = with_running(rows, "sensor_id", ORDER, {"_head": ("max", head)}, slice_ms)
+    due = F.col("_head._next_ts") + interval_ms
     rises = rows.where(F.col("_rise"))
-    last = F.struct("ts_ms", "seq", "temperature", "_next_ts")
-    runs = rises.groupBy("sensor_id", "_run").agg(
-        F.min("ts_ms").alias("_first_ts"), F.max_by(last, F.struct("ts_ms", "seq")).alias("_last"))
-    due = F.col("_first_ts") + interval_ms
-    short = runs.where(F.col("_last.ts_ms") < due) \
-        .where(F.col("_last._next_ts").isNull() | (F.col("_last._next_ts") >= due)) \
-        .select("sensor_id", due.alias("alert_ts_ms"), F.col("_last.temperature").alias("value"))
-    long_runs = runs.where(F.col("_last.ts_ms") >= due).select("sensor_id", "_run")
+    first = rises.where((F.col("ts_ms") < due) & (F.col("_next_ts").isNull() | (F.col("_next_ts") >= due))) \
+        .select("sensor_id", due.alias("alert_ts_ms"), F.col("temperature").alias("value"))
     chained = _sorted_scan(
-        rises.join(long_runs, ["sensor_id", "_run"], "left_semi")
-        .select("sensor_id", "_run", "ts_ms", "seq", "temperature", "_next_ts"),
+        rises.where(F.col("ts_ms") >= due)
+        .select("sensor_id", F.col("_head.seq").alias("_run"), "ts_ms", "seq", "temperature", "_next_ts"),
         ["sensor_id", "_run"], _rise_chain(interval_ms), SUSTAINED_RISE_SCHEMA)
-    return short.unionByName(chained)
+    return first.unionByName(chained)
 
 
 def _rise_chain(interval_ms: int):
@@ -164,10 +159,10 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     episode; the timer firing emits 'persistent' with the spike value.
 
     Only rows that rise by more than ``threshold`` (candidates) can start an
-    episode, and an episode lasts at most ``persist_ms``.  So a row with no
-    candidate in the preceding ``persist_ms`` always starts idle: such rows cut
-    each key into independent segments.  Segments without a candidate emit
-    nothing; the rest are scanned from their first candidate on.
+    episode, and an episode lasts at most ``persist_ms``.  So a candidate with no
+    other in the preceding ``persist_ms`` always starts idle: such leaders cut
+    each key into independent segments.  Rows that are no candidate and have none
+    in the preceding ``persist_ms`` emit nothing and are left out of the scan.
     """
     rows = _adjacent(readings, slice_ms, prepared)
     prev_t = F.col("prev_temp")
@@ -178,17 +173,11 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     rows = with_running(rows, "sensor_id", ORDER,
                         {"_before": ("max", F.when(F.col("_cand"), F.col("ts_ms")))}, slice_ms,
                         exclusive=True, keep=True)
-    before_ts = F.col("_before")
-    idle = before_ts.isNull() | (F.col("ts_ms") >= before_ts + persist_ms)
-    rows = rows.withColumn("_cut", F.when(idle, 1).otherwise(0))
-    seg = with_running(rows, "sensor_id", ORDER, {"_segment": ("sum", F.col("_cut"))}, slice_ms)
-    firsts = seg.where(F.col("_cand")).groupBy("sensor_id", "_segment") \
-        .agg(F.min(F.struct("ts_ms", "seq")).alias("_first"))
-    active = seg.join(firsts, ["sensor_id", "_segment"], "inner") \
-        .where(F.struct("ts_ms", "seq") >= F.col("_first")) \
-        .select("sensor_id", "_segment", "ts_ms", "seq", "temperature", "_prev_t")
-    return _sorted_scan(active, ["sensor_id", "_segment"], _spike_scan(threshold, persist_ms),
-                        SPIKE_SCHEMA)
+    near = F.coalesce(F.col("ts_ms") < F.col("_before") + persist_ms, F.lit(False))
+    active = rows.where(F.col("_cand") | near).withColumn("_leader", F.when(~near, F.col("ts_ms")))
+    active = with_running(active, "sensor_id", ORDER, {"_segment": ("max", F.col("_leader"))}, slice_ms)
+    return _sorted_scan(active.select("sensor_id", "_segment", "ts_ms", "seq", "temperature", "_prev_t"),
+                        ["sensor_id", "_segment"], _spike_scan(threshold, persist_ms), SPIKE_SCHEMA)
 
 
 def _spike_scan(threshold: float, persist_ms: int):
@@ -197,28 +186,27 @@ def _spike_scan(threshold: float, persist_ms: int):
     cols = ["sensor_id", "event", "event_ts_ms", "value"]
 
     def scan(batches):
-        seg, prev, spike_v, timer = None, None, None, None
+        seg, spike_v, timer = None, None, None
         for pdf in batches:
             out = []
-            for k, sg, t, v, p0 in zip(pdf["sensor_id"].tolist(), pdf["_segment"].tolist(),
-                                        pdf["ts_ms"].tolist(), pdf["temperature"].tolist(),
-                                        pdf["_prev_t"].tolist()):
+            for k, sg, t, v, prev in zip(pdf["sensor_id"].tolist(), pdf["_segment"].tolist(),
+                                          pdf["ts_ms"].tolist(), pdf["temperature"].tolist(),
+                                          pdf["_prev_t"].tolist()):
                 if (k, sg) != seg:
                     if timer is not None:
                         out.append((seg[0], "persistent", timer, spike_v))
                     seg, spike_v, timer = (k, sg), None, None
-                    prev = None if p0 is None or p0 != p0 else p0
                 if timer is not None and t >= timer:
                     out.append((k, "persistent", timer, spike_v))
                     spike_v, timer = None, None
                 if timer is None:
-                    if prev is not None and v - prev > threshold:
+                    # False too where there is no previous value (NaN).
+                    if v - prev > threshold:
                         out.append((k, "spike", int(t), v))
                         spike_v, timer = v, int(t) + persist_ms
                 elif abs(v - spike_v) < near:
                     out.append((k, "recovered", int(t), v))
                     spike_v, timer = None, None
-                prev = v
             if out:
                 yield pd.DataFrame(out, columns=cols)
         if timer is not None:
