@@ -35,9 +35,14 @@ SLOT_BLOCK = 1 << 14
 #: Prefix shingles that two documents must share: choices from which each document takes one.
 SHARES = (3, 6, 10)
 CROWDED = 32
-#: Prefix entries in one bucket, and shingles in one block of a family.
+#: Prefix entries in one bucket.
 BUCKET_ENTRIES = 2_000_000
+#: Shingles and sets in one block of a family.  A task holds two blocks, and a square table over their sets.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_SETS = 2000
+#: Rows of a square table that are worked on at a time, and bytes of sets sent at a time.
+TABLE_ROWS = 256
+SENT_BYTES = 16 << 20
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -219,8 +224,12 @@ def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
         member = np.zeros((len(sets), width), np.float32)
         member[owner[low:high], column[low:high] - first] = 1
         shared += member @ member.T
-    shared = shared.astype(np.int64)
-    return 100 * shared >= SIMILAR * (sizes[:, None] + sizes[None, :] - shared)
+    links = np.empty(shared.shape, bool)
+    for first in range(0, len(sets), TABLE_ROWS):
+        part = slice(first, first + TABLE_ROWS)
+        own = shared[part].astype(np.int64)
+        links[part] = 100 * own >= SIMILAR * (sizes[part, None] + sizes[None, :] - own)
+    return links
 
 
 def compare_blocks(nodes: np.ndarray, copies: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -239,7 +248,14 @@ def compare_blocks(nodes: np.ndarray, copies: np.ndarray, blocks: np.ndarray, se
             while len(edge):
                 top[edge] = start
                 edge = np.flatnonzero(links[edge].any(axis=0) & (top < 0))
-    return [nodes, nodes[top], links @ copies]
+    return [nodes, nodes[top], np.array([copies[own].sum() for own in links])]
+
+
+def with_blocks(members: DataFrame) -> DataFrame:
+    """Add the number of blocks that each set's family is cut into."""
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    return members.drop("n_shingles").join(blocks, "family")
 
 
 def link_families(members: DataFrame) -> DataFrame:
@@ -248,10 +264,16 @@ def link_families(members: DataFrame) -> DataFrame:
     ``members`` has text, node, copies, family and blocks.
     """
 
+    def table(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*out), (
+                pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+            ["family", "i", "j", "block", "node", "copies", "shingles"])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in passes(batch, "text"):
-                out = []
+                out, held = [], 0
                 columns = [part.column(c).to_pylist() for c in ("node", "copies", "family", "blocks")]
                 for own, node, copies, family, blocks in zip(shingle_sets(part.column("text")), *columns, strict=True):
                     if not len(own) or set_key(own) != node:
@@ -259,10 +281,12 @@ def link_families(members: DataFrame) -> DataFrame:
                     block = int(mix(np.array([node]))[0] % np.uint64(blocks))
                     for other in range(blocks):
                         out.append((family, min(block, other), max(block, other), block, node, copies, own.tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 7, (
-                        pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    ["family", "i", "j", "block", "node", "copies", "shingles"])
+                        held += own.nbytes
+                        if held > SENT_BYTES:
+                            yield table(out)
+                            out, held = [], 0
+                if out:
+                    yield table(out)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, rows = None, {}
@@ -303,10 +327,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")), "sets")
     families = connected_components(candidate_edges(docs.filter("doc_id IS NOT NULL"), counts)).withColumnRenamed(
         "component", "family")
-    members = saved(nodes.join(families, "node"), "families")
-    blocks = members.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.drop("n_shingles").join(blocks, "family")
+    members = with_blocks(saved(nodes.join(families, "node"), "families"))
     linked = saved(link_families(join_small(docs.select("doc_id", "text"), members, "doc_id", "inner")), "links")
     tops = connected_components(linked.selectExpr("node AS a", "top AS b"))
     links = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -70,6 +70,16 @@ def test_crowded_shingles_and_cut_families_lose_no_link(docs, texts, monkeypatch
     assert by_id(find_near_duplicates(docs), "n_shingles", "component_id", "n_links") == plain.groups(texts)
 
 
+def test_families_of_many_short_texts_are_cut(spark, docs, texts, monkeypatch):
+    members = spark.range(20_000).selectExpr("id AS node", "7L AS family", "26L AS n_shingles")
+    sizes = near_duplicates.with_blocks(members).groupBy("blocks").count().collect()
+    assert [tuple(r) for r in sizes] == [(10, 20_000)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
+    monkeypatch.setattr(near_duplicates, "TABLE_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "SENT_BYTES", 1000)
+    assert by_id(find_near_duplicates(docs), "n_shingles", "component_id", "n_links") == plain.groups(texts)
+
+
 def test_repeated_passages_equal_plain_count(docs, texts):
     got = remove_repeated_passages(docs).selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) digest")
     assert by_id(got, "n_words", "n_removed", "digest") == plain.without_passages(texts)
