@@ -4,7 +4,7 @@ Every element of a page gets a density: its characters, less those of links, per
 whose children have the largest sum of densities is the core of the article.  On the way from it to
 the page's body, the highest element that is still as dense as the body as a whole is taken, so that
 headings and short paragraphs beside the core stay in.  Elements that are marked as something other
-than article text are left out beforehand.
+than article text are left out beforehand, unless the article itself lies in them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +22,10 @@ from streamkeel.llm.words import passes
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no article text.
 OTHER_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form head header iframe math menu nav noembed noframes "
-    "noscript object script select style svg template textarea title video".split())
+    "audio button canvas datalist head iframe math noembed noframes noscript object script select style svg "
+    "template textarea title video".split())
+#: Elements that hold other parts of a page, but can also be wrapped around all of it.
+OTHER_PARTS = frozenset("aside dialog footer form header menu nav".split())
 #: Words in an element's class, id or role that mark it as something else.
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
@@ -50,15 +53,20 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.lasts = ["html"], [0], [0]
         self.chars, self.links, self.inline = [0], [0], [0]
-        self.stack = [(0, "html")]
+        #: Each marked element is a part of its own within another; part 0 is the page.
+        self.outer = [0]
+        self.stack = [(0, "html", 0)]
         self.skipped, self.linked = 0, 0
-        self.texts: list[tuple[int, str | None]] = []
+        #: Element, text or None for the end of a block, part, and whether it belongs to a link.
+        self.texts: list[tuple[int, str | None, int, bool]] = []
+        #: Elements made for the article, with the part they lie in.
+        self.frames: list[tuple[int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and any(t == tag for _, t in self.stack):
+        if tag in ("html", "body") and any(t == tag for _, t, _ in self.stack):
             return
         if tag not in INLINE:
-            self.texts.append((self.stack[-1][0], None))
+            self.texts.append((self.stack[-1][0], None, 0, False))
             ends, limits = CLOSES.get(tag, ({"p"}, PARAGRAPH_LIMITS))
             for depth in range(len(self.stack) - 1, 0, -1):
                 if self.stack[depth][1] in ends:
@@ -80,21 +88,29 @@ class PageTree(HTMLParser):
             for values in (self.chars, self.links, self.inline):
                 values.append(0)
             self.lasts.append(node)
-        self.stack.append((node, tag))
+        part = self.stack[-1][2]
         self.linked += tag == "a"
-        if self.skipped or (tag not in FRAME and (tag in OTHER_TAGS or any(
-                name in ("class", "id", "role") and value and not OTHER_WORDS.isdisjoint(WORDS.findall(value.lower()))
-                for name, value in attrs))):
+        if self.skipped or tag in OTHER_TAGS:
             self.skipped += 1
+        else:
+            marked = any(
+                name in ("class", "id", "role") and value and not OTHER_WORDS.isdisjoint(WORDS.findall(value.lower()))
+                for name, value in attrs)
+            if tag not in FRAME and (marked or tag in OTHER_PARTS):
+                self.outer.append(part)
+                part = len(self.outer) - 1
+            elif tag == "main" or (tag == "article" and not marked):
+                self.frames.append((node, part))
+        self.stack.append((node, tag, part))
 
     def end(self, depth: int) -> None:
         """End the element at ``depth`` of the stack and all within it."""
         last = len(self.tags) - 1
         while len(self.stack) > depth:
-            node, tag = self.stack.pop()
+            node, tag, _ = self.stack.pop()
             if tag not in INLINE:
                 self.lasts[node] = last
-                self.texts.append((node, None))
+                self.texts.append((node, None, 0, False))
             self.linked -= tag == "a"
             self.skipped = max(0, self.skipped - 1)
 
@@ -109,17 +125,53 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.skipped:
             return
-        node = self.stack[-1][0]
-        self.texts.append((node, data))
-        size = len(data) - data.count(" ")
-        self.chars[node] += size
-        if self.linked:
-            self.links[node] += size
+        node, _, part = self.stack[-1]
+        self.texts.append((node, data, part, self.linked > 0))
+
+    def article_parts(self) -> set[int]:
+        """The part that holds the article, and those around it.
+
+        The article is looked for in the largest article element, of those in the main element if
+        there are any, then in the main element, then in the whole page.  It lies in a marked part if
+        that has more than half of the text outside links; parts marked within it don't count for it.
+        """
+        own = [(node, part, len(text) - text.count(" ")) for node, text, part, linked in self.texts if text and not linked]
+
+        sizes = [0] * len(self.tags)
+        for node, _, n in own:
+            sizes[node] += n
+        before = [0, *accumulate(sizes)]
+
+        def size(frame: tuple[int, int]) -> int:
+            return before[self.lasts[frame[0]] + 1] - before[frame[0]]
+
+        mains = [f for f in self.frames if self.tags[f[0]] == "main"]
+        articles = [f for f in self.frames if self.tags[f[0]] == "article"]
+        within = [f for f in articles if any(m[0] < f[0] <= self.lasts[m[0]] for m in mains)]
+        top, part = max(within or mains or articles or [(0, 0)], key=size)
+        held: dict[int, int] = {}
+        for node, other, n in own:
+            if top <= node <= self.lasts[top]:
+                held[other] = held.get(other, 0) + n
+        most = max(held, key=held.__getitem__, default=part)
+        if 2 * held.get(most, 0) > sum(held.values()):
+            part = most
+        parts = {0}
+        while part:
+            parts.add(part)
+            part = self.outer[part]
+        return parts
 
     def main_text(self) -> str:
         self.end(1)
         self.lasts[0] = len(self.tags) - 1
         count = len(self.tags)
+        parts = self.article_parts() if len(self.outer) > 1 else {0}
+        self.texts = [t for t in self.texts if t[2] in parts]
+        for node, text, _, linked in self.texts:
+            size = len(text) - text.count(" ") if text else 0
+            self.chars[node] += size
+            self.links[node] += size * linked
         chars, links, tags = self.chars[:], self.links[:], [n + 1 for n in self.inline]
         density, sums = [0.0] * count, [0.0] * count
         for node in range(count - 1, -1, -1):
@@ -142,7 +194,7 @@ class PageTree(HTMLParser):
             if node != body and (density[node] >= density[body] or self.tags[node] in FRAME):
                 top = node
         blocks, now = [], []
-        for node, text in self.texts:
+        for node, text, _, _ in self.texts:
             if top <= node <= self.lasts[top]:
                 if text is None:
                     blocks.append("".join(now))

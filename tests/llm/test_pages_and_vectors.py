@@ -24,6 +24,17 @@ def test_article_text(body, text):
     assert main_text(FRAME.format(body)) == text
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='layout has-sidebar'><main>", "</main></div>"),
+    ("<form id='page'><div>", "</div></form>"), ("<div class='share-page'><form><article>", "</article></form></div>"),
+    ("<article><div class='post no-comments'>", "</div></article>"),
+])
+def test_marked_wrappers_keep_the_article(before, after):
+    article = "<h1>Head</h1><p>" + "Some longer words here. " * 9 + "</p>"
+    marked = "<div class='ad'>Buy this.</div><aside><p>Read that as well.</p></aside>"
+    assert main_text(FRAME.format(before + article + marked + after)) == "Head" + " Some longer words here." * 9
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "just words"), (4, "u", "<p>" * 3000 + "deep")],
                                   "page_id long, url string, html string")
