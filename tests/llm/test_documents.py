@@ -112,6 +112,18 @@ def test_cuts_have_the_smallest_largest_sum():
         assert max(sum(sizes[a:b]) for a, b in zip([0, *ends], ends, strict=False)) == best(sizes, shards)
 
 
+def test_a_large_group_leaves_no_shard_empty():
+    def sums(sizes, shards):
+        ends = smallest_capacity_cuts(sizes, shards)
+        assert len(ends) == shards
+        return [sum(sizes[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+
+    own = sums([1] * 220 + [330] + [1] * 450, 8)
+    assert max(own) == 330 and sorted(own)[-2] <= 110 and min(own) >= 90
+    assert min(sums([0, 500, 0] + [1] * 300 + [400, 0, 0], 8)) == 50
+    assert sorted(sums([1] * 9, 8)) == [1] * 7 + [2]
+
+
 def test_shards_keep_equal_texts_together(docs, texts):
     rows = shard_documents(docs, 3).collect()
     assert sorted(r["doc_id"] for r in rows) == [i for i, _ in texts]
