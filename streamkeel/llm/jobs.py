@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkeel.llm.archives import read_archives, write_archives
 from streamkeel.llm.extract import extract_pages
 from streamkeel.llm.near_duplicates import find_near_duplicates
 from streamkeel.llm.packing import pack_documents
@@ -21,6 +22,7 @@ from streamkeel.llm.shards import shard_documents
 from streamkeel.llm.token_counts import count_tokens
 from streamkeel.llm.url_rules import judge_urls
 from streamkeel.llm.vectors import nearest_vectors
+from streamkeel.session import fresh_folder
 
 SHARDS = 8
 TOKEN_LIMIT = 1024
@@ -98,3 +100,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     dealt = shard_documents(table(spark, folder, "documents"), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, and what their records say when they are read back."""
+    archives = fresh_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

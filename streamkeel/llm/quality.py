@@ -53,7 +53,7 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
     breaks = data == 10
     firsts = np.union1d(np.flatnonzero(breaks) + 1, offsets[:-1])
     firsts = firsts[firsts < len(data)]
-    lasts = np.append(firsts[1:], len(data))
+    lasts = np.append(firsts, len(data))[1:]
     lasts = np.where(breaks[lasts - 1], lasts - 1, lasts)
     filled = np.concatenate(([0], np.cumsum((data != 32) & ((data < 9) | (data > 13)))))
     full = filled[lasts] > filled[firsts]
