@@ -49,6 +49,14 @@ def test_quality_measures(docs, texts):
     assert got == {i: plain.quality(t) for i, t in texts}
 
 
+def test_texts_without_words_are_measured_alone(spark):
+    """Texts are measured in groups of about a megabyte, so a long one leaves the next to a group of their own."""
+    for texts in ([None], ["", None], [" \n"], ["\n"], ["word " * 300_000, None, ""]):
+        docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+        got = by_id(judge_documents(docs.coalesce(1)), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+        assert got == {i: plain.quality(t) for i, t in enumerate(texts)}
+
+
 def test_a_failing_host_takes_its_good_documents_along(spark):
     good = " ".join(f"word{i}" for i in range(40))
     rows = [(i, good if i % 50 == 0 else "short", "bad.example") for i in range(200)]
