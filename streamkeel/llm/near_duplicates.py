@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from streamkeel.llm.components import connected_components
 from streamkeel.llm.exchange import by_bucket, packed_rows, whole_buckets
@@ -75,10 +76,12 @@ def least_overlap(n: int) -> int:
 
 def summarise(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """For each row doc_id, n_shingles and node (the key of its set), and the counts of all slots."""
+    named = docs.schema["doc_id"].dataType == StringType()
+    id_type, id_name = (pa.string(), "string") if named else (pa.int64(), "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.uint32)
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+        schema = pa.schema([("doc_id", id_type), ("n_shingles", pa.int64()), ("node", pa.int64()),
                             ("bucket", pa.int32()), ("counts", pa.binary())])
         for batch in batches:
             for part in passes(batch, "text"):
@@ -86,13 +89,13 @@ def summarise(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 np.add.at(counts, slots_of(np.concatenate(sets)), 1)
                 none = pa.nulls(len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column("doc_id").cast(id_type), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                      none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
         blocks = np.split(counts, SLOTS // SLOT_BLOCK)
         none = pa.nulls(len(blocks), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])],
+            [none.cast(id_type), none, none, pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])],
             schema=schema)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,7 @@ def summarise(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             ["bucket", "counts"])
 
     rows = saved(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, bucket int, counts binary"), "shingle-counts")
+        run, f"doc_id {id_name}, n_shingles long, node long, bucket int, counts binary"), "shingle-counts")
     counted = rows.filter("bucket IS NOT NULL").select("bucket", "counts").repartition("bucket")
     # A table of fixed size, however many documents there are.
     blocks = {r["bucket"]: r["counts"] for r in counted.mapInArrow(total, "bucket int, counts binary").collect()}
@@ -316,7 +319,7 @@ def link_families(members: DataFrame) -> DataFrame:
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least 0.75.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns for every row doc_id,
+    ``docs`` has ``doc_id`` (a number or text) and ``text``; other columns are ignored.  Returns for every row doc_id,
     n_shingles, component_id (the smallest doc_id that links lead to, its own included) and n_links
     (documents linked to it directly).  Texts that are null or have no words have no shingles and no
     links.  Rows without an id are returned with a null component and link nothing.  Repeated rows
