@@ -66,13 +66,14 @@ def cleanse_readings(readings: DataFrame) -> DataFrame:
 
 
 def threshold_levels(readings: DataFrame, high: float = 30.0, low: float = 18.0,
-                     critical_high: float = 35.0, critical_low: float = 15.0) -> DataFrame:
-    """Readings above ``high`` or below ``low`` with a graded level (unsorted)."""
+                     critical_high: float = 35.0, critical_low: float = 15.0,
+                     also: tuple[str, ...] = ()) -> DataFrame:
+    """Readings above ``high`` or below ``low`` with a graded level (unsorted), and the columns ``also``."""
     t = F.col("temperature")
     level = (F.when(t > critical_high, "critical_high").when(t < critical_low, "critical_low")
              .when(t > high, "warn_high").otherwise("warn_low"))
     return readings.where((t > high) | (t < low)) \
-        .select("seq", "sensor_id", "temperature", level.alias("level"))
+        .select("seq", "sensor_id", "temperature", level.alias("level"), *also)
 
 
 def threshold_alerts(readings: DataFrame, **levels) -> DataFrame:

@@ -22,6 +22,8 @@ from streamkeel.sources import topics
 from streamkeel.sources.tables import SCHEMAS, read_stream, read_table, table_path
 from streamkeel.streaming import operators as ops
 from streamkeel.streaming import sinks
+from streamkeel.streaming.handlers import FirstArrivals, SensorAlerts, SensorState, Sessions
+from streamkeel.streaming.incremental import handle_in_order
 from streamkeel.streaming.replay import END_OF_INPUT_MS, replay_stream, stage_replay
 
 # Arrival order and event-time column of each replayable table.
@@ -31,8 +33,6 @@ ARRIVAL = {
     "logins": ("attempt_id", "ts_ms"),
     "user_behavior": ("ts_ms", "ts_ms"),
 }
-# Files that one micro-batch reads, at most.
-FILES_PER_BATCH = 1000
 # Width in arrival numbers of the slices in which a sensor's readings are scanned.
 ARRIVALS_PER_SLICE = 1_000_000
 
@@ -46,9 +46,9 @@ def replayed(spark: SparkSession, folder: str, table: str, batches: int = 4) ->
 
 
 def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The table's files as a stream, oldest first."""
+    """The table's files as a stream: all that are there in one batch, as they need not follow arrival order."""
     # The file source takes a table that is one file only through a pattern, hence the braces.
-    return read_stream(spark, table_path(folder, f"{{{table}}}"), table, FILES_PER_BATCH)
+    return read_stream(spark, table_path(folder, f"{{{table}}}"), table)
 
 
 def _run_to_files(spark: SparkSession, stream: DataFrame, purpose: str, mode: str = "append",
@@ -163,20 +163,40 @@ def streaming_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _run_to_files(spark, ops.window_stats(replayed(spark, folder, "readings")), "window-stats")
 
 
-def streaming_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_to_files(spark, ops.first_arrivals(replayed(spark, folder, "readings")), "dedup")
+def _in_order(spark: SparkSession, folder: str, handler, progress: str | None) -> DataFrame:
+    return handle_in_order(arriving(spark, folder, "readings"), handler, progress or fresh_folder(spark, "readings-in-order"))
 
 
-def streaming_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_to_files(spark, ops.sessions(replayed(spark, folder, "readings")), "sessions")
+def streaming_dedup(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Each sensor's first delivery of every event time."""
+    return _in_order(spark, folder, FirstArrivals(), progress)
 
 
-def streaming_inactivity_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_to_files(spark, ops.inactivity_alerts(replayed(spark, folder, "readings")), "inactivity")
+def streaming_sessions(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Stretches in which a sensor is active."""
+    return _in_order(spark, folder, Sessions(), progress)
 
 
-def streaming_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_to_files(spark, ops.spike_alerts(replayed(spark, folder, "readings")), "spikes")
+def streaming_inactivity_alerts(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Sensors that have sent nothing for 10 seconds."""
+    alerts = _in_order(spark, folder, SensorAlerts("inactivity"), progress)
+    return alerts.select("sensor_id", F.col("alert_ts_ms").alias("timeout_ts_ms"))
+
+
+def streaming_spike_alerts(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Sudden jumps of a sensor, and whether it recovered from them."""
+    alerts = _in_order(spark, folder, SensorAlerts("spike"), progress)
+    return alerts.select("sensor_id", F.col("alert_type").alias("event"), F.col("alert_ts_ms").alias("event_ts_ms"), "value")
+
+
+def streaming_alert_feed(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Every kind of sensor alert in one feed."""
+    return _in_order(spark, folder, SensorAlerts(), progress)
+
+
+def streaming_sensor_state(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Each reading with its sensor's recent values, histogram and expiring statistics."""
+    return _in_order(spark, folder, SensorState(), progress)
 
 
 def time_context_annotation(spark: SparkSession, folder: str) -> DataFrame:
