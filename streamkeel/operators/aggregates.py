@@ -70,3 +70,39 @@ def dashboard_metrics(readings: DataFrame, high_above: float = 30.0, low_below:
         F.avg(t).alias("avg_temp"), F.max(t).alias("max_temp"), F.min(t).alias("min_temp"),
         F.count_if(t > high_above).alias("high_count"), F.count_if(t < low_below).alias("low_count"),
     ).withColumn("high_pct", F.try_divide(100.0 * F.col("high_count"), F.col("total")))
+
+
+def item_conversion_funnel(behavior: DataFrame) -> DataFrame:
+    """Per item, its viewers and how many of them put it in the cart or bought it after their first view."""
+    kind = F.lower(F.trim(F.col("behavior")))
+
+    def at(wanted: str):
+        return F.when(kind == wanted, F.col("ts_ms"))
+
+    users = behavior.groupBy("item_id", "user_id").agg(
+        F.min(at("pv")).alias("viewed"), F.max(at("cart")).alias("carted"), F.max(at("buy")).alias("bought"))
+    return users.where("viewed IS NOT NULL").groupBy("item_id").agg(
+        F.count("*").alias("n_viewers"), F.count_if(F.col("carted") >= F.col("viewed")).alias("n_carted"),
+        F.count_if(F.col("bought") >= F.col("viewed")).alias("n_bought")).withColumn(
+            "conversion_pct", 100.0 * F.col("n_bought") / F.col("n_viewers"))
+
+
+def order_refund_audit(order_events: DataFrame, desk_refunds: DataFrame) -> DataFrame:
+    """Orders refunded without a payment or paid twice, with the events that show it."""
+    events = order_events.withColumn("kind", F.lower(F.trim(F.col("event_type")))).where("kind IN ('pay', 'refund')") \
+        .groupBy(F.col("event_id").alias("id")).agg(F.first(F.struct("order_id", "kind", "amount")).alias("event"))
+    desk = desk_refunds.where("order_id IS NOT NULL").groupBy(F.col("refund_id").alias("id")).agg(
+        F.first(F.struct("order_id", F.lit("desk").alias("kind"), "amount")).alias("event"))
+    every = events.unionByName(desk).select("id", "event.*")
+
+    def ids(kind: str, name: str):
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("id")))).alias(name)
+
+    def total(condition, name: str):
+        return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0.0)).alias(name)
+
+    orders = every.groupBy("order_id").agg(
+        ids("pay", "pay_event_ids"), ids("refund", "refund_event_ids"), ids("desk", "desk_refund_ids"),
+        total(F.col("kind") == "pay", "paid_amount"), total(F.col("kind") != "pay", "refunded_amount"))
+    issue = F.when(F.size("pay_event_ids") == 0, "refund_without_pay").when(F.size("pay_event_ids") > 1, "paid_twice")
+    return orders.select("order_id", issue.alias("issue"), *orders.columns[1:]).where("issue IS NOT NULL")

@@ -76,6 +76,16 @@ def late_rows(readings: DataFrame, **kw) -> DataFrame:
     return lateness_status(readings, **kw).where(F.col("status") == "dropped")
 
 
+def late_window_corrections(readings: DataFrame, **kw) -> DataFrame:
+    """Windows whose published maximum is too low, or that were never published, because of dropped rows."""
+    late = F.col("status") == "dropped"
+    return lateness_status(readings, **kw).groupBy("sensor_id", "window_start_ms", "window_end_ms").agg(
+        F.max(F.when(~late, F.col("temperature"))).alias("published_max"), F.max("temperature").alias("corrected_max"),
+        F.count_if(late).alias("n_late")).where("published_max IS NULL OR published_max < corrected_max").select(
+            "sensor_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
+            ms_to_timestamp(F.col("window_end_ms")).alias("window_end"), "published_max", "corrected_max", "n_late")
+
+
 def window_firing_audit(readings: DataFrame, size_ms: int = 10_000, delay_ms: int = 5_000) -> DataFrame:
     """Per key and window: on-time count and the watermark value at which it fired.
 

@@ -195,7 +195,8 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     for name, (kind, _) in aggs.items():
         inner, carry = F.col(f"_sk_i_{name}"), F.col(f"_sk_c_{name}")
         if kind in ("sum", "count"):
-            value = F.when(carry.isNull(), inner).otherwise(inner + carry) if kind == "sum" \
+            # Either part is null where it holds no values, as before the first row of a slice.
+            value = F.coalesce(inner + carry, inner, carry) if kind == "sum" \
                 else inner + F.coalesce(carry, F.lit(0))
         elif kind == "max":
             value = F.greatest(inner, carry)

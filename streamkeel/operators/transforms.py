@@ -107,7 +107,7 @@ def reading_normalize(readings: DataFrame) -> DataFrame:
     """Typed helper columns: sensor number, last key character, whole-second time, formatted value."""
     key = F.col("sensor_id")
     suffix = F.trim(F.substring(key, 8, 1 << 30))
-    sensor_num = F.when(suffix.rlike("^[0-9]+$"), suffix.try_cast("int"))
+    sensor_num = F.when(suffix.rlike(r"^[0-9]+\z"), suffix.try_cast("int"))
     last_char = F.when(F.length(key) > 0, F.substring(key, -1, 1))
     t = F.col("temperature")
     return readings.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeel.operators import (aggregates, enrich, lateness, patterns, ranking, routing,
+from streamkeel.operators import (aggregates, enrich, episodes, lateness, patterns, ranking, routing,
                                   running, timers, transforms, upserts, windows)
 from streamkeel.plans import reports
 from streamkeel.session import fresh_folder
@@ -471,3 +471,41 @@ def tumbling_sql_5s(spark, folder):
 
 def sensor_dropouts(spark, folder):
     return windows.silences(_readings(spark, folder))
+
+
+# ---------------------------------------------------------------- episodes and audits
+
+def login_burst_sources(spark, folder):
+    return episodes.login_burst_sources(read_table(spark, folder, "logins"), read_table(spark, folder, "gateway_logins"))
+
+
+def account_takeover_review(spark, folder):
+    return episodes.account_takeover_review(read_table(spark, folder, "logins"), _orders(spark, folder))
+
+
+def flapping_episodes(spark, folder):
+    return episodes.flapping_episodes(_readings(spark, folder))
+
+
+def sensor_pause_report(spark, folder):
+    return episodes.sensor_pause_report(_readings(spark, folder))
+
+
+def minute_temperature_series(spark, folder):
+    return episodes.minute_temperature_series(_readings(spark, folder))
+
+
+def late_window_corrections(spark, folder):
+    return lateness.late_window_corrections(_readings(spark, folder))
+
+
+def item_conversion_funnel(spark, folder):
+    return aggregates.item_conversion_funnel(read_table(spark, folder, "user_behavior"))
+
+
+def order_refund_audit(spark, folder):
+    return aggregates.order_refund_audit(_orders(spark, folder), read_table(spark, folder, "desk_refunds"))
+
+
+def payload_decode_quality(spark, folder):
+    return topics.payload_decode_quality(_payloads(spark, folder))

@@ -54,7 +54,15 @@ def is_json_object(value: Column) -> Column:
     """
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(value).isNotNull() & alone & followed, F.lit(False))
+    # Those functions also take single quotes and NaN, which are no JSON.
+    strict = F.from_json(value, "_broken string", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                                                   "columnNameOfCorruptRecord": "_broken"})["_broken"].isNull()
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone & followed & strict, F.lit(False))
+
+
+def number(text: Column, pattern: str, kind: str) -> Column:
+    """The number that the whole text is, or null."""
+    return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
 def decode_sensor_json(value: Column) -> Column:
@@ -64,8 +72,8 @@ def decode_sensor_json(value: Column) -> Column:
     return F.struct(
         ok.alias("parsed"),
         F.when(ok, body["sensorId"]).alias("sensor_id"),
-        F.when(ok, body["temperature"].try_cast("double")).alias("temperature"),
-        F.when(ok, body["ts"].try_cast("long")).alias("ts_ms"))
+        F.when(ok, number(body["temperature"], DECIMAL_TEXT, "double")).alias("temperature"),
+        F.when(ok, number(body["ts"], DECIMAL_TEXT, "long")).alias("ts_ms"))
 
 
 def payload_json_decode(payloads: DataFrame, topic: str = "sensor-json") -> DataFrame:
@@ -77,9 +85,9 @@ def payload_json_decode(payloads: DataFrame, topic: str = "sensor-json") -> Data
 
 
 # A whole integer: optional sign and digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number, optionally with an exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_sensor_csv(value: Column) -> Column:
@@ -91,8 +99,7 @@ def decode_sensor_csv(value: Column) -> Column:
     """
     fields = F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
     ts_text, v_text = fields[1], F.trim(fields[2])
-    ts = F.when(ts_text.rlike(INTEGER_TEXT), ts_text.try_cast("long"))
-    v = F.when(v_text.rlike(DECIMAL_TEXT), v_text.try_cast("double"))
+    ts, v = number(ts_text, INTEGER_TEXT, "long"), number(v_text, DECIMAL_TEXT, "double")
     ok = value.isNotNull() & (F.length(value) > 0) & (F.size(fields) == 3) \
         & ts.isNotNull() & v.isNotNull()
     ok = F.coalesce(ok, F.lit(False))
@@ -107,6 +114,28 @@ def payload_csv_decode(payloads: DataFrame, topic: str = "sensor-csv") -> DataFr
         .select("partition", "offset", "r.ok", "r.sensor_id", "r.ts_ms", "r.temperature")
 
 
+def payload_decode_quality(payloads: DataFrame) -> DataFrame:
+    """Per sensor topic and hour: records decoded, quarantined by reason, and delivered again."""
+    sensor = payloads.where(F.col("topic").isin("sensor-json", "sensor-csv"))
+    record = sensor.groupBy(*RECORD_ID).agg(F.min("broker_ts").alias("broker_ts"), F.first("value").alias("value"),
+                                            (F.count("*") - 1).alias("again"))
+    value = F.col("value")
+    json, text = decode_sensor_json(value), F.split(F.regexp_replace(value, ",+\\z", ""), ",", -1)
+    reason = F.when(value.isNull(), "null_value").when(
+        F.col("topic") == "sensor-json",
+        F.when(~json["parsed"], "not_json").when(json["sensor_id"].isNull(), "no_sensor_id")
+        .when(json["temperature"].isNull(), "no_temperature").when(json["ts_ms"].isNull(), "no_ts")).otherwise(
+        F.when((value == "") | (F.size(text) != 3), "field_count")
+        .when(number(F.get(text, 1), INTEGER_TEXT, "long").isNull(), "bad_ts")
+        .when(number(F.trim(F.get(text, 2)), DECIMAL_TEXT, "double").isNull(), "bad_temperature"))
+    judged = record.withColumn("reason", reason).select(
+        "topic", F.date_trunc("hour", "broker_ts").alias("hour"), F.explode(F.array(
+            F.struct(F.when(F.col("reason").isNull(), "decoded").otherwise("quarantined").alias("outcome"),
+                     F.coalesce("reason", F.lit("none")).alias("reason"), F.lit(1).cast("long").alias("n")),
+            F.struct(F.lit("duplicate").alias("outcome"), F.lit("none").alias("reason"), F.col("again").alias("n")))).alias("r"))
+    return judged.where("r.n > 0").groupBy("topic", "hour", "r.outcome", "r.reason").agg(F.sum("r.n").alias("n_records"))
+
+
 def csv_quarantine(payloads: DataFrame, topic: str = "sensor-csv") -> DataFrame:
     """Rejected lines with their raw value, for a quarantine output."""
     return distinct_records(of_topic(payloads, topic)) \

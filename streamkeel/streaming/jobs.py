@@ -117,8 +117,8 @@ def json_topic_ingest(spark: SparkSession, folder: str, progress: str | None = N
         batch.unpersist()
 
     sinks.foreach_batch(records, route, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/readings").select(
-        "partition", "offset", "sensor_id", "temperature", "ts_ms", "event_date")
+    fields = "partition int, offset long, sensor_id string, temperature double, ts_ms long, event_date date"
+    return spark.read.schema(fields).parquet(f"{out}/readings").select(*[f.split()[0] for f in fields.split(", ")])
 
 
 # ---------------------------------------------------------------- readings
@@ -137,7 +137,8 @@ def resumable_sensor_stats(spark: SparkSession, folder: str, progress: str | Non
 
     A batch scans its own readings in slices, so a sensor with most of them is shared by many
     tasks, and adds the totals that the batch before it left.  Rows and totals are written by
-    batch id: a batch that runs again replaces its own.  Later files hold later readings.
+    batch id: a batch that runs again replaces its own.  Files of one batch may hold readings in any
+    order; a reading older than those counted by an earlier batch is an error.
     """
     out = progress or fresh_folder(spark, "running-stats")
 
@@ -145,13 +146,17 @@ def resumable_sensor_stats(spark: SparkSession, folder: str, progress: str | Non
         batch = keyed_values(batch).select("seq", "sensor_id", "temperature")
         rows = with_running(batch, "sensor_id", ["seq"], {
             "running_count": ("count", F.lit(1)), "running_max": ("max", F.col("temperature"))}, ARRIVALS_PER_SLICE)
-        totals = batch.groupBy("sensor_id").agg(F.count("*").alias("n"), F.max("temperature").alias("top"))
+        totals = batch.groupBy("sensor_id").agg(F.count("*").alias("n"), F.max("temperature").alias("top"), F.max("seq").alias("last"))
         if batch_id > 0:
             before = batch.sparkSession.read.schema(totals.schema).parquet(f"{out}/totals/batch_id={batch_id - 1}")
+            first, last = batch.agg(F.min("seq")).first()[0], before.agg(F.max("last")).first()[0]
+            if first is not None and last is not None and first <= last:
+                raise ValueError(f"reading {first} arrived after {last} was counted")
             rows = rows.join(before, "sensor_id", "left").withColumn(
                 "running_count", F.col("running_count") + F.coalesce("n", F.lit(0))).withColumn(
                 "running_max", F.greatest("running_max", "top"))
-            totals = totals.unionByName(before).groupBy("sensor_id").agg(F.sum("n").alias("n"), F.max("top").alias("top"))
+            totals = totals.unionByName(before).groupBy("sensor_id").agg(F.sum("n").alias("n"), F.max("top").alias("top"),
+                                                                             F.max("last").alias("last"))
         sinks.batch_folder_writer(f"{out}/rows")(rows.select("seq", "sensor_id", "running_count", "running_max"), batch_id)
         sinks.batch_folder_writer(f"{out}/totals")(totals, batch_id)
 

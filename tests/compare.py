@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("readings", "sensor_meta", "sensor_latest", "payloads", "order_events", "logins",
-          "user_behavior")
+          "user_behavior", "desk_refunds", "gateway_logins")
 
 
 def duck_result(folder: str, sql: str) -> pd.DataFrame:

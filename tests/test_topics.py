@@ -63,3 +63,38 @@ def test_json_value_must_be_one_whole_object(spark):
     rows = spark.createDataFrame([(b,) for b in bodies], "value string")
     got = {r["value"]: r["ok"] for r in rows.select("value", topics.is_json_object(rows.value).alias("ok")).collect()}
     assert got == bodies
+
+
+def test_almost_json_and_almost_numbers_are_rejected(spark):
+    # made-up topic messages for the test
+    json = ["{'sensorId':'s1','temperature':1.5,'ts':1}", '{"sensorId":"s2","temperature":NaN,"ts":1}',
+            '{"sensorId":"s3","temperature":"21.5f","ts":"1 "}', '{"sensorId":"s4","temperature":"NaN","ts":7}',
+            '{"sensorId":"s5","temperature":"-2.5e1","ts":"8"}', '{"sensorId":"s6","temperature":1} x', "{}"]
+    rows = spark.createDataFrame([(v,) for v in json], "value string").select(topics.decode_sensor_json(F.col("value")).alias("r")).select("r.*")
+    assert [tuple(r) for r in rows.collect()] == [
+        (False, None, None, None), (False, None, None, None), (True, "s3", None, None), (True, "s4", None, 7),
+        (True, "s5", -25.0, 8), (False, None, None, None), (True, None, None, None)]
+    lines = spark.createDataFrame([(v,) for v in ("s1,12,1.5", "s1,12\n,1.5", "s1,12, 1.5 ", "s1,12,1.5\n", "s1,12,1.5,,")], "value string")
+    assert [r[0] for r in lines.select(topics.decode_sensor_csv(F.col("value"))["ok"]).collect()] == [True, False, True, False, True]
+
+
+def test_decode_quality_names_the_first_reason(spark):
+    # made-up topic messages for the test
+    wanted = {
+        "sensor-json": [(None, "null_value"), ("[1]", "not_json"), ('{"ts":1}', "no_sensor_id"), ('{"sensorId":"a","ts":1}', "no_temperature"),
+                        ('{"sensorId":"a","temperature":"1","ts":"x"}', "no_ts"), ('{"sensorId":"a","temperature":"1","ts":"2"}', "none")],
+        "sensor-csv": [(None, "null_value"), ("", "field_count"), ("a,1", "field_count"), ("a,1,2,3", "field_count"), ("a, 1,2", "bad_ts"),
+                       ("a,99999999999999999999,2", "bad_ts"), ("a,1,x", "bad_temperature"), ("a,1, 2.5 ,", "none")],
+        "device-log": [("error", "none")]}
+    rows = [(topic, i, 5, value) for topic, cases in wanted.items() for i, (value, _) in enumerate(cases)]
+    table = spark.createDataFrame(rows + rows[:1] * 2, "topic string, partition int, offset long, value string").withColumn(
+        "broker_ts", F.timestamp_seconds(F.lit(3_700)))
+    expected = {}
+    for topic in ("sensor-json", "sensor-csv"):
+        for _, reason in wanted[topic]:
+            key = topic, "decoded" if reason == "none" else "quarantined", reason
+            expected[key] = expected.get(key, 0) + 1
+    expected["sensor-json", "duplicate", "none"] = 2
+    got = topics.payload_decode_quality(table).collect()
+    assert {(r["topic"], r["outcome"], r["reason"]): r["n_records"] for r in got} == expected and len(got) == len(expected)
+    assert {r["hour"].minute for r in got} == {0}
