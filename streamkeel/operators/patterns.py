@@ -12,12 +12,13 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from inspect import signature
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
 from streamkeel.sources.topics import one_per_key
-from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, with_following, with_neighbors,
+from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, slice_of, with_following, with_neighbors,
                                            with_running)
 
 ORDER = ["ts_ms", "seq"]
@@ -181,12 +182,14 @@ class Step:
     boolean column.  A ``strict`` step takes the row right after the one before
     it ("next"), and its ``where`` may also take the struct of that row (None
     where there is none).  Otherwise the step takes the first later row that
-    fits ("followed by").  ``times`` repeats the step, each time in the same way.
+    fits ("followed by").  ``times`` repeats the step, each time in the same way; with ``more`` it
+    may be repeated further, and every number of repetitions is a match of its own.
     """
     name: str
     where: Callable[..., Column]
     times: int = 1
     strict: bool = True
+    more: bool = False
 
 
 @dataclass
@@ -229,8 +232,13 @@ def match_sequence(events: DataFrame, key: str, order: list[str], pattern: Patte
 
     Stretches of adjacent rows are matched from the last to the first.  Each row
     learns which rows complete the pattern from there on, so a relaxed step only
-    looks up what the first fitting row has found.
+    looks up what the first fitting row has found.  Patterns with a step that may be
+    repeated further need ``within_ms`` and have no timeouts; see :func:`_match_loops`.
     """
+    if any(step.more for step in pattern.steps):
+        if pattern.within_ms is None or emit_timeouts:
+            raise ValueError("a pattern with an open number of repetitions needs within_ms and has no timeouts")
+        return _match_loops(events, key, order, pattern, slice_ms)
     ts, tie = order[0], order[1]
     cols = list(dict.fromkeys([ts, tie] + pattern.fields))
     stretches = _stretches(pattern)
@@ -279,3 +287,66 @@ def match_sequence(events: DataFrame, key: str, order: list[str], pattern: Patte
         F.lit(None).cast(events.schema[tie].dataType).alias("last_id"), F.col(ts).alias("first_ts_ms"),
         (F.col(ts) + F.lit(pattern.within_ms or 0)).alias("last_ts_ms"), by_step("_begun"))
     return matches.unionByName(timeouts)
+
+
+def _match_loops(events: DataFrame, key: str, order: list[str], pattern: Pattern, slice_ms: int) -> DataFrame:
+    """Matches of a pattern with open repetitions, by carrying partial matches from row to row.
+
+    Spark evaluates the steps' conditions; the scan only sees which steps each row fits.  A match
+    spans less than ``within_ms``, so each slice of a key, with the rows up to that long after it,
+    holds every match that starts in it.  A condition on the row before sees the key's previous row.
+    """
+    ts, tie = order[0], order[1]
+    cols = list(dict.fromkeys([ts, tie] + pattern.fields))
+    within, names = pattern.within_ms, [step.name for step in pattern.steps]
+    # One place for each row that must match: its step, and whether more rows may follow for it.
+    places = [(i, step.strict, step.more and n == step.times - 1)
+              for i, step in enumerate(pattern.steps) for n in range(step.times)]
+    rows = with_neighbors(events.select(key, *cols), key, order, cols, before=1, slice_ms=slice_ms)
+    row = F.struct(*cols)
+    fits = F.array(*[_fits(step, row, F.get("prev_rows", 0)) for step in pattern.steps])
+    own = slice_of(ts, slice_ms)
+    rows = rows.withColumn("_reach", F.col(ts) - within + 1).select(
+        key, *cols, row.alias("_row"), fits.alias("_fits"), own.alias("_own"),
+        F.explode(F.sequence(slice_of("_reach", slice_ms), own)).alias("_slice"))
+
+    def scan(batches):
+        now, partial = None, []
+        for batch in batches:
+            done = []
+            for group, part, at, own_slice, fit, values in zip(
+                    batch[key], batch["_slice"], batch[ts], batch["_own"], batch["_fits"], batch["_row"]):
+                if (group, part) != now:
+                    now, partial = (group, part), []
+                # A partial match: its start, the next place, its rows, and whether it may repeat or go on.
+                going = [(at, 0, (), False, True)] if own_slice == part else []
+                after = []
+                for start, place, taken, repeats, goes_on in partial + going:
+                    if at - start >= within:
+                        continue
+                    if repeats:
+                        step, strict, _ = places[place - 1]
+                        repeats = not fit[step] and not strict
+                        if fit[step]:
+                            after.append((start, place, (*taken, (step, values)), True, place < len(places)))
+                    if goes_on:
+                        step, strict, loops = places[place]
+                        goes_on = not fit[step] and not strict and place > 0
+                        if fit[step]:
+                            after.append((start, place + 1, (*taken, (step, values)), loops, place + 1 < len(places)))
+                    if repeats or goes_on:
+                        after.append((start, place, taken, repeats, goes_on))
+                for start, place, taken, *_ in after:
+                    if place == len(places) and taken[-1][1] is values:
+                        steps = {name: [row for step, row in taken if step == i] for i, name in enumerate(names)}
+                        done.append((group, "match", taken[0][1][tie], values[tie], start, at, steps))
+                partial = [p for p in after if p[3] or p[4]]
+            if done:
+                yield pd.DataFrame(done, columns=fields)
+
+    fields = [key, "status", "first_id", "last_id", "first_ts_ms", "last_ts_ms", "steps"]
+    kinds = {name: events.schema[name].dataType.simpleString() for name in (key, *cols)}
+    struct = ", ".join(f"`{c}`: {kinds[c]}" for c in cols)
+    schema = (f"`{key}` {kinds[key]}, status string, first_id {kinds[tie]}, last_id {kinds[tie]}, first_ts_ms {kinds[ts]}, "
+              f"last_ts_ms {kinds[ts]}, steps map<string, array<struct<{struct}>>>")
+    return rows.repartition(key, "_slice").sortWithinPartitions(key, "_slice", *order).mapInPandas(scan, schema)

@@ -24,7 +24,7 @@ from streamkeel.streaming import operators as ops
 from streamkeel.streaming import sinks
 from streamkeel.streaming.handlers import FirstArrivals, SensorAlerts, SensorState, Sessions
 from streamkeel.streaming.incremental import handle_in_order
-from streamkeel.streaming.replay import END_OF_INPUT_MS, replay_stream, stage_replay
+from streamkeel.streaming.replay import END_OF_INPUT_MS, files_per_part, replay_stream, stage_replay
 
 # Arrival order and event-time column of each replayable table.
 ARRIVAL = {
@@ -41,8 +41,10 @@ def replayed(spark: SparkSession, folder: str, table: str, batches: int = 4) ->
     """The table as a stream in arrival order, ending with an end-of-input marker."""
     order, ts = ARRIVAL[table]
     work = fresh_folder(spark, f"replay-{table}")
-    path = stage_replay(read_table(spark, folder, table), order, work, batches, time_col=ts)
-    return replay_stream(spark, path, SCHEMAS[table])
+    rows = read_table(spark, folder, table)
+    files = files_per_part(rows, batches)
+    path = stage_replay(rows, order, work, batches, time_col=ts, files=files)
+    return replay_stream(spark, path, SCHEMAS[table], files)
 
 
 def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:

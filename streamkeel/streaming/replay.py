@@ -21,13 +21,22 @@ from pyspark.sql import types as T
 END_OF_INPUT_MS = 9_000_000_000_000
 
 
+#: Rows in one file of a part, about.
+ROWS_PER_FILE = 1_000_000
+
+
+def files_per_part(df: DataFrame, batches: int) -> int:
+    """Files that each part is written to, so that no task writes more than about ``ROWS_PER_FILE`` rows."""
+    return df.count() // (batches * ROWS_PER_FILE) + 1
+
+
 def stage_replay(df: DataFrame, order: str, folder: str, batches: int = 8,
-                 time_col: str | None = "ts_ms", end_marker: bool = True) -> str:
+                 time_col: str | None = "ts_ms", end_marker: bool = True, files: int = 1) -> str:
     """Write ``df`` under ``folder`` as ``batches`` arrival-ordered parts; returns the glob to stream.
 
     Parts are cut by quantiles of ``order`` (computed by Spark, one small
-    aggregate) so they hold similar row counts; each part is one sorted file, so
-    one file per trigger is one part.  With ``end_marker`` a last part
+    aggregate) so they hold similar row counts; each part has ``files`` files, so
+    that many files per trigger are one part.  With ``end_marker`` a last part
     holds one marker row: ``order`` one past the maximum, ``time_col`` at
     :data:`END_OF_INPUT_MS`, every other column null.
     """
@@ -42,7 +51,7 @@ def stage_replay(df: DataFrame, order: str, folder: str, batches: int = 8,
             cond = cond & (F.col(order) > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col(order) <= F.lit(hi))
-        df.where(cond).repartition(1).sortWithinPartitions(order) \
+        df.where(cond).repartition(files).sortWithinPartitions(order) \
             .write.parquet(f"{folder}/part_{part:05d}")
         part += 1
     if end_marker:

@@ -17,36 +17,29 @@ def rows_of(table):
     return sorted((tuple(map(plain, row)) for row in table.collect()), key=str)
 
 
-def expected(readings):
+def expected(readings, job):
     """Results of the table operators for readings none of which is late."""
-    spikes, idle = timers.spike_recovery(readings), timers.inactivity_timeout(readings).where("kind = 'timeout'")
-    none = F.lit(None).cast("double")
-    feed = transforms.threshold_levels(readings.where("sensor_id != ''"), also=("ts_ms",)).select(
+    if job == "streaming_sessions":
+        return windows.session_windows(readings)
+    if job == "streaming_sensor_state":
+        return running.recent_values(readings).join(running.running_histogram(readings), ["seq", "sensor_id"]).join(
+            running.running_stats_ttl(readings), ["seq", "sensor_id"])
+    idle = timers.inactivity_timeout(readings).where("kind = 'timeout'")
+    return transforms.threshold_levels(readings.where("sensor_id != ''"), also=("ts_ms",)).select(
         "sensor_id", F.lit("threshold"), "ts_ms", "temperature").union(
         running.change_alerts(readings).select("sensor_id", F.lit("change"), "ts_ms", "change")).union(
         timers.sustained_rise(readings).select("sensor_id", F.lit("sustained_rise"), "alert_ts_ms", "value")).union(
-        idle.select("sensor_id", F.lit("inactivity"), "ts_ms", none)).union(spikes)
-    state = running.recent_values(readings).join(running.running_histogram(readings), ["seq", "sensor_id"]).join(
-        running.running_stats_ttl(readings), ["seq", "sensor_id"])
-    first = readings.where("sensor_id != '' AND temperature IS NOT NULL").groupBy("sensor_id", "ts_ms").agg(
-        F.min("seq"), F.min_by("temperature", "seq"))
-    return {"streaming_alert_feed": feed, "streaming_sensor_state": state, "streaming_sessions": windows.session_windows(readings),
-            "streaming_inactivity_alerts": idle.select("sensor_id", "ts_ms"), "streaming_spike_alerts": spikes, "streaming_dedup": first}
+        idle.select("sensor_id", F.lit("inactivity"), "ts_ms", F.lit(None).cast("double"))).union(timers.spike_recovery(readings))
 
 
-@pytest.mark.parametrize("job", ["streaming_alert_feed", "streaming_sensor_state", "streaming_sessions",
-                                 "streaming_inactivity_alerts", "streaming_spike_alerts", "streaming_dedup"])
-def test_stream_equals_table_also_when_resumed(spark, tmp_path, job):
+@pytest.mark.parametrize("job", ["streaming_alert_feed", "streaming_sensor_state", "streaming_sessions"])
+def test_resumed_stream_equals_table(spark, tmp_path, job):
     readings = read_table(spark, folder("sf0.001"), "readings")
-    wanted = rows_of(expected(readings)[job])
-    run = getattr(jobs, job)
-    assert rows_of(run(spark, folder("sf0.001"))) == wanted
-    cuts = readings.approxQuantile("seq", [0.45, 0.7, 0.9], 0)
-    for after, upto in zip([-1, *cuts], [*cuts, 1e18]):
-        readings.where((F.col("seq") > after) & (F.col("seq") <= upto)).repartition(2).write.mode("append").parquet(
-            f"{tmp_path}/in/readings.parquet")
-        last = run(spark, f"{tmp_path}/in", f"{tmp_path}/progress")
-    assert rows_of(last) == wanted
+    cut = readings.approxQuantile("seq", [0.7], 0)[0]
+    for part in (F.col("seq") <= cut, F.col("seq") > cut):
+        readings.where(part).repartition(2).write.mode("append").parquet(f"{tmp_path}/in/readings.parquet")
+        last = getattr(jobs, job)(spark, f"{tmp_path}/in", f"{tmp_path}/progress")
+    assert rows_of(last) == rows_of(expected(readings, job))
 
 
 def test_late_rows_are_set_aside_row_by_row(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from streamkeel.functions.rules import keyed_values
 from streamkeel.operators import patterns
 from streamkeel.operators.patterns import Pattern, Step, match_sequence
@@ -64,3 +66,31 @@ def test_relaxed_steps_anywhere_and_repeated(spark):
                                    for r in got if r["status"] == "match") == sorted(want_matches)
     assert sorted((r["key"], r["first_id"]) for r in got if r["status"] == "timeout") == sorted(want_timeouts)
     assert all(r["last_ts_ms"] == r["first_ts_ms"] + 12_000 for r in got if r["status"] == "timeout")
+
+
+def test_open_repetitions_give_every_hot_stretch(spark):
+    readings = read_table(spark, folder("sf0.001"), "readings")
+    hot = patterns.Step("hot", lambda row: row["temperature"] > 25, more=True)
+    found = patterns.match_sequence(readings.where("sensor_id != '' AND temperature IS NOT NULL"), "sensor_id", ["ts_ms", "seq"],
+                                    patterns.Pattern([hot], 15_000, ["temperature"]), slice_ms=10_000)
+    found = found.select("sensor_id", "first_id", "last_id", F.size(F.col("steps")["hot"]).cast("long"))
+    wanted = patterns.sustained_high(readings).select("sensor_id", "first_seq", "last_seq", "n")
+    rows = sorted(map(tuple, found.collect()))
+    assert rows and rows == sorted(map(tuple, wanted.collect()))
+
+
+def test_open_repetitions_between_other_steps(spark):
+    """Made-up values: one rise, any number of fails, then a calm row, at once or later."""
+    values = "abbcbacabbxcaxbc"
+    table = spark.createDataFrame([("k", i * 10, i, v) for i, v in enumerate(values)], "key string, at long, id long, v string")
+
+    def letter(c):
+        return lambda row: row["v"] == c
+
+    def found(strict):
+        steps = [patterns.Step(c, letter(c), strict=strict or c == "a", more=c == "b") for c in "abc"]
+        out = patterns.match_sequence(table, "key", ["at", "id"], patterns.Pattern(steps, 70, ["v"]), slice_ms=30)
+        return sorted(tuple(r["id"] for c in "abc" for r in row["steps"][c]) for row in out.collect())
+
+    assert found(True) == [(0, 1, 2, 3)]
+    assert found(False) == [(0, 1, 2, 3), (0, 1, 2, 4, 6), (0, 1, 3), (5, 8, 9, 11), (5, 8, 11), (7, 8, 9, 11), (7, 8, 11), (12, 14, 15)]
