@@ -43,7 +43,10 @@ CLOSES = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
 PARAGRAPH_LIMITS = frozenset("article aside body button caption div main object section table td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WORDS = re.compile(r"[a-z]+")
+#: A whole class or id that names reader comments; they are never part of an article.
+COMMENTS = re.compile(r"(?:(?:user|reader)[-_]?)?comments?(?:[-_]?(?:area|block|body|content|item|list|section|text|thread|wrapper|\d+))?|commentary-list|disqus_thread")
 
 
 class PageTree(HTMLParser):
@@ -56,6 +59,9 @@ class PageTree(HTMLParser):
         #: Each marked element is a part of its own within another; part 0 is the page.
         self.outer = [0]
         self.stack = [(0, "html", 0)]
+        #: Depths in the stack of the open elements of each tag, and of all that are blocks.
+        self.depths: dict[str, list[int]] = {}
+        self.blocks = [0]
         self.skipped, self.linked = 0, 0
         #: Element, text or None for the end of a block, part, and whether it belongs to a link.
         self.texts: list[tuple[int, str | None, int, bool]] = []
@@ -63,17 +69,14 @@ class PageTree(HTMLParser):
         self.frames: list[tuple[int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and any(t == tag for _, t, _ in self.stack):
+        if tag == "html" or tag == "body" and self.depths.get("body"):
             return
         if tag not in INLINE:
             self.texts.append((self.stack[-1][0], None, 0, False))
             ends, limits = CLOSES.get(tag, ({"p"}, PARAGRAPH_LIMITS))
-            for depth in range(len(self.stack) - 1, 0, -1):
-                if self.stack[depth][1] in ends:
-                    self.end(depth)
-                    break
-                if self.stack[depth][1] in limits:
-                    break
+            depth = self.innermost(ends)
+            if depth and depth > self.innermost(limits - ends):
+                self.end(depth)
         if tag in VOID:
             self.inline[self.stack[-1][0]] += 1
             return
@@ -90,7 +93,8 @@ class PageTree(HTMLParser):
             self.lasts.append(node)
         part = self.stack[-1][2]
         self.linked += tag == "a"
-        if self.skipped or tag in OTHER_TAGS:
+        if self.skipped or tag in OTHER_TAGS or any(
+                name in ("class", "id") and value and any(map(COMMENTS.fullmatch, value.lower().split())) for name, value in attrs):
             self.skipped += 1
         else:
             marked = any(
@@ -101,26 +105,32 @@ class PageTree(HTMLParser):
                 part = len(self.outer) - 1
             elif tag == "main" or (tag == "article" and not marked):
                 self.frames.append((node, part))
+        self.depths.setdefault(tag, []).append(len(self.stack))
+        if tag not in INLINE:
+            self.blocks.append(len(self.stack))
         self.stack.append((node, tag, part))
 
+    def innermost(self, tags: frozenset[str] | set[str]) -> int:
+        """Depth of the innermost open element with one of the tags, or 0."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
     def end(self, depth: int) -> None:
         """End the element at ``depth`` of the stack and all within it."""
         last = len(self.tags) - 1
         while len(self.stack) > depth:
             node, tag, _ = self.stack.pop()
+            self.depths[tag].pop()
             if tag not in INLINE:
+                self.blocks.pop()
                 self.lasts[node] = last
                 self.texts.append((node, None, 0, False))
             self.linked -= tag == "a"
             self.skipped = max(0, self.skipped - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth][1] == tag:
-                self.end(depth)
-                return
-            if tag in INLINE and self.stack[depth][1] not in INLINE:
-                return
+        depth = self.innermost({tag})
+        if depth and (tag not in INLINE or depth > self.blocks[-1]):
+            self.end(depth)
 
     def handle_data(self, data: str) -> None:
         if self.skipped:
@@ -193,9 +203,17 @@ class PageTree(HTMLParser):
             node = self.parents[node]
             if node != body and (density[node] >= density[body] or self.tags[node] in FRAME):
                 top = node
+        tops = {top}
+        if top != body and self.parents[top] == body and not self.frames:
+            # An article without an element of its own: its headings and other parts stand beside the core.
+            tops |= {node for node in range(body + 1, self.lasts[body] + 1) if self.parents[node] == body and chars[node] > 2 * links[node]
+                     and (self.tags[node] in HEADINGS or density[node] >= density[body])}
+        chosen = [False] * count
+        for node in range(count):
+            chosen[node] = node in tops or node > 0 and chosen[self.parents[node]]
         blocks, now = [], []
         for node, text, _, _ in self.texts:
-            if top <= node <= self.lasts[top]:
+            if chosen[node]:
                 if text is None:
                     blocks.append("".join(now))
                     now = []

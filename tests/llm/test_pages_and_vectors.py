@@ -1,5 +1,7 @@
 """Page texts, address rules and nearest vectors on small rows made up here."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,31 @@ def test_marked_wrappers_keep_the_article(before, after):
     assert main_text(FRAME.format(before + article + marked + after)) == "Head" + " Some longer words here." * 9
 
 
+@pytest.mark.parametrize("comments", [
+    "<article class='comment'>{}</article>", "<ol class='commentlist'><li>{}</li></ol>", "<div class='comments'>{}</div>",
+    "<section id='comments-area'><article>{}</article></section>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_reader_comments_are_left_out(article, comments):
+    said = "<p>" + "I have a lot to say about this. " * 30 + "</p>"
+    text = "<h1>Head</h1><p>" + "Some longer words here. " * 9 + "</p>"
+    assert main_text(FRAME.format(article.format(text) + comments.format(said))) == "Head" + " Some longer words here." * 9
+
+
+def test_parts_of_an_article_right_under_the_body():
+    words = "Some longer words stand here. " * 9
+    page = "<h1>Head</h1><div><p>{0}</p><p>{0}</p></div>".format(words)
+    assert main_text(FRAME.format(page)) == "Head " + (words * 2).strip()
+    page = "<section><h2>One</h2><p>{0}</p></section><section><h2>Two</h2><p>{0}</p></section><div>Short note</div>".format(words)
+    assert main_text(FRAME.format(page)) == f"One {words}Two {words}".strip()
+
+
+@pytest.mark.parametrize("tag", ["font", "blockquote", "p", "li", "div"])
+def test_time_grows_in_line_with_unclosed_tags(tag):
+    started = time.process_time()
+    assert main_text(f"<{tag}>x</b></table> " * 60_000).count("x") == 60_000
+    assert time.process_time() - started < 20
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "just words"), (4, "u", "<p>" * 3000 + "deep")],
                                   "page_id long, url string, html string")
