@@ -26,6 +26,8 @@ TURNS = 25
 RADIUS, STEP = 0.44, 8
 #: Codes within the radius for each neighbour wanted, at least.
 DEPTH = 20
+#: Longest to shortest vector in one range of lengths.
+LENGTH_RATIO = 1.25
 #: Vectors in one block of the index.
 BLOCK = 65_536
 
@@ -48,9 +50,13 @@ def fit_rotations(sample: np.ndarray, bits: int = CODE_BITS, seed: int = 7) -> t
     return mean, np.concatenate(rotations, axis=1)[:, :bits]
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def encode(vectors: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """One row of bytes per vector."""
-    return np.packbits((vectors - model[0]) @ model[1] > 0, axis=1)
+    """One row of bytes per vector, which depends on its direction only."""
+    return np.packbits((directions(vectors) - model[0]) @ model[1] > 0, axis=1)
 
 
 class CodeIndex:
@@ -95,6 +101,32 @@ class CodeIndex:
         return self.ids[rows[best]], scores[best]
 
 
+class LengthRanges:
+    """A block of vectors with a code index for each range of lengths, longest first.
+
+    Codes tell directions apart.  Among vectors of about one length, the nearest direction has the
+    largest inner product.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, model: tuple[np.ndarray, np.ndarray]):
+        lengths = np.linalg.norm(vectors, axis=1)
+        ranges = np.floor(np.log(lengths) / np.log(LENGTH_RATIO) + 0.5)
+        self.indexes = [(lengths[ranges == r].max(), CodeIndex(ids[ranges == r], vectors[ranges == r], model))
+                        for r in np.unique(ranges)[::-1]]
+
+    def search(self, own: int, vector: np.ndarray, code: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """As in ``CodeIndex``, over all ranges that can still hold a larger inner product."""
+        ids, scores, length = np.zeros(0, np.int64), np.zeros(0), np.linalg.norm(vector)
+        for longest, index in self.indexes:
+            if len(ids) == count and scores[-1] > longest * length * (1 + 1e-9):
+                break
+            found, more = index.search(own, vector, code, count)
+            ids, scores = np.concatenate((ids, found)), np.concatenate((scores, more))
+            best = np.lexsort((ids, -scores))[:count]
+            ids, scores = ids[best], scores[best]
+        return ids, scores
+
+
 def usable(vector: Column) -> Column:
     """Not null, not zero, and every component a finite number."""
     def value(x: Column) -> Column:
@@ -116,7 +148,7 @@ def nearest_vectors(table: DataFrame, queries: Column, count: int) -> DataFrame:
         F.col("vec_id").isNotNull() & usable(F.col("vector"))).groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     total = rows.count()
     sample = [r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()]
-    model = fit_rotations(np.array(sample)) if sample else None
+    model = fit_rotations(directions(np.array(sample))) if sample else None
     blocks = min(max(-(-total // BLOCK), table.sparkSession.sparkContext.defaultParallelism), total // 1024 + 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +171,7 @@ def nearest_vectors(table: DataFrame, queries: Column, count: int) -> DataFrame:
                     continue
                 if not ids:
                     continue
-                index = index or CodeIndex(np.concatenate(ids), np.concatenate(vectors), model)
+                index = index or LengthRanges(np.concatenate(ids), np.concatenate(vectors), model)
                 codes = encode(matrix[first:last], model)
                 for i in range(first, last):
                     found, scores = index.search(own[i], matrix[i], codes[i - first], count)

@@ -103,3 +103,17 @@ def test_most_nearest_vectors_are_found(spark):
     assert found >= 0.9 * 10 * len(got)
     assert got[0] == list(range(100, 110))
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0, 10).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0.3, 1.0])
+def test_recall_with_lengths_that_vary(spark, spread):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(8_000, 64)) * np.exp(spread * rng.normal(size=(8_000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, F.col("vec_id") % 200 == 0, 20).collect()}
+    wanted = set()
+    for query in range(0, 8_000, 200):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        wanted |= {(query, int(i)) for i in np.argsort(-scores)[:20]}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
