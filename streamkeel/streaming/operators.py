@@ -58,24 +58,6 @@ def window_stats(readings: DataFrame, size: str = "1 minute", delay: str = "5 se
         "n_rows", "max_temp")
 
 
-def sessions(readings: DataFrame, gap_ms: int = 5_000, delay: str = "4 hours") -> DataFrame:
-    """Per key activity sessions split by gaps longer than ``gap_ms``, emitted once closed.
-
-    Spark joins a row that starts exactly at the end of a session to it, so a gap
-    of exactly ``gap_ms`` does not split; the reported end is the last row plus
-    ``gap_ms``.
-    """
-    s = usable(with_event_time(readings, delay))
-    agg = s.groupBy("sensor_id", F.session_window("event_time", f"{gap_ms} milliseconds").alias("w")) \
-        .agg(F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"),
-             F.count(F.lit(1)).alias("n_rows"),
-             F.min_by("temperature", F.struct("ts_ms", "seq")).alias("first_temperature"))
-    return agg.where(before_end("_first")).select(
-        "sensor_id", F.timestamp_millis(F.col("_first")).alias("session_start"),
-        F.timestamp_millis(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
-        "n_rows", "first_temperature")
-
-
 def _stateful(stream: DataFrame, keys: list[str], proc, columns: list[str], mode: str = "append",
               time_mode: str = "EventTime") -> DataFrame:
     use_state_store(stream.sparkSession)
@@ -83,30 +65,6 @@ def _stateful(stream: DataFrame, keys: list[str], proc, columns: list[str], mode
         proc, proc.output_schema, mode, time_mode)
 
 
-def inactivity_alerts(readings: DataFrame, timeout_ms: int = 10_000, delay: str = "4 hours") -> DataFrame:
-    s = usable(with_event_time(readings, delay))
-    return _stateful(s, ["sensor_id"], P.InactivityProcessor(timeout_ms),
-                     ["ts_ms", "seq", "temperature", "event_time"])
-
-
-def spike_alerts(readings: DataFrame, threshold: float = 5.0, persist_ms: int = 60_000,
-                 delay: str = "4 hours") -> DataFrame:
-    s = usable(with_event_time(readings, delay))
-    return _stateful(s, ["sensor_id"], P.SpikeProcessor(threshold, persist_ms),
-                     ["ts_ms", "seq", "temperature", "event_time"])
-
-
-def first_arrivals(readings: DataFrame, horizon: str = "4 hours") -> DataFrame:
-    """Drop repeated deliveries of (key, event time), keeping the first arrival.
-
-    Each key keeps the event times it has passed that are not yet behind the
-    watermark, so its state is bounded by the ``horizon`` of event time.
-    """
-    s = usable(with_event_time(readings, horizon))
-    return _stateful(s, ["sensor_id"], P.FirstArrivalProcessor(),
-                     ["seq", "ts_ms", "temperature", "event_time"])
-
-
 def order_outcomes(order_events: DataFrame, pay_within_ms: int = 900_000,
                    delay: str = LONGEST_DISORDER) -> DataFrame:
     """Per create event: 'paid' (first later pay in time) or 'timeout' once its deadline passes."""
@@ -122,12 +80,6 @@ def login_failures(logins: DataFrame, within_ms: int = 300_000,
                      ["ts_ms", "attempt_id", "status", "event_time"])
 
 
-def running_stats(readings: DataFrame) -> DataFrame:
-    """Per key running count and max, one row per reading, state kept across restarts."""
-    return _stateful(readings, ["sensor_id"], P.RunningStatsProcessor(),
-                     ["seq", "temperature"], time_mode="None")
-
-
 def page_views(behavior: DataFrame) -> DataFrame:
     """Updated (item, pv, uv) rows whenever an item's counts change."""
     return _stateful(behavior, ["item_id"], P.PageViewProcessor(), ["user_id", "behavior"],

@@ -8,9 +8,6 @@ machine may hold one pending timer: it fires before the first row at or after
 its time, or when the watermark passes it.  All state lives in the state store
 (RocksDB) and is checkpointed with the query; the list buffer only ever holds
 rows newer than the watermark, so state is bounded by the delay.
-
-Machines without an order requirement (``ordered = False``) process each batch's
-rows at once, sorted by their tie column.
 """
 
 from __future__ import annotations
@@ -162,72 +159,6 @@ def _fields(*pairs) -> T.StructType:
 L, D, S, B = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
 
 
-def _valid_reading(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf[pdf["temperature"].notna()]
-
-
-def _has_text_key(key: tuple) -> bool:
-    return key[0] is not None and key[0] != ""
-
-
-class InactivityProcessor(OrderedProcessor):
-    """Alert once a key has sent nothing for ``timeout_ms`` of event time after its latest row."""
-    row_schema = _fields(("ts_ms", L), ("seq", L))
-    state_schema = _fields(("due", L))
-    output_schema = _fields(("sensor_id", S), ("timeout_ts_ms", L))
-
-    def __init__(self, timeout_ms: int = 10_000):
-        self.timeout_ms = timeout_ms
-
-    def keep(self, key, pdf):
-        return _valid_reading(pdf) if _has_text_key(key) else pdf.iloc[0:0]
-
-    def on_row(self, key, st, row):
-        st["due"] = row["ts_ms"] + self.timeout_ms
-        return []
-
-    def timer(self, st):
-        return st["due"]
-
-    def on_timer(self, key, st, at):
-        st["due"] = None
-        return [(key[0], at)]
-
-
-class SpikeProcessor(OrderedProcessor):
-    """Spike, recovered and persistent events per key with an event-time timer."""
-    row_schema = _fields(("ts_ms", L), ("seq", L), ("temperature", D))
-    state_schema = _fields(("prev", D), ("spike", D), ("due", L))
-    output_schema = _fields(("sensor_id", S), ("event", S), ("event_ts_ms", L), ("value", D))
-
-    def __init__(self, threshold: float = 5.0, persist_ms: int = 60_000):
-        self.threshold = threshold
-        self.persist_ms = persist_ms
-
-    def keep(self, key, pdf):
-        return _valid_reading(pdf) if _has_text_key(key) else pdf.iloc[0:0]
-
-    def on_row(self, key, st, row):
-        v, out = row["temperature"], []
-        if st["due"] is None:
-            if st["prev"] is not None and v - st["prev"] > self.threshold:
-                out.append((key[0], "spike", row["ts_ms"], v))
-                st["spike"], st["due"] = v, row["ts_ms"] + self.persist_ms
-        elif abs(v - st["spike"]) < self.threshold / 2.0:
-            out.append((key[0], "recovered", row["ts_ms"], v))
-            st["spike"], st["due"] = None, None
-        st["prev"] = v
-        return out
-
-    def timer(self, st):
-        return st["due"]
-
-    def on_timer(self, key, st, at):
-        out = [(key[0], "persistent", at, st["spike"])]
-        st["spike"], st["due"] = None, None
-        return out
-
-
 _CREATE = T.StructType([T.StructField("event_id", L), T.StructField("user_id", L),
                         T.StructField("amount", D), T.StructField("ts_ms", L)])
 
@@ -337,80 +268,6 @@ class LoginFailureProcessor(OrderedProcessor):
         return []
 
 
-class RunningStatsProcessor(OrderedProcessor):
-    """Per key running count and true maximum, one output row per reading, in arrival order."""
-    ordered = False
-    uses_timers = False
-    row_schema = _fields(("seq", L), ("seq2", L), ("temperature", D))
-    state_schema = _fields(("count", L), ("max", D))
-    output_schema = _fields(("seq", L), ("sensor_id", S), ("running_count", L), ("running_max", D))
-
-    def keep(self, key, pdf):
-        if not _has_text_key(key):
-            return pdf.iloc[0:0]
-        pdf = _valid_reading(pdf)
-        return pdf.assign(seq2=pdf["seq"])
-
-    def initial_state(self):
-        return {"count": 0, "max": None}
-
-    def on_row(self, key, st, row):
-        st["count"] = (st["count"] or 0) + 1
-        v = row["temperature"]
-        st["max"] = v if st["max"] is None else max(st["max"], v)
-        return [(row["seq"], key[0], st["count"], st["max"])]
-
-
-class FirstArrivalProcessor(StatefulProcessor):
-    """Per key, pass the first arrival of every event time and drop later copies.
-
-    The event times seen are one array value per key, pruned to those not yet
-    behind the watermark: later copies of older times are dropped as late by the
-    watermark itself, so state is bounded by the watermark delay.
-    """
-    output_schema = _fields(("sensor_id", S), ("ts_ms", L), ("seq", L), ("temperature", D))
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.seen = handle.getValueState("seen", T.StructType([T.StructField("ts", T.ArrayType(L))]))
-
-    def _expire(self, wm: int) -> set:
-        times = set(self.seen.get()[0]) if self.seen.exists() else set()
-        return {t for t in times if t >= wm}
-
-    def handleInputRows(self, key, rows, timerValues):
-        wm = timerValues.getCurrentWatermarkInMs()
-        times = self._expire(wm)
-        out = []
-        if _has_text_key(key):
-            for pdf in rows:
-                pdf = _valid_reading(pdf).sort_values("seq")
-                for seq, ts, v in zip(pdf["seq"], pdf["ts_ms"], pdf["temperature"]):
-                    ts = int(ts)
-                    if ts not in times:
-                        times.add(ts)
-                        out.append((key[0], ts, int(seq), float(v)))
-        self._store(times)
-        if out:
-            yield _frame(out, self.output_schema)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self._store(self._expire(timerValues.getCurrentWatermarkInMs()))
-        return iter([])
-
-    def _store(self, times: set) -> None:
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
-        if times:
-            self.seen.update((sorted(times),))
-            self.handle.registerTimer(max(times) + 1)
-        elif self.seen.exists():
-            self.seen.clear()
-
-    def close(self) -> None:
-        pass
-
-
 class PageViewProcessor(StatefulProcessor):
     """Per item: page views and exact distinct viewers, with viewers kept in map state."""
     output_schema = _fields(("item_id", L), ("pv", L), ("uv", L))

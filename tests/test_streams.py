@@ -1,9 +1,5 @@
 """Stream jobs equal their table forms, and survive a stop and restart."""
 
-import os
-import shutil
-import tempfile
-
 from pyspark.sql import functions as F
 
 from streamkeel.operators import patterns, timers
@@ -49,34 +45,11 @@ def test_stream_window_stats_within_allowed_range(spark):
                    | (F.col("max_temp") > F.col("all_max"))).count() == 0
 
 
-def test_running_stats_survive_restart(spark):
-    table = read_table(spark, folder(SMALL), "readings")
-    work = tempfile.mkdtemp(prefix="restart-")
-    stage_replay(table, "seq", f"{work}/all", batches=6)
-    parts = sorted(p for p in os.listdir(f"{work}/all") if p.startswith("part_"))
-    source = f"{work}/source"
-    for p in parts[:3]:
-        shutil.copytree(f"{work}/all/{p}", f"{source}/{p}")
-
-    def run():
-        stream = ops.running_stats(replay_stream(spark, f"{source}/part_*", READINGS_SCHEMA))
-        sinks.to_files(stream, f"{work}/out", f"{work}/checkpoint")
-
-    run()
-    for p in parts[3:]:
-        shutil.copytree(f"{work}/all/{p}", f"{source}/{p}")
-    run()
-    resumed = spark.read.parquet(f"{work}/out")
-    whole = stream_jobs.resumable_sensor_stats(spark, folder(SMALL))
-    assert resumed.count() == whole.count() and same(resumed, whole)
-
-
 def test_sessions_split_only_beyond_the_gap(spark, tmp_path):
     times = [0, 5_000, 10_001, 15_001]
     rows = spark.createDataFrame([(i, "sensor_9", t, 20.0, None) for i, t in enumerate(times)], READINGS_SCHEMA)
-    path = stage_replay(rows, "seq", f"{tmp_path}/in", batches=1)
-    sinks.to_files(ops.sessions(replay_stream(spark, path, READINGS_SCHEMA)), f"{tmp_path}/out", f"{tmp_path}/state")
-    assert sorted(r["n_rows"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [2, 2]
+    rows.coalesce(1).write.parquet(f"{tmp_path}/in/readings.parquet")
+    assert sorted(r["n_rows"] for r in stream_jobs.streaming_sessions(spark, f"{tmp_path}/in").collect()) == [2, 2]
 
 
 def test_late_order_events_count(spark, tmp_path):
