@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import is_valid, keyed_values
+from streamkeel.operators.episodes import tidy
+from streamkeel.operators.ranges import merge_ranges, range_ledger
 from streamkeel.operators.sequence import with_running
 from streamkeel.session import fresh_folder
 from streamkeel.sources import topics
 from streamkeel.sources.tables import SCHEMAS, read_stream, read_table, table_path
 from streamkeel.streaming import operators as ops
 from streamkeel.streaming import sinks
+from streamkeel.streaming.attribution import credit_touches
 from streamkeel.streaming.handlers import FirstArrivals, SensorAlerts, SensorState, Sessions
 from streamkeel.streaming.incremental import handle_in_order
 from streamkeel.streaming.replay import END_OF_INPUT_MS, files_per_part, replay_stream, stage_replay
@@ -123,6 +126,29 @@ def json_topic_ingest(spark: SparkSession, folder: str, progress: str | None = N
     return spark.read.schema(fields).parquet(f"{out}/readings").select(*[f.split()[0] for f in fields.split(", ")])
 
 
+def topic_offset_ledger(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Unbroken ranges of offsets received from every topic, the gaps between them, and repeated deliveries.
+
+    What is remembered grows with the number of gaps, not of records.  Each batch writes the ranges of all
+    records so far by its id; records may arrive in any order.
+    """
+    out, keys = progress or fresh_folder(spark, "offset-ledger"), ["topic", "partition"]
+    fields = "topic string, partition int, first_offset long, last_offset long, n_received long"
+
+    def ranges(batch_id: int) -> DataFrame:
+        return spark.read.schema(fields).parquet(f"{out}/ranges/batch_id={batch_id}")
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        seen = batch if batch_id == 0 else batch.unionByName(ranges(batch_id - 1))
+        sinks.batch_folder_writer(f"{out}/ranges")(merge_ranges(seen, keys), batch_id)
+
+    records = arriving(spark, folder, "payloads").select(
+        *keys, F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), F.lit(1).cast("long").alias("n_received"))
+    sinks.foreach_batch(records, extend, f"{out}/checkpoint")
+    last = spark.read.parquet(f"{out}/ranges").agg(F.max("batch_id")).first()[0]
+    return range_ledger(ranges(last), keys)
+
+
 # ---------------------------------------------------------------- readings
 
 def idempotent_reading_load(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
@@ -221,6 +247,15 @@ def streaming_order_timeouts(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", "create_event_id", "user_id", "amount", "create_ts_ms", "deadline_ms")
 
 
+def streaming_order_attribution(spark: SparkSession, folder: str, progress: str | None = None, within_ms: int = 1_800_000) -> DataFrame:
+    """New orders with the item page that their buyer viewed last in the half hour before."""
+    creates = arriving(spark, folder, "order_events").where(tidy("event_type") == "create").drop("event_type")
+    views = arriving(spark, folder, "user_behavior").where(tidy("behavior") == "pv").select("user_id", "item_id", "ts_ms")
+    credited = credit_touches(creates, views, progress or fresh_folder(spark, "order-attribution"), within_ms)
+    return credited.select(F.col("event_id").alias("create_event_id"), "order_id", "user_id", "amount",
+                           F.col("ts_ms").alias("create_ts_ms"), "item_id", F.col("touch_ts_ms").alias("view_ts_ms"))
+
+
 def streaming_login_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _run_to_files(spark, ops.login_failures(replayed(spark, folder, "logins")), "login-alerts")
 

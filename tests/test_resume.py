@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from streamkeel.plans import reference_sql
 from streamkeel.sources.tables import read_table
 from streamkeel.streaming import jobs
+from tests.compare import assert_same_rows, duck_result
 from tests.conftest import folder
 
 RESUMABLE = {
     "sensor_topic_etl": ("payloads", "offset"), "keyed_stats_publish": ("payloads", "offset"),
     "json_topic_ingest": ("payloads", "offset"), "idempotent_reading_load": ("readings", "seq"),
-    "resumable_sensor_stats": ("readings", "seq"),
+    "resumable_sensor_stats": ("readings", "seq"), "topic_offset_ledger": ("payloads", "offset"),
 }
 
 
@@ -32,3 +34,21 @@ def test_job_goes_on_where_it_stopped(spark, tmp_path, name):
     rows.where(F.col(order) > middle).coalesce(1).write.mode("append").parquet(f"{source}/{table}.parquet")
     resumed, whole = rounded(job(spark, source, progress)), rounded(job(spark, folder("sf0.001")))
     assert resumed == whole
+
+
+@pytest.mark.parametrize("first", ["order_events", "user_behavior"])
+def test_either_stream_may_come_first(spark, tmp_path, first):
+    """Half of one table, then half of the other, then the rest: every order finds the same view."""
+    source, progress = str(tmp_path / "source"), str(tmp_path / "progress")
+    tables = {name: read_table(spark, folder("odd"), name) for name in ("order_events", "user_behavior")}
+    second = next(name for name in tables if name != first)
+
+    def deliver(name, part):
+        half = F.pmod(F.hash("ts_ms", "user_id"), F.lit(2)) == part
+        tables[name].where(half).coalesce(1).write.mode("append").parquet(f"{source}/{name}.parquet")
+
+    tables[second].limit(0).write.parquet(f"{source}/{second}.parquet")
+    for name, part in ((first, 0), (second, 1), (first, 1), (second, 0)):
+        deliver(name, part)
+        result = jobs.streaming_order_attribution(spark, source, progress)
+    assert_same_rows(result, duck_result(folder("odd"), reference_sql.load("streaming_order_attribution")))
