@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeel.operators import (aggregates, enrich, episodes, lateness, patterns, ranking, routing,
+from streamkeel.operators import (aggregates, enrich, episodes, exposure, lateness, patterns, ranking, routing,
                                   running, timers, transforms, upserts, windows)
 from streamkeel.plans import reports
 from streamkeel.session import fresh_folder
@@ -509,3 +509,21 @@ def order_refund_audit(spark, folder):
 
 def payload_decode_quality(spark, folder):
     return topics.payload_decode_quality(_payloads(spark, folder))
+
+
+# ---------------------------------------------------------------- sensors over time
+
+def thermal_stress_report(spark, folder):
+    return exposure.thermal_stress_report(_readings(spark, folder))
+
+
+def confirmed_heat_incidents(spark, folder):
+    return exposure.confirmed_heat_incidents(_readings(spark, folder), _meta(spark, folder))
+
+
+def sensor_drift_report(spark, folder):
+    return exposure.sensor_drift_report(_readings(spark, folder), _meta(spark, folder))
+
+
+def sensor_fault_report(spark, folder):
+    return exposure.sensor_fault_report(_readings(spark, folder))

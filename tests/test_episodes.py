@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from streamkeel.operators import episodes
+from streamkeel.operators import episodes, exposure
 from streamkeel.plans import reference_sql
 from streamkeel.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_result
@@ -14,12 +14,16 @@ TABLES = {
     "login_burst_sources": ("logins", "gateway_logins"), "account_takeover_review": ("logins", "order_events"),
     "flapping_episodes": ("readings",), "sensor_pause_report": ("readings",), "minute_temperature_series": ("readings",)}
 
+EXPOSURE = {
+    "thermal_stress_report": ("readings",), "confirmed_heat_incidents": ("readings", "sensor_meta"), "sensor_fault_report": ("readings",)}
 
-@pytest.mark.parametrize("name", TABLES)
+
+@pytest.mark.parametrize("name", [*TABLES, *EXPOSURE])
 def test_narrow_slices_change_nothing(spark, name):
     where = folder("odd")
-    tables = [read_table(spark, where, table) for table in TABLES[name]]
-    assert_same_rows(getattr(episodes, name)(*tables, slice_ms=7 * MINUTE), duck_result(where, reference_sql.load(name)))
+    module, names = (episodes, TABLES[name]) if name in TABLES else (exposure, EXPOSURE[name])
+    tables = [read_table(spark, where, table) for table in names]
+    assert_same_rows(getattr(module, name)(*tables, slice_ms=7 * MINUTE), duck_result(where, reference_sql.load(name)))
 
 
 def test_overlapping_spans_of_one_busy_address(spark):
