@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkeel.operators import (aggregates, enrich, episodes, exposure, lateness, patterns, ranking, routing,
-                                  running, timers, transforms, upserts, windows)
+from streamkeel.functions.accumulators import Percentiles, accumulate
+from streamkeel.operators import (aggregates, enrich, episodes, exposure, lateness, notifications, patterns,
+                                  ranking, routing, running, timers, transforms, upserts, windows)
 from streamkeel.plans import reports
 from streamkeel.session import fresh_folder
 from streamkeel.sources import topics
@@ -527,3 +528,23 @@ def sensor_drift_report(spark, folder):
 
 def sensor_fault_report(spark, folder):
     return exposure.sensor_fault_report(_readings(spark, folder))
+
+
+def alert_notifications(spark, folder):
+    """Alerts worth sending; they are written once, as they are scanned twice."""
+    alerts = _delivered(reports.sensor_alerts(_readings(spark, folder)), "sensor-alerts", "alert_type")
+    return notifications.notify_once(alerts, ["sensor_id", "alert_type"])
+
+
+def temperature_percentiles(spark, folder):
+    """Per sensor, temperature percentiles within half a percent of their value."""
+    return accumulate(_readings(spark, folder).where("sensor_id != ''").select("sensor_id", "temperature"), ["sensor_id"], Percentiles("temperature"))
+
+
+def topic_workshop_report(spark, folder, quarantine: str | None = None):
+    """The report; records that can't be used go to the new folder ``quarantine`` with their value and the reason."""
+    path = fresh_folder(spark, "topic-readings")
+    topics.topic_readings(_payloads(spark, folder)).write.parquet(path)
+    read = spark.read.parquet(path)
+    read.where("reason IS NOT NULL").select(*topics.RECORD_ID, "value", "reason").write.parquet(quarantine or f"{path}-quarantine")
+    return reports.topic_workshop_report(read, _meta(spark, folder))

@@ -70,8 +70,23 @@ def area_window_dashboard(readings: DataFrame, meta: DataFrame, size_ms: int = 3
              "n_sensors", "n_rows", "avg_temp", "max_temp")
 
 
-def alert_digest(readings: DataFrame) -> DataFrame:
-    """Per key and alert type: number of alerts raised by each detector and the first time.
+def topic_workshop_report(readings: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per workshop and hour: sensors, readings, mean and largest temperature of the sensor topics.
+
+    ``readings`` are those of :func:`streamkeel.sources.topics.topic_readings`.  A reading delivered on
+    several topics counts once, with the value that the broker had first.
+    """
+    arrival = F.struct("broker_ts", "topic", "partition", "offset")
+    once = readings.where("reason IS NULL").groupBy("sensor_id", "ts_ms").agg(F.min_by("temperature", arrival).alias("temperature"))
+    workshop = F.coalesce("workshop", F.lit("unknown"))
+    return once.join(meta.select("sensor_id", "workshop"), "sensor_id", "left").groupBy(
+        workshop.alias("workshop"), ms_to_timestamp(floor_to(F.col("ts_ms"), 3_600_000)).alias("hour")).agg(
+            F.count_distinct("sensor_id").alias("n_sensors"), F.count("*").alias("n_readings"),
+            F.avg("temperature").alias("avg_temp"), F.max("temperature").alias("max_temp"))
+
+
+def sensor_alerts(readings: DataFrame) -> DataFrame:
+    """Every alert of every detector, with its type and time ``at``.
 
     The detectors share one previous/next-row pass over the readings.
     """
@@ -87,6 +102,10 @@ def alert_digest(readings: DataFrame) -> DataFrame:
         .select("sensor_id", F.lit("inactivity").alias("alert_type"), F.col("ts_ms").alias("at"))
     spikes = timers.spike_recovery(readings, prepared=shared) \
         .select("sensor_id", F.col("event").alias("alert_type"), F.col("event_ts_ms").alias("at"))
-    alerts = threshold.unionByName(change).unionByName(rise).unionByName(idle).unionByName(spikes)
-    return alerts.groupBy("sensor_id", "alert_type").agg(
+    return threshold.unionByName(change).unionByName(rise).unionByName(idle).unionByName(spikes)
+
+
+def alert_digest(readings: DataFrame) -> DataFrame:
+    """Per key and alert type: number of alerts raised by each detector and the first time."""
+    return sensor_alerts(readings).groupBy("sensor_id", "alert_type").agg(
         F.count(F.lit(1)).alias("n_alerts"), F.min("at").alias("first_ts_ms"))

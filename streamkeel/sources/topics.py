@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamkeel.functions.rules import in_range
 from streamkeel.functions.time import seconds_timestamp
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -114,21 +115,24 @@ def payload_csv_decode(payloads: DataFrame, topic: str = "sensor-csv") -> DataFr
         .select("partition", "offset", "r.ok", "r.sensor_id", "r.ts_ms", "r.temperature")
 
 
-def payload_decode_quality(payloads: DataFrame) -> DataFrame:
-    """Per sensor topic and hour: records decoded, quarantined by reason, and delivered again."""
-    sensor = payloads.where(F.col("topic").isin("sensor-json", "sensor-csv"))
-    record = sensor.groupBy(*RECORD_ID).agg(F.min("broker_ts").alias("broker_ts"), F.first("value").alias("value"),
-                                            (F.count("*") - 1).alias("again"))
-    value = F.col("value")
+def decode_fault(topic: Column, value: Column) -> Column:
+    """Why a record of a sensor topic can't be decoded into a whole reading; null when it can."""
     json, text = decode_sensor_json(value), F.split(F.regexp_replace(value, ",+\\z", ""), ",", -1)
-    reason = F.when(value.isNull(), "null_value").when(
-        F.col("topic") == "sensor-json",
+    return F.when(value.isNull(), "null_value").when(
+        topic == "sensor-json",
         F.when(~json["parsed"], "not_json").when(json["sensor_id"].isNull(), "no_sensor_id")
         .when(json["temperature"].isNull(), "no_temperature").when(json["ts_ms"].isNull(), "no_ts")).otherwise(
         F.when((value == "") | (F.size(text) != 3), "field_count")
         .when(number(F.get(text, 1), INTEGER_TEXT, "long").isNull(), "bad_ts")
         .when(number(F.trim(F.get(text, 2)), DECIMAL_TEXT, "double").isNull(), "bad_temperature"))
-    judged = record.withColumn("reason", reason).select(
+
+
+def payload_decode_quality(payloads: DataFrame) -> DataFrame:
+    """Per sensor topic and hour: records decoded, quarantined by reason, and delivered again."""
+    sensor = payloads.where(F.col("topic").isin("sensor-json", "sensor-csv"))
+    record = sensor.groupBy(*RECORD_ID).agg(F.min("broker_ts").alias("broker_ts"), F.first("value").alias("value"),
+                                            (F.count("*") - 1).alias("again"))
+    judged = record.withColumn("reason", decode_fault(F.col("topic"), F.col("value"))).select(
         "topic", F.date_trunc("hour", "broker_ts").alias("hour"), F.explode(F.array(
             F.struct(F.when(F.col("reason").isNull(), "decoded").otherwise("quarantined").alias("outcome"),
                      F.coalesce("reason", F.lit("none")).alias("reason"), F.lit(1).cast("long").alias("n")),
@@ -136,6 +140,17 @@ def payload_decode_quality(payloads: DataFrame) -> DataFrame:
     return judged.where("r.n > 0").groupBy("topic", "hour", "r.outcome", "r.reason").agg(F.sum("r.n").alias("n_records"))
 
 
+def topic_readings(payloads: DataFrame) -> DataFrame:
+    """Records of both sensor topics as readings; ``reason`` says why a record can't be used."""
+    records = distinct_records(payloads.where(F.col("topic").isin("sensor-json", "sensor-csv")))
+    json, text = decode_sensor_json(F.col("value")), decode_sensor_csv(F.col("value"))
+    is_json = F.col("topic") == "sensor-json"
+    read = records.select(*RECORD_ID, "broker_ts", "value", *[
+        F.when(is_json, json[name]).otherwise(text[name]).alias(name) for name in ("sensor_id", "ts_ms", "temperature")])
+    return read.withColumn("reason", F.coalesce(
+        decode_fault(F.col("topic"), F.col("value")), F.when(F.col("sensor_id") == "", "empty_sensor_id"), F.when(~in_range(), "out_of_range")))
+
+
 def csv_quarantine(payloads: DataFrame, topic: str = "sensor-csv") -> DataFrame:
     """Rejected lines with their raw value, for a quarantine output."""
     return distinct_records(of_topic(payloads, topic)) \

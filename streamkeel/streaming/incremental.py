@@ -70,19 +70,33 @@ def _read(spark: SparkSession, folder: str, kind: str, batch_id: int, schema: st
     return spark.read.schema(schema).parquet(f"{folder}/{kind}/batch_id={batch_id}")
 
 
-def _marks(spark: SparkSession, folder: str, batch_id: int) -> Marks:
+def read_marks(spark: SparkSession, folder: str, batch_id: int) -> Marks:
     return Marks(*(_read(spark, folder, "marks", batch_id, MARKS).first() or ()))
 
 
+def next_marks(batch: DataFrame, before: Marks) -> Marks:
+    """The marks after a batch; readings older than those of the batches before are an error."""
+    first, seq, ts_ms = batch.agg(F.min("seq"), F.max("seq"), F.max("ts_ms")).first()
+    if first is not None and before.seq is not None and first <= before.seq:
+        raise ValueError(f"reading {first} arrived after {before.seq} was handled")
+    return Marks(max((x for x in (before.seq, seq) if x is not None), default=None),
+                 max((x for x in (before.ts_ms, ts_ms) if x is not None), default=None))
+
+
 def _from(rows: DataFrame, since: int | None) -> DataFrame:
     return rows if since is None else rows.where(F.col("ts_ms") >= since)
 
 
+def with_latest(batch: DataFrame, before: Marks) -> DataFrame:
+    """Add ``latest_ms``: the largest event time of all readings that arrived before, null for the first."""
+    judged = with_prior_max(batch, "seq", "ts_ms", "latest_ms")
+    return judged.withColumn("latest_ms", F.greatest(F.col("latest_ms"), F.lit(before.ts_ms).cast("long")))
+
+
 def split_late(batch: DataFrame, before: Marks, horizon_ms: int = HORIZON_MS) -> DataFrame:
     """Add ``late``: whether a reading is too far behind any reading that arrived before it."""
-    judged = with_prior_max(batch, "seq", "ts_ms", "_prior")
-    latest = F.greatest(F.col("_prior"), F.lit(before.ts_ms).cast("long"))
-    return judged.withColumn("late", F.coalesce(F.col("ts_ms") < latest - horizon_ms, F.lit(False))).drop("_prior")
+    judged = with_latest(batch, before)
+    return judged.withColumn("late", F.coalesce(F.col("ts_ms") < F.col("latest_ms") - horizon_ms, F.lit(False))).drop("latest_ms")
 
 
 def handle_in_order(readings: DataFrame, handler: Handler, folder: str, horizon_ms: int = HORIZON_MS) -> DataFrame:
@@ -94,12 +108,8 @@ def handle_in_order(readings: DataFrame, handler: Handler, folder: str, horizon_
     spark = readings.sparkSession
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        before = _marks(spark, folder, batch_id - 1)
-        first, seq, ts_ms = batch.agg(F.min("seq"), F.max("seq"), F.max("ts_ms")).first()
-        if first is not None and before.seq is not None and first <= before.seq:
-            raise ValueError(f"reading {first} arrived after {before.seq} was handled")
-        now = Marks(max((x for x in (before.seq, seq) if x is not None), default=None),
-                    max((x for x in (before.ts_ms, ts_ms) if x is not None), default=None))
+        before = read_marks(spark, folder, batch_id - 1)
+        now = next_marks(batch, before)
         since, until = before.complete_until(horizon_ms), now.complete_until(horizon_ms)
         judged = split_late(batch.select("seq", "sensor_id", "ts_ms", "temperature"), before, horizon_ms)
         sinks.batch_folder_writer(f"{folder}/late")(judged.where("late").drop("late"), batch_id)
@@ -115,7 +125,7 @@ def handle_in_order(readings: DataFrame, handler: Handler, folder: str, horizon_
 
     sinks.foreach_batch(readings, advance, f"{folder}/checkpoint")
     last = spark.read.parquet(f"{folder}/marks").agg(F.max("batch_id")).first()[0]
-    since = _marks(spark, folder, last).complete_until(horizon_ms)
+    since = read_marks(spark, folder, last).complete_until(horizon_ms)
     rest, _ = handler(_from(_read(spark, folder, "known", last, KNOWN), since),
                       _read(spark, folder, "memory", last, handler.memory), since, None)
     done = spark.read.schema(handler.results).parquet(f"{folder}/results").drop("batch_id")

@@ -24,6 +24,7 @@ from streamkeel.sources import topics
 from streamkeel.sources.tables import SCHEMAS, read_stream, read_table, table_path
 from streamkeel.streaming import operators as ops
 from streamkeel.streaming import sinks
+from streamkeel.streaming.archive import archive_hours
 from streamkeel.streaming.attribution import credit_touches
 from streamkeel.streaming.handlers import FirstArrivals, SensorAlerts, SensorState, Sessions
 from streamkeel.streaming.incremental import handle_in_order
@@ -232,6 +233,12 @@ def streaming_sensor_state(spark: SparkSession, folder: str, progress: str | Non
     return _in_order(spark, folder, SensorState(), progress)
 
 
+def sealed_hour_archive(spark: SparkSession, folder: str, progress: str | None = None, late: str | None = None) -> DataFrame:
+    """Readings archived by hour; what comes after an hour is sealed goes to the folder ``late``."""
+    out = progress or fresh_folder(spark, "hour-archive")
+    return archive_hours(arriving(spark, folder, "readings"), out, late or f"{out}/late")
+
+
 def time_context_annotation(spark: SparkSession, folder: str) -> DataFrame:
     out = _run_to_files(spark, ops.time_context(replayed(spark, folder, "readings")), "time-context")
     return out.where(F.col("ts_ms") < F.lit(END_OF_INPUT_MS))

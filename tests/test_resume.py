@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamkeel.plans import reference_sql
-from streamkeel.sources.tables import read_table
+from streamkeel.sources.tables import SCHEMAS, read_table
 from streamkeel.streaming import jobs
 from tests.compare import assert_same_rows, duck_result
 from tests.conftest import folder
@@ -13,6 +13,7 @@ RESUMABLE = {
     "sensor_topic_etl": ("payloads", "offset"), "keyed_stats_publish": ("payloads", "offset"),
     "json_topic_ingest": ("payloads", "offset"), "idempotent_reading_load": ("readings", "seq"),
     "resumable_sensor_stats": ("readings", "seq"), "topic_offset_ledger": ("payloads", "offset"),
+    "sealed_hour_archive": ("readings", "seq"),
 }
 
 
@@ -52,3 +53,16 @@ def test_either_stream_may_come_first(spark, tmp_path, first):
         deliver(name, part)
         result = jobs.streaming_order_attribution(spark, source, progress)
     assert_same_rows(result, duck_result(folder("odd"), reference_sql.load("streaming_order_attribution")))
+
+
+def test_archive_and_late_output_hold_every_reading_once(spark, tmp_path):
+    """Made-up readings of three hours, some of the first hour long after its end."""
+    times = [1_000, 3_599_000, 3_606_999, 5_000, 3_607_000, 2_000, 7_300_000, 3_000, 7_100_000, 4_000]
+    rows = [(i, "s", ts, 20.0, None) for i, ts in enumerate(times)]
+    spark.createDataFrame(rows, SCHEMAS["readings"]).coalesce(1).write.parquet(str(tmp_path / "readings.parquet"))
+    out, late = str(tmp_path / "out"), str(tmp_path / "late")
+    found = jobs.sealed_hour_archive(spark, str(tmp_path), out, late).select(F.unix_millis("hour"), "n_archived", "n_late", "sealed_by_seq")
+    assert sorted(map(tuple, found.collect())) == [(0, 3, 3, 5), (3_600_000, 2, 1, 7), (7_200_000, 1, 0, None)]
+    archived = {(row["seq"], row["hour_ms"]) for row in spark.read.parquet(f"{out}/archive").collect()}
+    assert archived == {(0, 0), (1, 0), (3, 0), (4, 3_600_000), (2, 3_600_000), (6, 7_200_000)}
+    assert {row["seq"] for row in spark.read.parquet(late).collect()} == {5, 7, 8, 9}

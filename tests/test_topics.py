@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from streamkeel.plans import jobs
 from streamkeel.sources import topics
 from streamkeel.sources.tables import read_table
 from tests.conftest import folder
@@ -98,3 +99,12 @@ def test_decode_quality_names_the_first_reason(spark):
     got = topics.payload_decode_quality(table).collect()
     assert {(r["topic"], r["outcome"], r["reason"]): r["n_records"] for r in got} == expected and len(got) == len(expected)
     assert {r["hour"].minute for r in got} == {0}
+
+
+def test_workshop_report_sets_aside_every_bad_record(spark, tmp_path):
+    where, aside = folder("sf0.01"), str(tmp_path / "aside")
+    jobs.topic_workshop_report(spark, where, aside)
+    records = topics.topic_readings(read_table(spark, where, "payloads"))
+    found = spark.read.parquet(aside)
+    assert found.where("reason IS NULL").count() == 0
+    assert found.select(*topics.RECORD_ID).distinct().count() == found.count() == records.where("reason IS NOT NULL").count() > 0
