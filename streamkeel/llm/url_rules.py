@@ -2,7 +2,7 @@
 
 A rule is a host and the start of a path, such as ``example.com/en/``; it fits the host and all its
 subdomains.  Rules are kept as a sorted array of 64-bit hashes that every executor maps into memory.
-An address is looked up under each of its parent hosts with each path length that rules have, by
+An address is looked up under each of its parent hosts that is no longer than a rule's, with each path length that rules have, by
 binary search for a whole batch at once; a hit counts only if the stored rule is equal, letter for letter.
 """
 
@@ -44,6 +44,7 @@ def publish_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> str:
         "keys": np.array([key for key, _, _ in entries], np.uint64),
         "blocks": np.array([block for _, _, block in entries], bool),
         "ends": np.cumsum([0, *map(len, texts)], dtype=np.int64),
+        "labels": np.array([max((t[:t.index(b"/")].count(b".") + 1 for t in texts), default=0)]),
         "texts": np.frombuffer(b"".join(texts), np.uint8),
         "paths": np.unique([len(t) - t.index(b"/") for t in texts]).astype(np.int64),
     }
@@ -57,9 +58,11 @@ def publish_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> str:
 def longest_rules(hosts: list[str], paths: list[str], index: dict[str, np.ndarray]) -> np.ndarray:
     """The place in the index of the longest rule that fits each address, or -1."""
     owners, candidates = [], []
-    lengths = index["paths"].tolist()
+    lengths, labels = index["paths"].tolist(), int(index["labels"][0])
     for row, (host, path) in enumerate(zip(hosts, paths, strict=True)):
         starts = [path[:n] for n in lengths if len(path) >= n]
+        # No rule has more labels, so a host of many costs no more than its last ones.
+        host = ".".join(host.rsplit(".", labels)[-labels:])
         while host and starts:
             for start in starts:
                 owners.append(row)
@@ -94,7 +97,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], otherwise: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = {part: np.load(SparkFiles.get(f"{name}-{part}.npy"), mmap_mode="r")
-                 for part in ("keys", "blocks", "ends", "paths", "texts")}
+                 for part in ("keys", "blocks", "ends", "paths", "labels", "texts")}
         for batch in batches:
             best = longest_rules(batch.column("host").to_pylist(), batch.column("path").to_pylist(), index)
             found = [None if i < 0 else index["texts"][index["ends"][i]:index["ends"][i + 1]].tobytes().decode()
