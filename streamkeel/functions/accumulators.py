@@ -15,8 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# Keys whose states a task holds before it passes them on.
+# Keys whose states a task holds before it passes them on, and rows that it groups at a time.
 KEYS_HELD = 10_000
+ROWS_GROUPED = 500_000
 
 
 class Accumulator(Protocol):
@@ -32,11 +33,24 @@ class Accumulator(Protocol):
     def finish(self, state: tuple) -> tuple: ...
 
 
+def _larger(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of about ``ROWS_GROUPED`` rows, so that a key's rows are met together."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= ROWS_GROUPED:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if size:
+        yield pd.concat(held, ignore_index=True)
+
+
 def partial_states(df: DataFrame, keys: list[str], accumulator: Accumulator) -> DataFrame:
     """One state per key and task, or a few where a task meets more than ``KEYS_HELD`` keys."""
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[tuple, tuple] = {}
-        for batch in batches:
+        for batch in _larger(batches):
             # Keys are read from the rows: pandas turns a null key into NaN, which doesn't equal itself.
             for _, rows in batch.groupby(keys, dropna=False, sort=False):
                 key = tuple(None if pd.isna(k) else k for k in rows[keys].iloc[0])
