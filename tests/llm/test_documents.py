@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from streamkeel.llm import near_duplicates, passages
@@ -72,6 +73,20 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert by_id(find_near_duplicates(docs), "n_shingles", "component_id", "n_links") == plain.groups(texts)
 
 
+def test_frequent_shingles_stay_out_of_prefixes_in_a_large_corpus():
+    """A billion shingles leave about ten in every slot; a shingle of 60 documents must still stand out."""
+    pick = np.random.default_rng(5)
+    buckets, slots = near_duplicates.SLOT_BUCKETS, near_duplicates.BUCKET_SLOTS
+    common = np.arange(20, dtype=np.uint32) * 3001
+    rare = pick.integers(0, slots, 1_300_000_000 // buckets)
+    found, above = near_duplicates.frequent_slots(np.concatenate((rare, np.repeat(common, 60))).astype(np.uint16))
+    assert set(common) <= set(found) and len(found) < 200
+    width = np.uint64(65 - (buckets * slots).bit_length())
+    own = np.unique(np.concatenate((common.astype(np.uint64) << width, pick.integers(1 << 62, 1 << 63, 100).astype(np.uint64))))
+    first, _ = near_duplicates.prefix(own, near_duplicates.Frequent(found, above))
+    assert not set(first) & set(common.astype(np.uint64) << width)
+
+
 def test_crowded_shingles_and_cut_families_lose_no_link(docs, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CROWDED", 3)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
