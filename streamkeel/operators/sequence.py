@@ -23,11 +23,34 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Default width of a time slice: one hour of event time.
 DEFAULT_SLICE_MS = 3_600_000
+# Rows that one task sorts, about.  Its memory follows this number, not the size of the table.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """Tasks among which a scan deals out as many rows as ``rows`` has; None where Spark's own choice will do.
+
+    ``rows`` is counted, so give the table that a scan starts from, not what was computed from it.
+    """
+    return _tasks(rows.sparkSession, rows.count())
+
+
+def _tasks(spark: SparkSession, n_rows: int) -> int | None:
+    tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def deal(rows: DataFrame, tasks: int | None, *cols: str) -> DataFrame:
+    """Deal out rows by ``cols`` among ``tasks`` tasks, which Spark does not merge into larger ones."""
+    return rows if tasks is None else rows.repartition(tasks, *cols)
+
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -81,13 +104,14 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
                    fields: Sequence[str], before: int = 0, after: int = 0,
                    slice_ms: int = DEFAULT_SLICE_MS,
                    prev_col: str = "prev_rows", next_col: str = "next_rows",
-                   keep: bool = False) -> DataFrame:
+                   keep: bool = False, tasks: int | None = None) -> DataFrame:
     """Attach the ``fields`` of neighbouring rows of the same key.
 
     Rows of a key are ordered by ``order``; its first column is the event time in
     epoch ms and defines the slices.  ``prev_col`` holds up to ``before`` preceding
     rows (oldest first) and ``next_col`` up to ``after`` following rows (nearest
     first), each an array of structs with the ``fields``.  Null keys form a group.
+    ``tasks`` comes from :func:`tasks_for`.
     """
     df, keys = _surrogate_keys(df, _as_list(key))
     order = list(order)
@@ -96,7 +120,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     src, slice_col = _with_slice(df, ts, slice_ms)
     part = keys + [slice_col]
     w = Window.partitionBy(*part).orderBy(*order)
-    d = src
+    d = dealt = deal(src, tasks, *part)
     # Offset functions on plain columns (lag/lead per field, plus a presence flag)
     # read neighbouring rows of the sorted slice cheaply; the structs are built
     # after the window, which is much faster than shifting whole structs.
@@ -111,27 +135,19 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
         d = d.withColumn("_sk_next_in", F.array_compact(F.array(
             *[shifted(F.lead, i) for i in range(1, after + 1)])))
 
-    # Edge rows of every slice: its first `after` and last `before` rows.  Each is
-    # a top-k per slice, planned as a group limit that keeps k rows per task and
-    # slice before the shuffle, so the rows themselves are shuffled only once.
-    def ranked(n: int, descending: bool, side: str) -> DataFrame:
-        o = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
-        rn = F.row_number().over(Window.partitionBy(*part).orderBy(*o))
-        return src.select(*part, *[F.col(c) for c in order], rec.alias("_sk_v"), rn.alias("_sk_rn")) \
-            .where(F.col("_sk_rn") <= n).drop("_sk_rn").withColumn("_sk_side", F.lit(side))
-
-    sides = ([ranked(after, False, "head")] if after else []) + \
-        ([ranked(before, True, "tail")] if before else [])
-    edge_rows = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])
-    tagged = F.struct(*[F.col(c) for c in order], F.col("_sk_v").alias("v"))
-    aggs = []
+    # Edge rows of every slice: its first `after` and last `before` rows.  They are found in
+    # rows dealt out by slice, so no task sorts a whole file.  An edge row holds all columns:
+    # both readers then need the same ones, and Spark shuffles the rows only once.
+    tagged = F.struct(*order, F.struct(*[c for c in src.columns if c not in part]).alias("v"))
+    sides = {}
     if after:
-        aggs.append(F.transform(F.array_sort(F.collect_list(
-            F.when(F.col("_sk_side") == "head", tagged))), lambda x: x["v"]).alias("_sk_head"))
+        sides["_sk_head"] = F.lag(F.lit(True), after).over(w).isNull()
     if before:
-        aggs.append(F.transform(F.array_sort(F.collect_list(
-            F.when(F.col("_sk_side") == "tail", tagged))), lambda x: x["v"]).alias("_sk_tail"))
-    edges = edge_rows.groupBy(*part).agg(*aggs)
+        sides["_sk_tail"] = F.lead(F.lit(True), before).over(w).isNull()
+    edges = dealt.select(*part, tagged.alias("_sk_v"), *[c.alias(name) for name, c in sides.items()]) \
+        .where(" OR ".join(sides)).groupBy(*part).agg(*[
+            F.transform(F.array_sort(F.collect_list(F.when(F.col(name), F.col("_sk_v")))),
+                        lambda x: F.struct(*[x["v"][f].alias(f) for f in fields])).alias(name) for name in sides])
     w2 = Window.partitionBy(*keys).orderBy(slice_col)
     carry = []
     if before:
@@ -163,11 +179,12 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                  aggs: dict[str, tuple[str, Column]],
                  slice_ms: int = DEFAULT_SLICE_MS, exclusive: bool = False,
-                 keep: bool = False) -> DataFrame:
+                 keep: bool = False, tasks: int | None = None) -> DataFrame:
     """Running aggregates per key over all rows up to and including each row.
 
     With ``exclusive`` the row itself is left out (rows strictly before it).
-    ``keep`` leaves the partition helper columns, as in :func:`with_neighbors`.
+    ``keep`` leaves the partition helper columns, as in :func:`with_neighbors`; they spare the next scan
+    ``tasks``, as its rows are dealt out already.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of
     ``sum``, ``count``, ``max``, ``min``.  ``max``/``min`` accept struct
@@ -189,6 +206,7 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
         carry_fn = F.sum if kind in ("sum", "count") else _AGG[kind]
         totals = totals.withColumn(f"_sk_c_{name}", carry_fn(total).over(before))
     totals = totals.select(*part, *[f"_sk_c_{name}" for name in aggs])
+    d = deal(d, tasks, *part)
     for name, (kind, expr) in aggs.items():
         d = d.withColumn(f"_sk_i_{name}", _AGG[kind](expr).over(w))
     out = d.join(totals, part, "left")
@@ -207,8 +225,8 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     return out if keep else out.drop(slice_col, *keys)
 
 
-# Rows per arrival range in the global prefix scan.  A range is sorted by one task.
-DEFAULT_ROWS_PER_RANGE = 1_000_000
+# Rows per arrival range in the global prefix scan.  A task sorts a few ranges.
+DEFAULT_ROWS_PER_RANGE = 100_000
 # Upper bound on the number of ranges, which bounds the broadcast carry table.
 MAX_RANGES = 1 << 20
 
@@ -219,7 +237,7 @@ def with_prior_max(df: DataFrame, order: str = "seq", value: str = "ts_ms",
     """Largest ``value`` over all rows with a smaller ``order`` (a global scan).
 
     ``order`` is a unique integer arrival number.  The table is cut into arrival
-    ranges of about ``rows_per_range`` rows; each range is scanned by its own
+    ranges of about ``rows_per_range`` rows; each range is scanned by one
     task, and the maximum of all earlier ranges comes from a running maximum over
     the per-range maxima.  That table has at most ``MAX_RANGES`` rows, so it is
     broadcast with a known bound.  With ``inclusive`` the row itself counts.
@@ -239,7 +257,7 @@ def with_prior_max(df: DataFrame, order: str = "seq", value: str = "ts_ms",
     frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy("_sk_range").orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                                      frame_end)
-    d = d.withColumn("_sk_inner", F.max(value).over(w))
+    d = deal(d, _tasks(spark, n), "_sk_range").withColumn("_sk_inner", F.max(value).over(w))
     d = d.join(F.broadcast(carry), "_sk_range", "left")
     return d.withColumn(out, F.greatest(F.col("_sk_inner"), F.col("_sk_carry"))) \
             .drop("_sk_range", "_sk_inner", "_sk_carry")
@@ -247,7 +265,7 @@ def with_prior_max(df: DataFrame, order: str = "seq", value: str = "ts_ms",
 
 def with_following(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                    aggs: dict[str, tuple[str, Column]],
-                   slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+                   slice_ms: int = DEFAULT_SLICE_MS, tasks: int | None = None) -> DataFrame:
     """Aggregates per key over each row and all rows after it (a reverse running scan).
 
     The ``order`` columns must be numeric; the scan runs over their negation.
@@ -256,4 +274,4 @@ def with_following(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     d = df
     for n, c in zip(neg, order):
         d = d.withColumn(n, -F.col(c))
-    return with_running(d, key, neg, aggs, slice_ms).drop(*neg)
+    return with_running(d, key, neg, aggs, slice_ms, tasks=tasks).drop(*neg)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
-from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, partition_columns, with_neighbors,
-                                           with_running)
+from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, partition_columns, tasks_for,
+                                           with_neighbors, with_running)
 
 ORDER = ["ts_ms", "seq"]
 
@@ -49,7 +49,7 @@ def adjacent(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame
     detectors over the same readings share it (Spark reuses the identical shuffle).
     """
     rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"],
-                          before=1, after=1, slice_ms=slice_ms, keep=True)
+                          before=1, after=1, slice_ms=slice_ms, keep=True, tasks=tasks_for(readings))
     prev, nxt = F.get(F.col("prev_rows"), 0), F.get(F.col("next_rows"), 0)
     return rows.select("seq", "sensor_id", "ts_ms", "temperature",
                        prev["ts_ms"].alias("prev_ts"), prev["temperature"].alias("prev_temp"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
 from streamkeel.functions.time import floor_to, ms_to_timestamp
-from streamkeel.operators.sequence import DEFAULT_SLICE_MS, with_neighbors, with_running
+from streamkeel.operators.sequence import DEFAULT_SLICE_MS, deal, partition_columns, tasks_for, with_neighbors, with_running
 
 ORDER = ["ts_ms", "seq"]
 
@@ -121,35 +121,40 @@ def session_windows(readings: DataFrame, gap_ms: int = 5_000,
     """Per key, sessions split where the next row is more than ``gap_ms`` later.
 
     A gap of exactly ``gap_ms`` does not split.  The session id is a running
-    count of session starts; the sessions are then a plain grouped aggregate.
+    count of session starts.  Each slice sums up its part of a session, and the
+    parts are then a plain grouped aggregate.
     """
+    tasks = tasks_for(readings)
     rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
     rows = with_neighbors(rows, "sensor_id", ORDER, ["ts_ms"], before=1, slice_ms=slice_ms,
-                          keep=True)
+                          keep=True, tasks=tasks)
     prev_ts = F.get(F.col("prev_rows"), 0)["ts_ms"]
     starts = F.when(prev_ts.isNull() | (F.col("ts_ms") - prev_ts > gap_ms), 1).otherwise(0)
     rows = rows.withColumn("_start", starts)
     rows = with_running(rows, "sensor_id", ORDER, {"_session": ("sum", F.col("_start"))},
-                        slice_ms=slice_ms)
-    return rows.groupBy("sensor_id", "_session").agg(
-        F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min_by("temperature", F.struct("ts_ms", "seq")).alias("first_temperature"),
+                        slice_ms=slice_ms, keep=True)
+    parts = rows.groupBy(*partition_columns(rows), "sensor_id", "_session").agg(
+        F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"), F.count(F.lit(1)).alias("n_rows"),
+        F.max(F.when(F.col("_start") == 1, F.col("temperature"))).alias("first_temperature"))
+    return deal(parts, tasks, "sensor_id", "_session").groupBy("sensor_id", "_session").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("n_rows").alias("n_rows"), F.max("first_temperature").alias("first_temperature"),
     ).select("sensor_id", ms_to_timestamp(F.col("_first")).alias("session_start"),
              ms_to_timestamp(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
              "n_rows", "first_temperature")
 
 
-def with_row_numbers(rows: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, keep: bool = False) -> DataFrame:
+def with_row_numbers(rows: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, keep: bool = False,
+                     tasks: int | None = None) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``(ts_ms, seq)`` order (column ``row_number``)."""
     return with_running(rows, "sensor_id", ORDER, {"row_number": ("count", F.lit(1))},
-                        slice_ms=slice_ms, keep=keep)
+                        slice_ms=slice_ms, keep=keep, tasks=tasks)
 
 
 def count_tumbling(readings: DataFrame, size: int = 5, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Per key, consecutive groups of ``size`` rows folded by halving; partial last group dropped."""
     rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
-    rows = with_row_numbers(rows, slice_ms)
+    rows = with_row_numbers(rows, slice_ms, tasks=tasks_for(readings))
     idx = F.floor((F.col("row_number") - 1) / F.lit(float(size))).cast("long")
     row = F.struct(F.col("row_number"), F.col("seq"), F.col("temperature"))
     groups = rows.groupBy("sensor_id", idx.alias("window_index")) \
@@ -165,7 +170,7 @@ def count_sliding(readings: DataFrame, size: int = 10, every: int = 5,
                   slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Per key, at every ``every``-th row the maximum of the last ``size`` rows."""
     rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
-    rows = with_row_numbers(rows, slice_ms, keep=True)
+    rows = with_row_numbers(rows, slice_ms, keep=True, tasks=tasks_for(readings))
     rows = with_neighbors(rows, "sensor_id", ORDER, ["temperature"], before=size - 1,
                           slice_ms=slice_ms)
     last = F.concat(F.col("prev_rows.temperature"), F.array(F.col("temperature")))
@@ -198,7 +203,8 @@ def silences(readings: DataFrame, min_ms: int = 6_000, max_ms: int = 45_000,
     These are dropouts: longer than the reporting rhythm, shorter than a pause.
     """
     rows = keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
-    rows = with_neighbors(rows, "sensor_id", ORDER, ["seq", "ts_ms"], after=1, slice_ms=slice_ms)
+    rows = with_neighbors(rows, "sensor_id", ORDER, ["seq", "ts_ms"], after=1, slice_ms=slice_ms,
+                          tasks=tasks_for(readings))
     nxt = F.get(F.col("next_rows"), 0)
     gap = nxt["ts_ms"] - F.col("ts_ms")
     return rows.where(gap.between(min_ms, max_ms)).select(
