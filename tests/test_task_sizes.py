@@ -28,6 +28,7 @@ def rounded(job):
 @pytest.mark.parametrize("job", [
     jobs.session_windows,
     jobs.sustained_rise,
+    jobs.spike_recovery,
     jobs.alert_digest,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
