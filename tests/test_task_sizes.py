@@ -27,6 +27,7 @@ def rounded(job):
 
 @pytest.mark.parametrize("job", [
     jobs.session_windows,
+    jobs.count_sliding,
     jobs.sustained_rise,
     jobs.spike_recovery,
     jobs.alert_digest,
