@@ -30,6 +30,7 @@ def rounded(job):
     jobs.count_sliding,
     jobs.sustained_rise,
     jobs.spike_recovery,
+    jobs.running_stats_ttl,
     jobs.alert_digest,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
