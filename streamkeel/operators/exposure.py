@@ -13,30 +13,32 @@ from pyspark.sql import functions as F
 from streamkeel.functions.rules import is_valid, keyed_values
 from streamkeel.functions.time import floor_to, ms_to_timestamp
 from streamkeel.operators.running import ORDER
-from streamkeel.operators.sequence import DEFAULT_SLICE_MS, slice_of, with_neighbors, with_running
+from streamkeel.operators.sequence import DEFAULT_SLICE_MS, deal, slice_of, tasks_for, with_neighbors, with_running
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
-def first_deliveries(readings: DataFrame) -> DataFrame:
+def first_deliveries(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Valid readings, of those with the same sensor and time only the one that arrived first."""
-    return readings.where(is_valid()).groupBy("sensor_id", "ts_ms").agg(F.min_by("temperature", "seq").alias("temperature"))
+    valid = readings.where(is_valid()).select("sensor_id", *ORDER, "temperature")
+    return deal(valid, tasks, "sensor_id", "ts_ms").groupBy("sensor_id", "ts_ms").agg(F.min_by("temperature", "seq").alias("temperature"))
 
 
-def held_readings(readings: DataFrame, hold_ms: int = 10_000, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+def held_readings(readings: DataFrame, hold_ms: int = 10_000, slice_ms: int = DEFAULT_SLICE_MS, tasks: int | None = None) -> DataFrame:
     """First deliveries with ``until_ms``, the end of the time for which they hold."""
-    rows = with_neighbors(first_deliveries(readings), "sensor_id", ["ts_ms"], ["ts_ms"], after=1, slice_ms=slice_ms)
+    rows = with_neighbors(first_deliveries(readings, tasks), "sensor_id", ["ts_ms"], ["ts_ms"], after=1, slice_ms=slice_ms, tasks=tasks)
     return rows.withColumn("until_ms", F.least(F.get("next_rows", 0)["ts_ms"], F.col("ts_ms") + hold_ms)).drop("next_rows")
 
 
 def thermal_stress_report(readings: DataFrame, hot_above: float = 30.0, cold_below: float = 18.0, hold_ms: int = 10_000,
                           slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Per sensor and day: time observed, hot and cold, the mean weighted by time, and the largest climb."""
+    tasks = tasks_for(readings)
     day = F.floor(F.col("ts_ms") / F.lit(float(DAY_MS))).cast("int")
-    rows = held_readings(readings, hold_ms, slice_ms).withColumn("_day", day).withColumn("_held", F.col("until_ms") - F.col("ts_ms"))
+    rows = held_readings(readings, hold_ms, slice_ms, tasks).withColumn("_day", day).withColumn("_held", F.col("until_ms") - F.col("ts_ms"))
     t, held = F.col("temperature"), F.col("_held")
-    rows = with_running(rows, ["sensor_id", "_day"], ["ts_ms"], {"_lowest": ("min", t)}, slice_ms)
+    rows = with_running(rows, ["sensor_id", "_day"], ["ts_ms"], {"_lowest": ("min", t)}, slice_ms, tasks=tasks)
     return rows.groupBy("sensor_id", "_day").agg(
         F.sum(held).alias("observed_ms"), (F.sum(t * held) / F.sum(held)).alias("avg_temp"),
         F.sum(F.when(t > hot_above, held).otherwise(0)).alias("hot_ms"), F.sum(F.when(t < cold_below, held).otherwise(0)).alias("cold_ms"),
@@ -51,11 +53,12 @@ def confirmed_heat_incidents(readings: DataFrame, meta: DataFrame, hot_above: fl
     The number of hot sensors is a running sum over the times at which one becomes hot or stops being it.
     A hot reading belongs to the incident open at its start and to those that begin while it holds.
     """
+    tasks = tasks_for(readings)
     workshops = meta.where("workshop IS NOT NULL").select("sensor_id", "workshop")
-    hot = held_readings(readings, hold_ms, slice_ms).where(F.col("temperature") > hot_above).join(workshops, "sensor_id")
+    hot = held_readings(readings, hold_ms, slice_ms, tasks).where(F.col("temperature") > hot_above).join(workshops, "sensor_id")
     steps = F.array(F.struct(F.col("ts_ms").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until_ms").alias("at"), F.lit(-1).alias("step")))
     edges = hot.select("workshop", F.inline(steps)).groupBy("workshop", "at").agg(F.sum("step").alias("step"))
-    edges = with_running(edges, "workshop", ["at"], {"_hot": ("sum", F.col("step"))}, slice_ms)
+    edges = with_running(edges, "workshop", ["at"], {"_hot": ("sum", F.col("step"))}, slice_ms, tasks=tasks)
     confirmed, before = F.col("_hot") >= sensors, F.col("_hot") - F.col("step") >= sensors
     turns = with_neighbors(edges.where(confirmed != before).select("workshop", "at", confirmed.alias("_begins")),
                            "workshop", ["at"], ["at"], after=1, slice_ms=slice_ms)
@@ -63,7 +66,7 @@ def confirmed_heat_incidents(readings: DataFrame, meta: DataFrame, hot_above: fl
 
     both = incidents.select("workshop", F.col("start_ms").alias("ts_ms"), F.lit(0).alias("_side"), F.struct("start_ms", "end_ms").alias("_incident")) \
         .unionByName(hot.withColumn("_side", F.lit(1)), allowMissingColumns=True)
-    opened = with_running(both, "workshop", ["ts_ms", "_side"], {"_open": ("max", F.col("_incident"))}, slice_ms) \
+    opened = with_running(both, "workshop", ["ts_ms", "_side"], {"_open": ("max", F.col("_incident"))}, slice_ms, tasks=tasks) \
         .where("_side = 1 AND _open.end_ms > ts_ms").select("workshop", "_open.*", "sensor_id", "temperature")
     stretches = F.sequence(slice_of("ts_ms", hold_ms), slice_of("until_ms", hold_ms))
     begun = hot.withColumn("_stretch", F.explode(stretches)).join(
@@ -104,7 +107,8 @@ def sensor_fault_report(readings: DataFrame, high_above: float = 30.0, low_below
                         silence_ms: int = 10_000, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Sensors that read high, then very low one or more times, and then fell silent."""
     t, key = F.col("temperature"), "sensor_id"
-    rows = with_neighbors(keyed_values(readings).select(key, *ORDER, "temperature"), key, ORDER, ["ts_ms"], after=1, slice_ms=slice_ms, keep=True)
+    rows = with_neighbors(keyed_values(readings).select(key, *ORDER, "temperature"), key, ORDER, ["ts_ms"], after=1, slice_ms=slice_ms, keep=True,
+                          tasks=tasks_for(readings))
     rows = rows.withColumn("_next_ms", F.get("next_rows", 0)["ts_ms"]).drop("next_rows")
     # A run of low readings is numbered by the other readings before it.
     rows = with_running(rows, key, ORDER, {"_high": ("max", F.when(t > high_above, F.struct(*ORDER))),
