@@ -33,6 +33,7 @@ def rounded(job):
     jobs.running_stats_ttl,
     jobs.alert_digest,
     jobs.thermal_stress_report,
+    jobs.confirmed_heat_incidents,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     usual = rounded(job(spark, folder))
