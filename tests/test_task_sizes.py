@@ -32,6 +32,7 @@ def rounded(job):
     jobs.spike_recovery,
     jobs.running_stats_ttl,
     jobs.alert_digest,
+    jobs.sensor_fault_report,
     jobs.thermal_stress_report,
     jobs.confirmed_heat_incidents,
 ], ids=lambda job: job.__name__)
