@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import has_key
 from streamkeel.functions.time import floor_to, ms_to_timestamp
-from streamkeel.operators.sequence import with_prior_max
+from streamkeel.operators.sequence import deal, tasks_for, with_prior_max
 
 
 def with_watermark_ms(readings: DataFrame, delay_ms: int = 5_000, out: str = "wm_ms") -> DataFrame:
@@ -59,7 +59,7 @@ def lateness_status(readings: DataFrame, size_ms: int = 10_000, delay_ms: int =
 def late_window_max(readings: DataFrame, size_ms: int = 10_000, delay_ms: int = 5_000,
                     lateness_ms: int = 2_000) -> DataFrame:
     """Per key and window: max over accepted rows and counts by lateness status."""
-    d = lateness_status(readings, size_ms, delay_ms, lateness_ms)
+    d = deal(lateness_status(readings, size_ms, delay_ms, lateness_ms), tasks_for(readings), "sensor_id", "window_start_ms")
     st = F.col("status")
     return d.groupBy("sensor_id", "window_start_ms", "window_end_ms").agg(
         F.max(F.when(st != "dropped", F.col("temperature"))).alias("max_temp"),
@@ -79,7 +79,8 @@ def late_rows(readings: DataFrame, **kw) -> DataFrame:
 def late_window_corrections(readings: DataFrame, **kw) -> DataFrame:
     """Windows whose published maximum is too low, or that were never published, because of dropped rows."""
     late = F.col("status") == "dropped"
-    return lateness_status(readings, **kw).groupBy("sensor_id", "window_start_ms", "window_end_ms").agg(
+    rows = deal(lateness_status(readings, **kw), tasks_for(readings), "sensor_id", "window_start_ms")
+    return rows.groupBy("sensor_id", "window_start_ms", "window_end_ms").agg(
         F.max(F.when(~late, F.col("temperature"))).alias("published_max"), F.max("temperature").alias("corrected_max"),
         F.count_if(late).alias("n_late")).where("published_max IS NULL OR published_max < corrected_max").select(
             "sensor_id", ms_to_timestamp(F.col("window_start_ms")).alias("window_start"),
@@ -105,8 +106,8 @@ def window_firing_audit(readings: DataFrame, size_ms: int = 10_000, delay_ms: in
     counted = d.where(has_key() & F.col("temperature").isNotNull()) \
         .withColumn("_start", start).withColumn("_end", end)
     on_time = F.col("wm_ms").isNull() | (F.col("wm_ms") < F.col("_end"))
-    windows = counted.where(on_time).groupBy("sensor_id", "_start", "_end") \
-        .agg(F.count(F.lit(1)).alias("n_on_time"))
+    windows = deal(counted.where(on_time).select("sensor_id", "_start", "_end"), tasks_for(readings), "sensor_id", "_start") \
+        .groupBy("sensor_id", "_start", "_end").agg(F.count(F.lit(1)).alias("n_on_time"))
 
     wm_after = F.col("_upto") - F.lit(delay_ms)
     reach = floor_to(wm_after, size_ms)  # last window end (a multiple of size) at or below it
