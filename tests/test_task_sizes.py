@@ -35,6 +35,7 @@ def rounded(job):
     jobs.sensor_fault_report,
     jobs.thermal_stress_report,
     jobs.confirmed_heat_incidents,
+    jobs.late_window_max,
     jobs.late_window_corrections,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
