@@ -37,6 +37,7 @@ def rounded(job):
     jobs.confirmed_heat_incidents,
     jobs.late_window_max,
     jobs.late_window_corrections,
+    jobs.out_of_order_audit,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     usual = rounded(job(spark, folder))
