@@ -39,6 +39,7 @@ def rounded(job):
     jobs.late_window_corrections,
     jobs.out_of_order_audit,
     jobs.window_firing_audit,
+    jobs.late_readings,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     usual = rounded(job(spark, folder))
