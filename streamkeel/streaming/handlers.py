@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamkeel.functions.time import ms_to_timestamp
 from streamkeel.operators import timers
 from streamkeel.operators.running import HISTOGRAM_BANDS, ORDER, change_alerts
-from streamkeel.operators.sequence import with_neighbors, with_running
+from streamkeel.operators.sequence import deal, tasks_for, with_neighbors, with_running
 from streamkeel.operators.transforms import threshold_levels
 from streamkeel.operators.windows import session_windows
 from streamkeel.streaming.incremental import KNOWN
@@ -153,5 +153,5 @@ class FirstArrivals:
     memory = "sensor_id string"
 
     def __call__(self, rows: DataFrame, memory: DataFrame, since: int | None, until: int | None) -> tuple[DataFrame, DataFrame]:
-        return rows.groupBy("sensor_id", "ts_ms").agg(
+        return deal(rows, tasks_for(rows), "sensor_id", "ts_ms").groupBy("sensor_id", "ts_ms").agg(
             F.min("seq").alias("seq"), F.min_by("temperature", "seq").alias("temperature")), memory

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streamkeel.operators import sequence
 from streamkeel.plans import jobs
+from streamkeel.streaming import handlers
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +22,11 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+def first_arrivals(spark, folder):
+    rows = spark.read.parquet(f"{folder}/readings.parquet")
+    return handlers.FirstArrivals()(rows, rows, None, None)[0]
+
+
 def rounded(job):
     return sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in job.collect())
 
@@ -40,6 +46,7 @@ def rounded(job):
     jobs.out_of_order_audit,
     jobs.window_firing_audit,
     jobs.late_readings,
+    first_arrivals,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     usual = rounded(job(spark, folder))
