@@ -27,6 +27,11 @@ def first_arrivals(spark, folder):
     return handlers.FirstArrivals()(rows, rows, None, None)[0]
 
 
+def sensor_alerts(spark, folder):
+    rows = spark.read.parquet(f"{folder}/readings.parquet").drop("ingest_ts")
+    return handlers.SensorAlerts("inactivity")(rows, rows.limit(0), None, None)[0]
+
+
 def rounded(job):
     return sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in job.collect())
 
@@ -47,6 +52,7 @@ def rounded(job):
     jobs.window_firing_audit,
     jobs.late_readings,
     first_arrivals,
+    sensor_alerts,
 ], ids=lambda job: job.__name__)
 def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     usual = rounded(job(spark, folder))
