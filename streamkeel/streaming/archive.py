@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.time import floor_to, ms_to_timestamp
-from streamkeel.operators.sequence import with_following
+from streamkeel.operators.sequence import tasks_for, with_following
 from streamkeel.streaming import sinks
 from streamkeel.streaming.incremental import MARKS, next_marks, read_marks, with_latest
 
@@ -42,7 +42,10 @@ def archive_hours(readings: DataFrame, folder: str, late: str, delay_ms: int = 5
         is_late = F.coalesce(F.col("hour_ms") <= F.col("_complete"), F.lit(False))
         rows = rows.withColumn("_late", is_late).drop("latest_ms")
         kept = rows.where("NOT _late").drop("_late", "_complete").withColumn("batch_id", F.lit(batch_id))
-        kept.repartitionByRange("hour_ms", "seq").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # Writing sorts a task's rows by hour, so a large batch needs more tasks.
+        tasks = tasks_for(batch)
+        ranged = kept.repartitionByRange(tasks, "hour_ms", "seq") if tasks else kept.repartitionByRange("hour_ms", "seq")
+        ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("hour_ms", "batch_id").parquet(f"{folder}/archive")
         sinks.batch_folder_writer(late)(rows.where("_late").drop("_late", "_complete"), batch_id)
         sinks.batch_folder_writer(f"{folder}/counts")(rows.groupBy("hour_ms").agg(

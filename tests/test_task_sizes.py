@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streamkeel.operators import sequence
 from streamkeel.plans import jobs
 from streamkeel.streaming import handlers
+from streamkeel.streaming import jobs as stream_jobs
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,10 @@ def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     assert rounded(dealt) == usual and usual
     dealt.explain()
     assert ", 80), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_archive_is_written_by_many_tasks(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
+    hours = stream_jobs.sealed_hour_archive(spark, folder, str(tmp_path))
+    assert hours.agg(F.sum("n_archived") + F.sum("n_late")).first()[0] == 4000
+    assert len(list(tmp_path.glob("archive/*/*/*.parquet"))) > 40
