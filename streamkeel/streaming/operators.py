@@ -68,7 +68,7 @@ def _stateful(stream: DataFrame, keys: list[str], proc, columns: list[str], mode
 def order_outcomes(order_events: DataFrame, pay_within_ms: int = 900_000,
                    delay: str = LONGEST_DISORDER) -> DataFrame:
     """Per create event: 'paid' (first later pay in time) or 'timeout' once its deadline passes."""
-    s = with_event_time(order_events, delay)
+    s = with_event_time(order_events, delay).withColumn("event_type", F.lower(F.trim("event_type")))
     return _stateful(s, ["order_id"], P.OrderTimeoutProcessor(pay_within_ms),
                      ["ts_ms", "event_id", "event_type", "user_id", "amount", "event_time"])
 

@@ -18,19 +18,9 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-_PANDAS_DTYPES = {
-    T.LongType: "Int64", T.IntegerType: "Int32", T.DoubleType: "float64",
-    T.BooleanType: "boolean", T.StringType: "object",
-}
-
-
 def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
-    cols = list(zip(*rows)) if rows else [[] for _ in schema.fields]
-    data = {}
-    for f, values in zip(schema.fields, cols):
-        dtype = _PANDAS_DTYPES.get(type(f.dataType), "object")
-        data[f.name] = pd.array(list(values), dtype=dtype)
-    return pd.DataFrame(data)
+    # Plain objects: Arrow gives them their types, and most keys have only a row or two.
+    return pd.DataFrame(rows, columns=schema.names, dtype=object)
 
 
 def _clean(v):
@@ -43,6 +33,12 @@ def _clean(v):
     return v
 
 
+def _values(column: pd.Series, kind: T.DataType) -> list:
+    """A column's plain values; whole numbers beside nulls come as floats."""
+    values = map(_clean, column.tolist())
+    return [None if v is None else int(v) for v in values] if isinstance(kind, T.LongType) else [*values]
+
+
 class OrderedProcessor(StatefulProcessor):
     """Buffers a key's rows and replays them to a state machine in event-time order."""
 
@@ -58,10 +54,6 @@ class OrderedProcessor(StatefulProcessor):
     uses_timers: bool = True
 
     # ------------------------------------------------------------ machine interface
-    def keep(self, key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Rows of the key the machine should see (others are ignored)."""
-        return pdf
-
     def initial_state(self) -> dict:
         return {f.name: None for f in self.state_schema.fields}
 
@@ -84,28 +76,32 @@ class OrderedProcessor(StatefulProcessor):
         self.state = handle.getValueState("machine", self.state_schema)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        names = self.row_schema.names
         incoming = []
         for pdf in rows:
-            pdf = self.keep(key, pdf)
-            if len(pdf):
-                incoming.extend(tuple(_clean(v) for v in r) for r in pdf[names].itertuples(index=False))
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), incoming)
+            if key[0] is not None:
+                incoming.extend(zip(*[_values(pdf[f.name], f.dataType) for f in self.row_schema.fields], strict=True))
+        if incoming:
+            yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), incoming)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), [])
+        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), [], expiredTimerInfo.getExpiryTimeInMs())
 
     def close(self) -> None:
         pass
 
-    def _load(self) -> dict:
-        if self.state.exists():
-            return dict(zip(self.state_schema.names, self.state.get()))
-        return self.initial_state()
+    def _wake(self, waiting: list[tuple], st: dict) -> set[int]:
+        """Times at which a key with these waiting rows and this state has to be looked at again."""
+        due = self.timer(st)
+        wake = set() if due is None else {int(due)}
+        return wake | {min(r[0] for r in waiting) + 1} if waiting else wake
 
-    def _advance(self, key, wm: int, incoming: list[tuple]) -> Iterator[pd.DataFrame]:
+    def _advance(self, key, wm: int, incoming: list[tuple], expired: int | None = None) -> Iterator[pd.DataFrame]:
+        # Every call to the state store is a round trip, and most keys have few rows: ask only for what is needed.
         names = self.row_schema.names
-        pending = list(zip(*self.buffer.get())) if self.buffer.exists() else []
+        buffered, kept = self.buffer.get(), self.state.get()
+        pending = list(zip(*buffered)) if buffered else []
+        st = dict(zip(self.state_schema.names, kept)) if kept else self.initial_state()
+        known = self._wake(pending, st) - {expired} if self.uses_timers else set()
         pending.extend(incoming)
         if self.ordered:
             ready = [r for r in pending if r[0] < wm]
@@ -113,7 +109,6 @@ class OrderedProcessor(StatefulProcessor):
         else:
             ready, rest = pending, []
         ready.sort(key=lambda r: (r[0], r[1]))
-        st = self._load()
         out: list[tuple] = []
         for r in ready:
             row = dict(zip(names, r))
@@ -126,29 +121,22 @@ class OrderedProcessor(StatefulProcessor):
         while due is not None and due <= wm:
             out.extend(self.on_timer(key, st, due))
             due = self.timer(st)
-        if all(v is None or v == [] for v in st.values()):
-            self.state.clear()
-        else:
+        if any(v is not None and v != [] for v in st.values()):
             self.state.update(tuple(st[n] for n in self.state_schema.names))
-        if rest:
+        elif kept:
+            self.state.clear()
+        if rest and (ready or incoming):
             self.buffer.update(tuple(list(col) for col in zip(*rest)))
-        elif self.buffer.exists():
+        elif buffered and not rest:
             self.buffer.clear()
         if out:
             yield _frame(out, self.output_schema)
         if not self.uses_timers:
             return
-        wake = set()
-        if rest:
-            wake.add(min(r[0] for r in rest) + 1)
-        if due is not None:
-            wake.add(int(due))
-        for t in list(self.handle.listTimers()):
-            if t not in wake:
-                self.handle.deleteTimer(t)
-            else:
-                wake.discard(t)
-        for t in wake:
+        wake = self._wake(rest, st)
+        for t in known - wake:
+            self.handle.deleteTimer(t)
+        for t in wake - known:
             self.handle.registerTimer(t)
 
 
@@ -166,7 +154,7 @@ _CREATE = T.StructType([T.StructField("event_id", L), T.StructField("user_id", L
 class OrderTimeoutProcessor(OrderedProcessor):
     """Per order: each create is paid by the first later pay within ``pay_within_ms``, else times out.
 
-    Copies of an event (same event id) count once.  Output rows carry a status,
+    Copies of an event (same event id) count once; event types come trimmed and in lower case.  Output rows carry a status,
     'paid' or 'timeout', so paid matches and timeouts go to separate outputs.
     An order's state goes once nothing is open and its latest event is as old as the limit.
     """
@@ -185,12 +173,6 @@ class OrderTimeoutProcessor(OrderedProcessor):
     def initial_state(self):
         return {"seen": [], "open": [], "latest": None}
 
-    def keep(self, key, pdf):
-        if key[0] is None:
-            return pdf.iloc[0:0]
-        pdf = pdf.drop_duplicates("event_id")
-        return pdf.assign(event_type=pdf["event_type"].str.strip().str.lower())
-
     def on_row(self, key, st, row):
         seen = list(st["seen"] or [])
         if row["event_id"] in seen:
@@ -246,9 +228,6 @@ class LoginFailureProcessor(OrderedProcessor):
     def initial_state(self):
         return {"fails": [], "ids": [], "times": []}
 
-    def keep(self, key, pdf):
-        return pdf if key[0] is not None else pdf.iloc[0:0]
-
     def on_row(self, key, st, row):
         fail = 1 if str(row["status"]).strip().lower() == "fail" else 0
         fails, ids, times = list(st["fails"] or []), list(st["ids"] or []), list(st["times"] or [])
