@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
-from streamkeel.operators.sequence import DEFAULT_SLICE_MS, tasks_for, with_neighbors, with_running
+from streamkeel.operators.sequence import DEFAULT_SLICE_MS, Tasks, tasks_for, with_neighbors, with_running
 
 ORDER = ["ts_ms", "seq"]
 
@@ -86,7 +86,7 @@ def recent_values(readings: DataFrame, n: int = 3, slice_ms: int = DEFAULT_SLICE
 
 
 def with_previous(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, keep: bool = False,
-                  tasks: int | None = None) -> DataFrame:
+                  tasks: Tasks | None = None) -> DataFrame:
     """Usable rows with ``prev_ts`` and ``prev_temp`` of the key's previous row."""
     out = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"], before=1,
                          slice_ms=slice_ms, keep=keep, tasks=tasks or tasks_for(readings))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,43 @@ from pyspark.sql import functions as F
 DEFAULT_SLICE_MS = 3_600_000
 # Rows that one task sorts, about.  Its memory follows this number, not the size of the table.
 ROWS_PER_TASK = 250_000
+# Groups of keys whose rows are counted together to find the busy ones.
+KEY_GROUPS = 1024
 
 
-def tasks_for(rows: DataFrame) -> int | None:
-    """Tasks among which a scan deals out as many rows as ``rows`` has; None where Spark's own choice will do.
+class Tasks(NamedTuple):
+    """How a scan deals out a large table.
+
+    ``busy`` says into how many parts the slices of a group of keys are cut, for groups that have more
+    rows in one hour than a task should sort.
+    """
+
+    number: int
+    key: str
+    busy: dict[int, int]
+
+
+def key_group(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(KEY_GROUPS))
+
+
+def tasks_for(rows: DataFrame, key: str = "sensor_id", ts: str = "ts_ms") -> Tasks | None:
+    """How to deal out a scan over as many rows as ``rows`` has; None where Spark's own choice will do.
 
     ``rows`` is counted, so give the table that a scan starts from, not what was computed from it.
     """
-    return _tasks(rows.sparkSession, rows.count())
+    number = _tasks(rows.sparkSession, rows.count())
+    if number is None:
+        return None
+    hours = rows.groupBy(key_group(key).alias("group"), slice_of(ts, DEFAULT_SLICE_MS).alias("hour")).agg(F.count("*").alias("n"))
+    busy = hours.where(F.col("n") > ROWS_PER_TASK).groupBy("group").agg(F.max("n").alias("n")).collect()
+    return Tasks(number, key, {r["group"]: math.ceil(r["n"] / ROWS_PER_TASK) for r in busy})
+
+
+def narrowed(slice_ms: int, rows: DataFrame, ts: str = "ts_ms") -> int:
+    """A width for slices that many keys share, at which a slice of all ``rows`` has about as many as a task should sort."""
+    most = rows.groupBy(slice_of(ts, slice_ms).alias("slice")).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
+    return max(1, slice_ms // max(1, math.ceil(most / ROWS_PER_TASK)))
 
 
 def _tasks(spark: SparkSession, n_rows: int) -> int | None:
@@ -47,9 +77,9 @@ def _tasks(spark: SparkSession, n_rows: int) -> int | None:
     return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def deal(rows: DataFrame, tasks: int | None, *cols: str) -> DataFrame:
-    """Deal out rows by ``cols`` among ``tasks`` tasks, which Spark does not merge into larger ones."""
-    return rows if tasks is None else rows.repartition(tasks, *cols)
+def deal(rows: DataFrame, tasks: Tasks | None, *cols: str) -> DataFrame:
+    """Deal out rows by ``cols`` among the given number of tasks, which Spark does not merge into larger ones."""
+    return rows if tasks is None else rows.repartition(tasks.number, *cols)
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -84,10 +114,14 @@ def _surrogate_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str
     return df, names
 
 
-def _with_slice(df: DataFrame, ts: str, slice_ms: int) -> tuple[DataFrame, str]:
+def _with_slice(df: DataFrame, ts: str, slice_ms: int, key: list[str], tasks: Tasks | None) -> tuple[DataFrame, str]:
     name = f"_sk_slice_{slice_ms}_{ts}"
     if name not in df.columns:
-        df = df.withColumn(name, slice_of(ts, slice_ms))
+        own = slice_of(ts, slice_ms)
+        if tasks is not None and tasks.busy and tasks.key in key:
+            parts = F.create_map(*[F.lit(x) for pair in tasks.busy.items() for x in pair])[key_group(tasks.key)]
+            own = F.floor(F.col(ts) / (F.lit(float(slice_ms)) / F.coalesce(parts, F.lit(1)))).cast("long")
+        df = df.withColumn(name, own)
     return df, name
 
 
@@ -104,7 +138,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
                    fields: Sequence[str], before: int = 0, after: int = 0,
                    slice_ms: int = DEFAULT_SLICE_MS,
                    prev_col: str = "prev_rows", next_col: str = "next_rows",
-                   keep: bool = False, tasks: int | None = None) -> DataFrame:
+                   keep: bool = False, tasks: Tasks | None = None) -> DataFrame:
     """Attach the ``fields`` of neighbouring rows of the same key.
 
     Rows of a key are ordered by ``order``; its first column is the event time in
@@ -117,7 +151,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     order = list(order)
     ts = order[0]
     rec = F.struct(*[F.col(f) for f in fields])
-    src, slice_col = _with_slice(df, ts, slice_ms)
+    src, slice_col = _with_slice(df, ts, slice_ms, _as_list(key), tasks)
     part = keys + [slice_col]
     w = Window.partitionBy(*part).orderBy(*order)
     d = dealt = deal(src, tasks, *part)
@@ -179,7 +213,7 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                  aggs: dict[str, tuple[str, Column]],
                  slice_ms: int = DEFAULT_SLICE_MS, exclusive: bool = False,
-                 keep: bool = False, tasks: int | None = None) -> DataFrame:
+                 keep: bool = False, tasks: Tasks | None = None) -> DataFrame:
     """Running aggregates per key over all rows up to and including each row.
 
     With ``exclusive`` the row itself is left out (rows strictly before it).
@@ -194,7 +228,7 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     """
     df, keys = _surrogate_keys(df, _as_list(key))
     order = list(order)
-    d, slice_col = _with_slice(df, order[0], slice_ms)
+    d, slice_col = _with_slice(df, order[0], slice_ms, _as_list(key), tasks)
     part = keys + [slice_col]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
@@ -257,7 +291,8 @@ def with_prior_max(df: DataFrame, order: str = "seq", value: str = "ts_ms",
     frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy("_sk_range").orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                                      frame_end)
-    d = deal(d, _tasks(spark, n), "_sk_range").withColumn("_sk_inner", F.max(value).over(w))
+    tasks = _tasks(spark, n)
+    d = (d if tasks is None else d.repartition(tasks, "_sk_range")).withColumn("_sk_inner", F.max(value).over(w))
     d = d.join(F.broadcast(carry), "_sk_range", "left")
     return d.withColumn(out, F.greatest(F.col("_sk_inner"), F.col("_sk_carry"))) \
             .drop("_sk_range", "_sk_inner", "_sk_carry")
@@ -265,7 +300,7 @@ def with_prior_max(df: DataFrame, order: str = "seq", value: str = "ts_ms",
 
 def with_following(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                    aggs: dict[str, tuple[str, Column]],
-                   slice_ms: int = DEFAULT_SLICE_MS, tasks: int | None = None) -> DataFrame:
+                   slice_ms: int = DEFAULT_SLICE_MS, tasks: Tasks | None = None) -> DataFrame:
     """Aggregates per key over each row and all rows after it (a reverse running scan).
 
     The ``order`` columns must be numeric; the scan runs over their negation.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
 from streamkeel.functions.time import floor_to, ms_to_timestamp
-from streamkeel.operators.sequence import DEFAULT_SLICE_MS, deal, partition_columns, tasks_for, with_neighbors, with_running
+from streamkeel.operators.sequence import DEFAULT_SLICE_MS, Tasks, deal, partition_columns, tasks_for, with_neighbors, with_running
 
 ORDER = ["ts_ms", "seq"]
 
@@ -145,7 +145,7 @@ def session_windows(readings: DataFrame, gap_ms: int = 5_000,
 
 
 def with_row_numbers(rows: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, keep: bool = False,
-                     tasks: int | None = None) -> DataFrame:
+                     tasks: Tasks | None = None) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``(ts_ms, seq)`` order (column ``row_number``)."""
     return with_running(rows, "sensor_id", ORDER, {"row_number": ("count", F.lit(1))},
                         slice_ms=slice_ms, keep=keep, tasks=tasks)

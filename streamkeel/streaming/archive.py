@@ -44,7 +44,7 @@ def archive_hours(readings: DataFrame, folder: str, late: str, delay_ms: int = 5
         kept = rows.where("NOT _late").drop("_late", "_complete").withColumn("batch_id", F.lit(batch_id))
         # Writing sorts a task's rows by hour, so a large batch needs more tasks.
         tasks = tasks_for(batch)
-        ranged = kept.repartitionByRange(tasks, "hour_ms", "seq") if tasks else kept.repartitionByRange("hour_ms", "seq")
+        ranged = kept.repartitionByRange(tasks.number, "hour_ms", "seq") if tasks else kept.repartitionByRange("hour_ms", "seq")
         ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("hour_ms", "batch_id").parquet(f"{folder}/archive")
         sinks.batch_folder_writer(late)(rows.where("_late").drop("_late", "_complete"), batch_id)

@@ -64,6 +64,18 @@ def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     assert ", 80), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_slices_of_a_busy_sensor_are_cut(spark, monkeypatch):
+    """One sensor with 3,000 readings in an hour, made up for the test, and one with a reading a minute."""
+    busy = spark.range(3000).selectExpr("id AS seq", "'sensor_1' AS sensor_id", "id * 1200 AS ts_ms")
+    rows = busy.unionAll(spark.range(60).selectExpr("id + 3000 AS seq", "'sensor_2' AS sensor_id", "id * 60000 AS ts_ms"))
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    scanned = sequence.with_running(rows, "sensor_id", ["ts_ms", "seq"], {"place": ("count", F.lit(1))}, keep=True, tasks=sequence.tasks_for(rows))
+    sizes = scanned.groupBy("sensor_id", *sequence.partition_columns(scanned)).count()
+    assert {r[0]: r[1:] for r in sizes.groupBy("sensor_id").agg(F.count("*"), F.max("count")).collect()} == {
+        "sensor_1": (30, 100), "sensor_2": (1, 60)}
+    assert scanned.where("place <> seq % 3000 + 1").count() == 0
+
+
 def test_archive_is_written_by_many_tasks(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
     hours = stream_jobs.sealed_hour_archive(spark, folder, str(tmp_path))
