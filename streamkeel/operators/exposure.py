@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from streamkeel.functions.rules import is_valid, keyed_values
 from streamkeel.functions.time import floor_to, ms_to_timestamp
 from streamkeel.operators.running import ORDER
-from streamkeel.operators.sequence import DEFAULT_SLICE_MS, deal, slice_of, tasks_for, with_neighbors, with_running
+from streamkeel.operators.sequence import DEFAULT_SLICE_MS, Tasks, deal, narrowed, slice_of, tasks_for, with_neighbors, with_running
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
-def first_deliveries(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+def first_deliveries(readings: DataFrame, tasks: Tasks | None = None) -> DataFrame:
     """Valid readings, of those with the same sensor and time only the one that arrived first."""
     valid = readings.where(is_valid()).select("sensor_id", *ORDER, "temperature")
     return deal(valid, tasks, "sensor_id", "ts_ms").groupBy("sensor_id", "ts_ms").agg(F.min_by("temperature", "seq").alias("temperature"))
 
 
-def held_readings(readings: DataFrame, hold_ms: int = 10_000, slice_ms: int = DEFAULT_SLICE_MS, tasks: int | None = None) -> DataFrame:
+def held_readings(readings: DataFrame, hold_ms: int = 10_000, slice_ms: int = DEFAULT_SLICE_MS, tasks: Tasks | None = None) -> DataFrame:
     """First deliveries with ``until_ms``, the end of the time for which they hold."""
     rows = with_neighbors(first_deliveries(readings, tasks), "sensor_id", ["ts_ms"], ["ts_ms"], after=1, slice_ms=slice_ms, tasks=tasks)
     return rows.withColumn("until_ms", F.least(F.get("next_rows", 0)["ts_ms"], F.col("ts_ms") + hold_ms)).drop("next_rows")
@@ -57,6 +57,8 @@ def confirmed_heat_incidents(readings: DataFrame, meta: DataFrame, hot_above: fl
     workshops = meta.where("workshop IS NOT NULL").select("sensor_id", "workshop")
     hot = held_readings(readings, hold_ms, slice_ms, tasks).where(F.col("temperature") > hot_above).join(workshops, "sensor_id")
     steps = F.array(F.struct(F.col("ts_ms").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until_ms").alias("at"), F.lit(-1).alias("step")))
+    if tasks is not None:
+        slice_ms = narrowed(slice_ms, readings)  # a workshop may have a good part of all readings
     edges = hot.select("workshop", F.inline(steps)).groupBy("workshop", "at").agg(F.sum("step").alias("step"))
     edges = with_running(edges, "workshop", ["at"], {"_hot": ("sum", F.col("step"))}, slice_ms, tasks=tasks)
     confirmed, before = F.col("_hot") >= sensors, F.col("_hot") - F.col("step") >= sensors

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from streamkeel.operators import sequence
+from streamkeel.operators import exposure, sequence
 from streamkeel.plans import jobs
 from streamkeel.streaming import handlers
 from streamkeel.streaming import jobs as stream_jobs
@@ -76,6 +76,16 @@ def test_slices_of_a_busy_sensor_are_cut(spark, monkeypatch):
     assert scanned.where("place <> seq % 3000 + 1").count() == 0
 
 
+def test_scans_by_workshop_have_narrower_slices(spark, folder, monkeypatch):
+    widths = []
+    scan = sequence.with_running
+    monkeypatch.setattr(exposure, "with_running", lambda df, key, order, aggs, slice_ms, **kw: widths.append(slice_ms) or scan(
+        df, key, order, aggs, slice_ms, **kw))
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
+    jobs.confirmed_heat_incidents(spark, folder)
+    assert widths and max(widths) <= sequence.DEFAULT_SLICE_MS // 9
+
+
 def test_archive_is_written_by_many_tasks(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
     hours = stream_jobs.sealed_hour_archive(spark, folder, str(tmp_path))
