@@ -19,22 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamkeel.functions.rules import keyed_values
-from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, partition_columns, tasks_for,
+from streamkeel.operators.sequence import (DEFAULT_SLICE_MS, Tasks, deal, partition_columns, tasks_for,
                                            with_neighbors, with_running)
 
 ORDER = ["ts_ms", "seq"]
 
 
-def _sorted_scan(rows: DataFrame, segment: list[str], machine, schema: str) -> DataFrame:
+def _sorted_scan(rows: DataFrame, segment: list[str], machine, schema: str, tasks: Tasks | None) -> DataFrame:
     """Run a per-segment state machine over rows streamed in segment and time order.
 
     Rows are hash-partitioned by segment and sorted inside each partition, then
     one Python pass per partition walks them in Arrow batches, resetting state
     at every segment change and carrying it across batch boundaries.  Memory is
     one batch plus one segment's state, whatever the partition size, and there
-    is no per-group call overhead.
+    is no per-group call overhead.  ``tasks`` bounds the rows that one task sorts.
     """
-    ordered = rows.repartition(*segment).sortWithinPartitions(*segment, "ts_ms", "seq")
+    dealt = rows.repartition(*segment) if tasks is None else deal(rows, tasks, *segment)
+    ordered = dealt.sortWithinPartitions(*segment, "ts_ms", "seq")
     return ordered.mapInPandas(machine, schema)
 
 
@@ -42,22 +43,22 @@ def _rows(readings: DataFrame) -> DataFrame:
     return keyed_values(readings).select("seq", "sensor_id", "ts_ms", "temperature")
 
 
-def adjacent(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+def adjacent(readings: DataFrame, slice_ms: int = DEFAULT_SLICE_MS, tasks: Tasks | None = None) -> DataFrame:
     """Usable readings with their key's previous value and time and next time.
 
     One sliced neighbour pass; the timer operators accept its output, so several
     detectors over the same readings share it (Spark reuses the identical shuffle).
     """
     rows = with_neighbors(_rows(readings), "sensor_id", ORDER, ["ts_ms", "temperature"],
-                          before=1, after=1, slice_ms=slice_ms, keep=True, tasks=tasks_for(readings))
+                          before=1, after=1, slice_ms=slice_ms, keep=True, tasks=tasks or tasks_for(readings))
     prev, nxt = F.get(F.col("prev_rows"), 0), F.get(F.col("next_rows"), 0)
     return rows.select("seq", "sensor_id", "ts_ms", "temperature",
                        prev["ts_ms"].alias("prev_ts"), prev["temperature"].alias("prev_temp"),
                        nxt["ts_ms"].alias("next_ts"), *partition_columns(rows))
 
 
-def _adjacent(readings: DataFrame, slice_ms: int, prepared: DataFrame | None) -> DataFrame:
-    return prepared if prepared is not None else adjacent(readings, slice_ms)
+def _adjacent(readings: DataFrame, slice_ms: int, prepared: DataFrame | None, tasks: Tasks | None = None) -> DataFrame:
+    return prepared if prepared is not None else adjacent(readings, slice_ms, tasks)
 
 
 def inactivity_timeout(readings: DataFrame, timeout_ms: int = 10_000,
@@ -82,7 +83,8 @@ SUSTAINED_RISE_SCHEMA = "sensor_id string, alert_ts_ms long, value double"
 
 
 def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
-                   slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None) -> DataFrame:
+                   slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None,
+                   tasks: Tasks | None = None) -> DataFrame:
     """Alert when a rise is not followed by an equal or lower reading within ``interval_ms``.
 
     A strict rise with no pending timer sets one at ``ts_ms + interval_ms``; an
@@ -91,8 +93,11 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
     split into runs: one non-rise row followed by rises.  The row after the
     non-rise row sets a run's first timer, which column expressions settle.  Only
     rises after that timer chain further ones and are scanned in Python.
+    Give ``tasks`` along with ``prepared``, for the readings that it was made from.
     """
-    rows = _adjacent(readings, slice_ms, prepared)
+    if prepared is None:
+        tasks = tasks or tasks_for(readings)
+    rows = _adjacent(readings, slice_ms, prepared, tasks)
     prev_t = F.col("prev_temp")
     rows = rows.select("seq", "sensor_id", "ts_ms", "temperature",
                        (prev_t.isNotNull() & (F.col("temperature") > prev_t)).alias("_rise"),
@@ -106,7 +111,7 @@ def sustained_rise(readings: DataFrame, interval_ms: int = 10_000,
     chained = _sorted_scan(
         rises.where(F.col("ts_ms") >= due)
         .select("sensor_id", F.col("_head.seq").alias("_run"), "ts_ms", "seq", "temperature", "_next_ts"),
-        ["sensor_id", "_run"], _rise_chain(interval_ms), SUSTAINED_RISE_SCHEMA)
+        ["sensor_id", "_run"], _rise_chain(interval_ms), SUSTAINED_RISE_SCHEMA, tasks)
     return first.unionByName(chained)
 
 
@@ -150,7 +155,8 @@ SPIKE_SCHEMA = "sensor_id string, event string, event_ts_ms long, value double"
 
 
 def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int = 60_000,
-                   slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None) -> DataFrame:
+                   slice_ms: int = DEFAULT_SLICE_MS, prepared: DataFrame | None = None,
+                   tasks: Tasks | None = None) -> DataFrame:
     """Spike, recovered and persistent events per key.
 
     When idle, a rise of more than ``threshold`` over the previous value emits
@@ -163,8 +169,11 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     other in the preceding ``persist_ms`` always starts idle: such leaders cut
     each key into independent segments.  Rows that are no candidate and have none
     in the preceding ``persist_ms`` emit nothing and are left out of the scan.
+    Give ``tasks`` along with ``prepared``, for the readings that it was made from.
     """
-    rows = _adjacent(readings, slice_ms, prepared)
+    if prepared is None:
+        tasks = tasks or tasks_for(readings)
+    rows = _adjacent(readings, slice_ms, prepared, tasks)
     prev_t = F.col("prev_temp")
     cand = prev_t.isNotNull() & (F.col("temperature") - prev_t > threshold)
     rows = rows.select("seq", "sensor_id", "ts_ms", "temperature", prev_t.alias("_prev_t"),
@@ -177,7 +186,7 @@ def spike_recovery(readings: DataFrame, threshold: float = 5.0, persist_ms: int
     active = rows.where(F.col("_cand") | near).withColumn("_leader", F.when(~near, F.col("ts_ms")))
     active = with_running(active, "sensor_id", ORDER, {"_segment": ("max", F.col("_leader"))}, slice_ms)
     return _sorted_scan(active.select("sensor_id", "_segment", "ts_ms", "seq", "temperature", "_prev_t"),
-                        ["sensor_id", "_segment"], _spike_scan(threshold, persist_ms), SPIKE_SCHEMA)
+                        ["sensor_id", "_segment"], _spike_scan(threshold, persist_ms), SPIKE_SCHEMA, tasks)
 
 
 def _spike_scan(threshold: float, persist_ms: int):

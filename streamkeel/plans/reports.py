@@ -9,6 +9,7 @@ from streamkeel.functions.rules import has_key, in_range
 from streamkeel.functions.time import floor_to, ms_to_timestamp
 from streamkeel.operators import patterns, running, timers
 from streamkeel.operators.routing import first_valid_arrivals
+from streamkeel.operators.sequence import tasks_for
 
 
 def with_quality_route(readings: DataFrame) -> DataFrame:
@@ -93,14 +94,15 @@ def sensor_alerts(readings: DataFrame) -> DataFrame:
     t = F.col("temperature")
     threshold = readings.where(has_key() & ((t > 30.0) | (t < 18.0))) \
         .select("sensor_id", F.lit("threshold").alias("alert_type"), F.col("ts_ms").alias("at"))
-    shared = timers.adjacent(readings)
+    tasks = tasks_for(readings)
+    shared = timers.adjacent(readings, tasks=tasks)
     change = running.change_alerts(readings, prepared=shared) \
         .select("sensor_id", F.lit("change").alias("alert_type"), F.col("ts_ms").alias("at"))
-    rise = timers.sustained_rise(readings, prepared=shared) \
+    rise = timers.sustained_rise(readings, prepared=shared, tasks=tasks) \
         .select("sensor_id", F.lit("sustained_rise").alias("alert_type"), F.col("alert_ts_ms").alias("at"))
     idle = timers.inactivity_timeout(readings, prepared=shared).where(F.col("kind") == "timeout") \
         .select("sensor_id", F.lit("inactivity").alias("alert_type"), F.col("ts_ms").alias("at"))
-    spikes = timers.spike_recovery(readings, prepared=shared) \
+    spikes = timers.spike_recovery(readings, prepared=shared, tasks=tasks) \
         .select("sensor_id", F.col("event").alias("alert_type"), F.col("event_ts_ms").alias("at"))
     return threshold.unionByName(change).unionByName(rise).unionByName(idle).unionByName(spikes)
 

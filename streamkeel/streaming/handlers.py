@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamkeel.functions.time import ms_to_timestamp
 from streamkeel.operators import timers
 from streamkeel.operators.running import HISTOGRAM_BANDS, ORDER, change_alerts
-from streamkeel.operators.sequence import deal, tasks_for, with_neighbors, with_running
+from streamkeel.operators.sequence import Tasks, deal, tasks_for, with_neighbors, with_running
 from streamkeel.operators.transforms import threshold_levels
 from streamkeel.operators.windows import session_windows
 from streamkeel.streaming.incremental import KNOWN
@@ -32,37 +32,39 @@ class SensorAlerts:
     def __init__(self, *kinds: str):
         self.kinds = kinds or ("threshold", "change", "sustained_rise", "inactivity", "spike")
 
-    def alerts(self, kind: str, rows: DataFrame) -> DataFrame:
+    def alerts(self, kind: str, rows: DataFrame, tasks: Tasks | None) -> DataFrame:
         if kind == "threshold":
             found, at, value = threshold_levels(rows, also=("ts_ms",)), "ts_ms", "temperature"
         elif kind == "change":
             found, at, value = change_alerts(rows, prepared=rows), "ts_ms", "change"
         elif kind == "sustained_rise":
-            found, at, value = timers.sustained_rise(rows, prepared=rows), "alert_ts_ms", "value"
+            found, at, value = timers.sustained_rise(rows, prepared=rows, tasks=tasks), "alert_ts_ms", "value"
         elif kind == "inactivity":
             found, at, value = timers.inactivity_timeout(rows, prepared=rows).where("kind = 'timeout'"), "ts_ms", None
         else:
-            found, at, value = timers.spike_recovery(rows, SPIKE, PERSIST_MS, prepared=rows), "event_ts_ms", "value"
+            found, at, value = timers.spike_recovery(rows, SPIKE, PERSIST_MS, prepared=rows, tasks=tasks), "event_ts_ms", "value"
         return found.select("sensor_id", (F.col("event") if kind == "spike" else F.lit(kind)).alias("alert_type"),
                             F.col(at).alias("alert_ts_ms"), (F.col(value) if value else F.lit(None).cast("double")).alias("value"))
 
     def __call__(self, rows: DataFrame, memory: DataFrame, since: int | None, until: int | None) -> tuple[DataFrame, DataFrame]:
-        every = timers.adjacent(memory.unionByName(rows))
-        found = self.alerts(self.kinds[0], every)
+        readings = memory.unionByName(rows)
+        tasks = tasks_for(readings)
+        every = timers.adjacent(readings, tasks=tasks)
+        found = self.alerts(self.kinds[0], every, tasks)
         for kind in self.kinds[1:]:
-            found = found.unionByName(self.alerts(kind, every))
+            found = found.unionByName(self.alerts(kind, every, tasks))
         if since is not None:
             found = found.where(F.col("alert_ts_ms") >= since)
         if until is None:
             return found, memory
-        return found.where(F.col("alert_ts_ms") < until), self.still_needed(every, until)
+        return found.where(F.col("alert_ts_ms") < until), self.still_needed(every, until, tasks)
 
-    def still_needed(self, rows: DataFrame, until: int) -> DataFrame:
+    def still_needed(self, rows: DataFrame, until: int, tasks: Tasks | None) -> DataFrame:
         """Each sensor's readings from the earliest one that a later alert can depend on."""
         change = F.col("temperature") - F.col("prev_temp")
         # A jump with none in the minute before it starts from a known state: nothing was open.
         jumps = with_neighbors(rows.where(change > SPIKE).select("sensor_id", "ts_ms", "seq", "prev_ts"),
-                               "sensor_id", ORDER, ["ts_ms"], before=1)
+                               "sensor_id", ORDER, ["ts_ms"], before=1, tasks=tasks)
         before = F.get("prev_rows", 0)["ts_ms"]
         known = F.when(before.isNull() | (F.col("ts_ms") >= before + PERSIST_MS), F.col("prev_ts"))
         jumps = jumps.groupBy("sensor_id").agg(F.max(known).alias("_jump"), F.max("ts_ms").alias("_last")).where(

@@ -64,6 +64,14 @@ def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
     assert ", 80), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("job", "segment"), [
+    (jobs.sustained_rise, "_run")], ids=lambda x: getattr(x, "__name__", x))
+def test_segments_are_dealt_out(spark, folder, monkeypatch, job, segment):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
+    plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert any(f"{segment}#" in line and ", 80), REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
 def test_slices_of_a_busy_sensor_are_cut(spark, monkeypatch):
     """One sensor with 3,000 readings in an hour, made up for the test, and one with a reading a minute."""
     busy = spark.range(3000).selectExpr("id AS seq", "'sensor_1' AS sensor_id", "id * 1200 AS ts_ms")
