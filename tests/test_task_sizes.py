@@ -65,7 +65,7 @@ def test_rows_of_a_task_are_bounded(spark, folder, monkeypatch, capsys, job):
 
 
 @pytest.mark.parametrize(("job", "segment"), [
-    (jobs.sustained_rise, "_run")], ids=lambda x: getattr(x, "__name__", x))
+    (jobs.sustained_rise, "_run"), (jobs.spike_recovery, "_segment")], ids=lambda x: getattr(x, "__name__", x))
 def test_segments_are_dealt_out(spark, folder, monkeypatch, job, segment):
     monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
     plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
