@@ -125,6 +125,18 @@ def _with_slice(df: DataFrame, ts: str, slice_ms: int, key: list[str], tasks: Ta
     return df, name
 
 
+def _deal_slices(rows: DataFrame, tasks: Tasks | None, key: list[str], keys: list[str], slice_col: str) -> DataFrame:
+    """Deal out rows by slice.
+
+    The ``key`` columns are not sent but made again from ``keys``, their stand-ins.  Readers that need
+    the key and those that only need its stand-in then share one shuffle of the rows.
+    """
+    if tasks is None:
+        return rows
+    made = {k: F.when(~F.col(name)["n"], F.col(name)["v"]).alias(k) for k, name in zip(key, keys, strict=True)}
+    return deal(rows.drop(*key), tasks, *keys, slice_col).select(*[made.get(c, c) for c in rows.columns])
+
+
 def partition_columns(df: DataFrame) -> list[str]:
     """Helper columns kept by scans called with ``keep=True``; drop them when done."""
     return [c for c in df.columns if c.startswith("_sk_key") or c.startswith("_sk_slice_")]
@@ -154,7 +166,7 @@ def with_neighbors(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     src, slice_col = _with_slice(df, ts, slice_ms, _as_list(key), tasks)
     part = keys + [slice_col]
     w = Window.partitionBy(*part).orderBy(*order)
-    d = dealt = deal(src, tasks, *part)
+    d = dealt = _deal_slices(src, tasks, _as_list(key), keys, slice_col)
     # Offset functions on plain columns (lag/lead per field, plus a presence flag)
     # read neighbouring rows of the sorted slice cheaply; the structs are built
     # after the window, which is much faster than shifting whole structs.
@@ -240,7 +252,7 @@ def with_running(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
         carry_fn = F.sum if kind in ("sum", "count") else _AGG[kind]
         totals = totals.withColumn(f"_sk_c_{name}", carry_fn(total).over(before))
     totals = totals.select(*part, *[f"_sk_c_{name}" for name in aggs])
-    d = deal(d, tasks, *part)
+    d = _deal_slices(d, tasks, _as_list(key), keys, slice_col)
     for name, (kind, expr) in aggs.items():
         d = d.withColumn(f"_sk_i_{name}", _AGG[kind](expr).over(w))
     out = d.join(totals, part, "left")

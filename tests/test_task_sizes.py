@@ -72,6 +72,15 @@ def test_segments_are_dealt_out(spark, folder, monkeypatch, job, segment):
     assert any(f"{segment}#" in line and ", 80), REPARTITION_BY_NUM" in line for line in plan.splitlines())
 
 
+def test_rows_are_shuffled_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 50)
+    digest = jobs.alert_digest(spark, folder)
+    digest.collect()
+    final = digest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in final.splitlines() if ", 80), REPARTITION_BY_NUM" in line and "ReusedExchange" not in line]
+    assert len([line for line in shuffles if "_sk_slice_" in line]) == 1
+
+
 def test_slices_of_a_busy_sensor_are_cut(spark, monkeypatch):
     """One sensor with 3,000 readings in an hour, made up for the test, and one with a reading a minute."""
     busy = spark.range(3000).selectExpr("id AS seq", "'sensor_1' AS sensor_id", "id * 1200 AS ts_ms")
